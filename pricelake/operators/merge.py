@@ -1,0 +1,69 @@
+"""Keyed upserts into Parquet tables partitioned by a hash bucket of the key.
+
+Without a table format that offers MERGE, an upsert replaces whole
+partitions.  Rows are placed by ``bucket = pmod(xxhash64(key), buckets)``,
+so a batch touches only the buckets of the keys it carries; those buckets
+are rebuilt (old rows of the bucket plus the new rows) and swapped in with a
+dynamic partition overwrite, leaving every other bucket untouched.  Before
+the overwrite the rebuilt rows are checkpointed into the shared checkpoint
+folder, so the write never reads the files it replaces.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from pricelake.session import shared_root
+
+
+def bucket_of(cols: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Buckets present in ``df``: at most the bucket count, so safe to collect."""
+    return sorted(r[0] for r in df.select("bucket").distinct().collect())
+
+
+def replace_buckets(df: DataFrame, path: str) -> None:
+    """Overwrite the bucket partitions present in ``df`` (others stay)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def upsert(spark: SparkSession, path: str, new_rows: DataFrame, key: list[str],
+           bucket_key: list[str], buckets: int) -> list[int]:
+    """Insert or replace rows by ``key`` (new rows win); return touched buckets.
+
+    Rows are bucketed by ``bucket_key`` (a prefix of the key, so all rows of
+    one entity share a bucket).  ``new_rows`` must hold each key once.
+    Replaying the same rows leaves the table unchanged.
+    """
+    shared_root(spark)
+    new = new_rows.withColumn("bucket", bucket_of(bucket_key, buckets))
+    touched = touched_buckets(new)
+    if not touched:
+        return touched
+    old = read_if_exists(spark, path)
+    if old is not None:
+        kept = (old.where(F.col("bucket").isin(touched))
+                .join(new.select(*key), key, "left_anti"))
+        merged = kept.unionByName(new)
+    else:
+        merged = new
+    replace_buckets(merged.checkpoint(), path)
+    return touched
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets only (partition pruning on ``bucket``)."""
+    return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
