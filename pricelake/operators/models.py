@@ -1,7 +1,7 @@
 """Learned jobs: category prediction, next-price forecast, price tiers.
 
-All three are written as grouped aggregations and joins, so training and
-scoring run on the cluster like any report.  Only the one-dimensional
+All three are written as grouped aggregations, windows and joins, so
+training and scoring run on the cluster like any report.  Only the one-dimensional
 k-means of price tiers runs in pandas, one (category, unit) group of
 distinct products at a time.
 """
@@ -11,77 +11,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.text import is_blank_name
+from pricelake.functions.text import collapse_ws, is_blank_name
 from pricelake.operators.prices import PRODUCT
 
 
 # -- category classifier -------------------------------------------------
 
-def _tokens(name):
-    return F.array_distinct(F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"),
-                                     lambda t: t != ""))
-
-
 def _argmax_label(scores: DataFrame, keys: list[str], score: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col("category"))
     return (scores.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
             .drop("rn"))
 
 
+def name_keys(name) -> list:
+    """Ever coarser keys of a product name.
+
+    The exact text; then white space collapsed and lower-cased (scrapers
+    differ in blanks and case); then without words holding a digit (pack
+    sizes and counts some titles carry).
+    """
+    normal = F.lower(collapse_ws(name))
+    core = F.trim(F.regexp_replace(F.regexp_replace(normal, r"\S*\d\S*", " "), r"\s+", " "))
+    return [name, normal, core]
+
+
 def category_classifier(rows: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
     """Predict the category of test listings from retailer and product name.
 
     ``rows`` are listing rows with their run's retailer and snapshot_date.
-    Names seen in training take their most frequent training label (ties:
-    alphabetical); other names are scored by a multinomial naive Bayes over
-    name words, restricted to the retailer's training labels, with Laplace
-    smoothing.  Returns one prediction per distinct test (retailer, name).
+    A name takes the most frequent training label (ties: alphabetical) of
+    the first of its keys (:func:`name_keys`) that training saw for the
+    same retailer, else the retailer's most frequent label.  Every step is a
+    grouped count and an equi-join, so training scales like any report.
+    Returns one prediction per distinct test (retailer, product_name).
     """
     labelled = rows.where(~is_blank_name(F.col("product_name")) & F.col("category").isNotNull())
     before = F.col("snapshot_date") < F.lit(cutoff).cast("date")
-    train = labelled.where(before).select("retailer", "product_name", "category")
-    test = labelled.where(~before).select("retailer", "product_name").distinct()
-
-    seen = _argmax_label(train.groupBy("retailer", "product_name", "category")
-                         .agg(F.count("*").alias("n")), ["retailer", "product_name"], "n")
-    known = test.join(seen.select("retailer", "product_name",
-                                  F.col("category").alias("predicted_category")),
-                      ["retailer", "product_name"])
-    unseen = test.join(seen.select("retailer", "product_name"),
-                       ["retailer", "product_name"], "left_anti")
-
-    words = train.select("retailer", "category", F.explode(_tokens(F.col("product_name")))
-                         .alias("token"))
-    priors = (train.groupBy("retailer", "category").agg(F.count("*").alias("docs"))
-              .withColumn("log_prior", F.log(F.col("docs") / F.sum("docs").over(
-                  Window.partitionBy("retailer")))))
-    counts = words.groupBy("retailer", "category", "token").agg(F.count("*").alias("n"))
-    totals = counts.groupBy("retailer", "category").agg(F.sum("n").alias("total"))
-    vocab = counts.groupBy("retailer").agg(F.count_distinct("token").alias("v"))
-    classes = (priors.join(totals, ["retailer", "category"], "left").join(vocab, "retailer", "left")
-               .fillna(0, ["total", "v"])
-               .withColumn("log_default", -F.log(F.greatest(F.col("total") + F.col("v"),
-                                                            F.lit(1)))))
-    # log P(token | class) = log(n + 1) + log_default, so a present token adds
-    # log(n + 1) on top of the default every in-vocabulary token gets.
-    deltas = counts.select("retailer", "category", "token",
-                           F.log(F.col("n") + 1.0).alias("delta"))
-    in_vocab = counts.select("retailer", "token").distinct()
-    doc_tokens = (unseen.select("retailer", "product_name",
-                                F.explode(_tokens(F.col("product_name"))).alias("token"))
-                  .join(in_vocab, ["retailer", "token"], "left_semi"))
-    n_tokens = doc_tokens.groupBy("retailer", "product_name").agg(F.count("*").alias("m"))
-    base = (unseen.join(n_tokens, ["retailer", "product_name"], "left").fillna(0, ["m"])
-            .join(classes, "retailer")
-            .select("retailer", "product_name", "category",
-                    (F.col("log_prior") + F.col("m") * F.col("log_default")).alias("base")))
-    bonus = (doc_tokens.join(deltas, ["retailer", "token"])
-             .groupBy("retailer", "product_name", "category").agg(F.sum("delta").alias("bonus")))
-    scored = (base.join(bonus, ["retailer", "product_name", "category"], "left")
-              .withColumn("score", F.col("base") + F.coalesce("bonus", F.lit(0.0))))
-    guessed = _argmax_label(scored, ["retailer", "product_name"], "score").select(
-        "retailer", "product_name", F.col("category").alias("predicted_category"))
-    return known.unionByName(guessed)
+    keys = name_keys(F.col("product_name"))
+    key_cols = [f"k{i}" for i in range(len(keys))]
+    train = labelled.where(before).select(
+        "retailer", "category", *[k.alias(c) for k, c in zip(keys, key_cols)])
+    test = (labelled.where(~before).select("retailer", "product_name").distinct()
+            .select("retailer", "product_name", *[k.alias(c) for k, c in zip(keys, key_cols)]))
+    out = test
+    for i, col in enumerate(key_cols):
+        best = _argmax_label(train.groupBy("retailer", col, "category")
+                             .agg(F.count("*").alias("n")), ["retailer", col], "n")
+        out = out.join(best.select("retailer", col, F.col("category").alias(f"p{i}")),
+                       ["retailer", col], "left")
+    majority = _argmax_label(train.groupBy("retailer", "category").agg(F.count("*").alias("n")),
+                             ["retailer"], "n").select("retailer", F.col("category").alias("pm"))
+    out = out.join(majority, "retailer", "left")
+    guess = F.coalesce(*[F.col(f"p{i}") for i in range(len(key_cols))], F.col("pm"))
+    return out.select("retailer", "product_name", guess.alias("predicted_category"))
 
 
 # -- next-price forecast ---------------------------------------------------
