@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.session import shared_root
+from pricelake.sources.tables import spread
 
 PAGE_KEY = ("retailer", "category", "snapshot_date")
 PRODUCT_COLUMNS = ("retailer", "category", "snapshot_date", "page", "position",
@@ -88,12 +89,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ship_package(spark)
     cols = ["page_id", "retailer", "category", "page", "snapshot_date",
             "fetched_at", "html"]
-    source = pages.select(*cols)
-    # Few large files (one row group each) give few scan tasks; spread the
-    # parse over the cluster only then, since it costs a shuffle of the HTML.
-    parallelism = spark.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < parallelism:
-        source = source.repartition(parallelism)
+    # Few large files (one row group each) give few scan tasks; only then is
+    # the parse spread over more tasks, since that costs a shuffle of HTML.
+    source = spread(pages.select(*cols))
     return source.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
 
 

@@ -151,9 +151,9 @@ def daily_refresh(spark: SparkSession, base: str, snapshot_date: str | None = No
         snapshot_date = pages.agg(F.max("snapshot_date")).first()[0]
     day = pages.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     counted, rows, _ = _refresh(spark, base, day, path)
-    return refresh.refresh_report(counted, tables.tracked_categories(spark, base),
-                                  lake.read_lake(spark, path).where(
-                                      F.col("snapshot_date") == F.lit(snapshot_date).cast("date")))
+    written = lake.read_lake(spark, path, rows.schema).where(
+        F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+    return refresh.refresh_report(counted, tables.tracked_categories(spark, base), written)
 
 
 def backfill_snapshots(spark: SparkSession, base: str, date_from: str = "2024-01-01",

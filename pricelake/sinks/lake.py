@@ -29,17 +29,26 @@ def write_partitions(df: DataFrame, path: str) -> DataFrame:
     The counts are read back from the lake after the write (Parquet footers
     carry row counts), limited to the partitions this input touched.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    # Rebalancing on the partition columns lets adaptive execution merge
+    # small partitions and split large ones, so each lake partition gets a
+    # few well-sized files instead of one small file per writing task.
+    (df.hint("rebalance", *PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
     touched = df.select(*PARTITIONS).distinct()
-    return partition_counts(read_lake(df.sparkSession, path)).join(
+    return partition_counts(read_lake(df.sparkSession, path, df.schema)).join(
         touched, list(PARTITIONS), "left_semi")
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The lake as a DataFrame; partition columns come from folder names."""
-    return (spark.read.option("basePath", path).parquet(path)
-            .withColumn("snapshot_date", F.col("snapshot_date").cast("date")))
+def read_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The lake as a DataFrame; partition columns come from folder names.
+
+    With ``schema`` (the written rows' schema) an empty lake reads as an
+    empty table instead of failing schema inference.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
 
 
 def listing_lake_rows(clean: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,12 +17,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    A table stored as a few large files with one row group each is read by
+    as many tasks as it has row groups, which leaves cores idle during
+    row-local work (regex cleaning, parsing).  Only then are rows dealt
+    round-robin to more partitions; a normally laid-out large table already
+    has enough splits and is left alone, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scrape_runs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "scrape_runs")
 
 
 def listing_rows(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "listing_rows")
+    return spread(read_table(spark, base, "listing_rows"))
 
 
 def page_snapshots(spark: SparkSession, base: str) -> DataFrame:
