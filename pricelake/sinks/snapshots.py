@@ -81,5 +81,6 @@ def read_snapshot_files(spark: SparkSession, root: str) -> tuple[DataFrame, Data
                         F.to_date(F.regexp_extract("file", DATED_NAME, 3), "yyyyMMdd")))
     rows = (both.where(F.col("_corrupt").isNull())
             .select("file", "prefix", "snapshot_date", *schemas.RAW_PRODUCT_FIELDS))
-    bad = both.where(F.col("_corrupt").isNotNull()).select("file", F.col("_corrupt").alias("record"))
+    bad = both.where(F.col("_corrupt").isNotNull()).select(
+        "file", *schemas.RAW_PRODUCT_FIELDS, F.col("_corrupt").alias("record"))
     return rows, bad
