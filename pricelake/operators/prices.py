@@ -117,29 +117,38 @@ def month_of(col: str = "snapshot_date") -> Column:
     return F.trunc(F.col(col), "month")
 
 
-def inflation_index(daily: DataFrame) -> DataFrame:
-    """Chained monthly index per retailer from geometric mean price ratios."""
+def inflation_index(daily: DataFrame, by: tuple[str, ...] = ("retailer",)) -> DataFrame:
+    """Chained monthly index per group from geometric mean price ratios.
+
+    A product's monthly price is its mean daily price; the link of month m
+    is exp(mean ln(p_m / p_m-1)) over products priced in both m and the
+    month before (1 with none); the index is 100 in the group's first month
+    and chains the links after it, months without data included.  ``by`` is
+    the grouping (retailer, or retailer and category).
+    """
+    by = list(by)
     monthly = (daily.withColumn("month", month_of())
-               .groupBy(*PRODUCT, "month").agg(F.avg("price").alias("mprice")))
-    w = Window.partitionBy(*PRODUCT).orderBy("month")
+               .groupBy(*PRODUCT, *[c for c in by if c not in PRODUCT], "month")
+               .agg(F.avg("price").alias("mprice")))
+    w = Window.partitionBy(*PRODUCT, *[c for c in by if c not in PRODUCT]).orderBy("month")
     links = (monthly
              .withColumn("prev_month", F.lag("month").over(w))
              .withColumn("prev_mprice", F.lag("mprice").over(w))
              .where(F.col("prev_month") == F.add_months(F.col("month"), -1))
-             .groupBy("retailer", "month")
+             .groupBy(*by, "month")
              .agg(F.avg(F.ln(F.col("mprice") / F.col("prev_mprice"))).alias("log_link"),
                   F.count("*").alias("matched")))
-    span = (monthly.groupBy("retailer")
+    span = (monthly.groupBy(*by)
             .agg(F.min("month").alias("first"), F.max("month").alias("last"))
-            .select("retailer", F.explode(F.sequence(
+            .select(*by, F.explode(F.sequence(
                 "first", "last", F.expr("interval 1 month"))).alias("month")))
-    chain = Window.partitionBy("retailer").orderBy("month").rowsBetween(
+    chain = Window.partitionBy(*by).orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (span.join(links, ["retailer", "month"], "left")
+    return (span.join(links, [*by, "month"], "left")
             .withColumn("log_link", F.coalesce("log_link", F.lit(0.0)))
             .withColumn("matched", F.coalesce("matched", F.lit(0)).cast("bigint"))
             .withColumn("price_index", 100.0 * F.exp(F.sum("log_link").over(chain)))
-            .select("retailer", F.col("month").cast("date").alias("month"),
+            .select(*by, F.col("month").cast("date").alias("month"),
                     "price_index", "matched"))
 
 

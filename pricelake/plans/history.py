@@ -35,6 +35,15 @@ def inflation_index(spark: SparkSession, base: str) -> DataFrame:
     return prices.inflation_index(_daily(spark, base))
 
 
+def category_inflation_index(spark: SparkSession, base: str) -> DataFrame:
+    """Chained monthly price index per retailer and category.
+
+    A product counts in the category of its daily price row, so a product
+    listed under two categories contributes to both.
+    """
+    return prices.inflation_index(_daily(spark, base), by=("retailer", "category"))
+
+
 def cross_retailer_comparison(spark: SparkSession, base: str) -> DataFrame:
     """The same product at two retailers on one date."""
     return prices.cross_retailer_comparison(_daily(spark, base))
