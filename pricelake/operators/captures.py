@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import WS
@@ -29,21 +29,29 @@ def page_counts(parsed: DataFrame) -> DataFrame:
                     page_count(F.col("retailer"), F.col("pager_texts")).alias("page_count")))
 
 
+def listing_url(retailer: Column, category: Column, page: Column,
+                templates: dict[str, str] | None = None) -> Column:
+    """The listing URL of a retailer category page, from the templates.
+
+    Categories are substituted as stored, without escaping.
+    """
+    templates = templates or LISTING_URL_TEMPLATES
+    template = F.create_map(*[F.lit(x) for kv in templates.items() for x in kv])
+    return F.replace(F.replace(template[retailer], F.lit("{category}"), category),
+                     F.lit("{page}"), page.cast("string"))
+
+
 def crawl_manifest(counted: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """Listing URLs of pages 1..n per category and date with a captured page 1.
 
     ``counted`` is the output of ``with_latest_and_count``.
     """
-    templates = templates or LISTING_URL_TEMPLATES
-    template = F.create_map(*[F.lit(x) for kv in templates.items() for x in kv])
     heads = (counted.where(F.col("first_page_count").isNotNull())
              .select(*PAGE_KEY, "last_page").distinct())
     pages = heads.select(*PAGE_KEY, F.explode(
         F.when(F.col("last_page") >= 1, F.sequence(F.lit(1), F.col("last_page")))
         .otherwise(F.array().cast("array<int>"))).alias("page"))
-    url = F.replace(F.replace(template[F.col("retailer")], F.lit("{category}"),
-                              F.col("category")),
-                    F.lit("{page}"), F.col("page").cast("string"))
+    url = listing_url(F.col("retailer"), F.col("category"), F.col("page"), templates)
     return pages.select(*PAGE_KEY, "page", url.alias("url"))
 
 
