@@ -53,3 +53,20 @@ def promo_dips(daily: DataFrame, max_ratio_pct: int = 85, max_days: int = 28) ->
     ordered = (pence.repartition(*PRODUCT)
                .sortWithinPartitions(*PRODUCT, "snapshot_date"))
     return ordered.mapInPandas(_dip_scanner(max_ratio_pct, max_days), DIP_SCHEMA)
+
+
+def promo_calendar(dips: DataFrame) -> DataFrame:
+    """Per retailer and ISO week: products inside a dip and its mean depth.
+
+    A dip covers its start date up to the day before it ends; it counts in
+    every week it overlaps.  depth is 1 - dip_price / before_price.
+    """
+    monday = F.date_sub(F.col("start_date"), (F.dayofweek("start_date") + 5) % 7)
+    last = F.date_sub(F.col("end_date"), 1)
+    last_monday = F.date_sub(last, (F.dayofweek(last) + 5) % 7)
+    weeks = dips.select(*PRODUCT, (1 - F.col("dip_price") / F.col("before_price")).alias("depth"),
+                        F.explode(F.sequence(monday, last_monday, F.expr("interval 7 days")))
+                        .alias("week_start"))
+    return (weeks.groupBy("retailer", "week_start")
+            .agg(F.count_distinct("name", "pack").alias("products"),
+                 F.count("*").alias("dips"), F.avg("depth").alias("mean_depth")))

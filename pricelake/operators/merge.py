@@ -36,8 +36,8 @@ def touched_buckets(df: DataFrame) -> list[int]:
 
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Overwrite the bucket partitions present in ``df`` (others stay)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    (df.hint("rebalance", "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def upsert(spark: SparkSession, path: str, new_rows: DataFrame, key: list[str],

@@ -422,3 +422,26 @@ def basket_cost(daily: DataFrame, basket: DataFrame) -> DataFrame:
             .where(F.col("found") == n_items)
             .select("retailer", "snapshot_date", F.col("found").cast("int").alias("items"),
                     "cost"))
+
+
+# Upper edges (in pounds) of the price bands of the price ladder.
+LADDER_EDGES = (1.0, 2.0, 5.0, 10.0)
+
+
+def price_ladder(daily: DataFrame, edges: tuple[float, ...] = LADDER_EDGES) -> DataFrame:
+    """Products per price band within each retailer, category and date.
+
+    Bands are [0, e1), [e1, e2), ..., [ek, inf); ``share`` is the band's
+    part of the group's products.
+    """
+    labels = ([f"0-{edges[0]:g}"] + [f"{a:g}-{b:g}" for a, b in zip(edges, edges[1:])]
+              + [f"{edges[-1]:g}+"])
+    band_no = sum((F.col("price") >= e).cast("int") for e in edges)
+    group = ["retailer", "category", "snapshot_date"]
+    counts = (daily.withColumn("band_no", band_no)
+              .groupBy(*group, "band_no").agg(F.count("*").alias("products")))
+    total = Window.partitionBy(*group)
+    return counts.select(
+        *group, F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("band_no") + 1)
+        .alias("band"), "products",
+        (F.col("products") / F.sum("products").over(total)).alias("share"))

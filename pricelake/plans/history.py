@@ -131,6 +131,11 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return listings.approx_price_quantiles(_daily(spark, base))
 
 
+def price_ladder(spark: SparkSession, base: str) -> DataFrame:
+    """Products per price band per retailer, category and date."""
+    return prices.price_ladder(_daily(spark, base))
+
+
 def staple_basket(daily: DataFrame, size: int = 5) -> DataFrame:
     """A basket of staples: the keys sold on the most retailer-dates.
 

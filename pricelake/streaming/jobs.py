@@ -46,8 +46,13 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+    """Replace the given partitions of ``path`` with the rows of ``df``.
+
+    Rebalancing on the partition columns first gives each partition a few
+    well-sized files rather than one file per writing task.
+    """
+    (df.hint("rebalance", *partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
 def _touched(df: DataFrame, cols: list[str]) -> list[tuple]:

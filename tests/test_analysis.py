@@ -179,3 +179,15 @@ def test_fuzzy_matches_share_pack_and_words(spark, sf_mid, threshold):
         assert r.similarity >= threshold
         assert "".join(r.pack_1.split()).lower() == "".join(r.pack_2.split()).lower()
         assert (r.retailer_1, r.name_1, r.pack_1) < (r.retailer_2, r.name_2, r.pack_2)
+
+
+def test_promo_calendar_counts_overlapping_weeks(spark):
+    rows = [("aldi", "a", "", dt.date(2024, 1, 3), dt.date(2024, 1, 10), 2.0, 1.0, 7),
+            ("aldi", "b", "", dt.date(2024, 1, 8), dt.date(2024, 1, 9), 4.0, 3.0, 1),
+            ("aldi", "c", "", dt.date(2024, 1, 14), dt.date(2024, 1, 15), 1.0, 0.5, 1)]
+    df = spark.createDataFrame(rows, dips.DIP_SCHEMA)
+    got = {(r.week_start, r.products, round(r.mean_depth, 6))
+           for r in dips.promo_calendar(df).collect()}
+    # a: Jan 3..9 -> weeks of Jan 1 and Jan 8; b: Jan 8; c: Jan 14 -> week of Jan 8
+    assert got == {(dt.date(2024, 1, 1), 1, 0.5),
+                   (dt.date(2024, 1, 8), 3, round((0.5 + 0.25 + 0.5) / 3, 6))}
