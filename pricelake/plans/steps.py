@@ -202,3 +202,31 @@ def normalize_whitespace(spark: SparkSession, base: str) -> DataFrame:
     """Product names with white space runs made one space and ends trimmed."""
     return _listing(spark, base).select(
         *LISTING_KEY, "product_name", text.collapse_ws(F.col("product_name")).alias("normalized"))
+
+
+def zip_fields(spark: SparkSession, base: str) -> DataFrame:
+    """aldi field lists paired by position and cut to the shortest, for every
+    capture (a title-less name link empties the page)."""
+    parsed = _parsed(spark, base, "aldi").where(F.col("error").isNull())
+    return (extract.explode_products(parsed.select("page_id", *extract.PAGE_KEY, "page", "names",
+                                                   "prices", "weights"))
+            .select("retailer", "category", "snapshot_date", "page", "position",
+                    "product_name", "price", "weight"))
+
+
+def fill_missing_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Tile fields the page lacked, filled with the scraper's sentinel:
+    ``N/A`` for names, prices and packs, ``Out of Stock`` for tesco prices."""
+    tiles = (_parsed(spark, base, "tesco").unionByName(_parsed(spark, base, "ocado"))
+             .where(F.col("error").isNull()))
+    zipped = F.arrays_zip(F.col("names").alias("product_name"), F.col("prices").alias("price"),
+                          F.col("weights").alias("weight"))
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"t.{name}").alias("value"))
+                       for name in ("product_name", "price", "weight")])
+    return (tiles.select("page_id", "retailer", "category", "snapshot_date", "page",
+                         F.posexplode(zipped).alias("pos", "t"))
+            .select("page_id", "retailer", "category", "snapshot_date", "page",
+                    (F.col("pos") + 1).cast("int").alias("position"), F.explode(fields).alias("f"))
+            .select("page_id", "retailer", "category", "snapshot_date", "page", "position",
+                    "f.field", "f.value")
+            .where(F.col("value").isin("N/A", "Out of Stock")))
