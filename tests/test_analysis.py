@@ -88,6 +88,7 @@ def _union_find_roots(nodes, groups):
 
 
 def test_components_match_union_find(spark):
+    # Product names and packs generated for the test.
     rng = random.Random(11)
     words = ["Tea", "Jam", "Oats", "Milk", "Rice"]
     rows = []

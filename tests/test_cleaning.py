@@ -8,6 +8,7 @@ from pricelake.functions.brands import brand_pattern
 from pricelake.functions.cleaning import clean_columns
 from pricelake.functions.units import normalized_unit_price
 
+# Brands, names, prices and packs below are made up for the tests.
 BRANDS = ["Acme", "Acme Select", "B.Good"]
 
 # (name, price, weight) -> (name out, price, unit, weight, price_per_unit)

@@ -25,6 +25,7 @@ def _aldi_page(pager, names):
 
 @pytest.fixture(scope="module")
 def pages(spark):
+    # Captures made up for the tests: recaptures, failed and odd pages.
     rows = [
         # page 1 captured twice; the later capture says "of 2"
         (1, "aldi", "frozen", 1, "u", DAY, _at(6), _aldi_page("of 5", ["Old"])),
