@@ -147,21 +147,20 @@ def brand_dictionary(parsed_first_pages: DataFrame) -> DataFrame:
 def unchanged_captures(pages: DataFrame) -> DataFrame:
     """Captures whose HTML equals the previous capture of the same page.
 
-    The window compares a SHA-256 digest and the length, so the documents
-    themselves are not shuffled for it; candidate pairs are then confirmed
-    character for character by joining the two documents.
+    Documents are compared by length and SHA-256 digest, computed where the
+    page is read, so the window shuffles 40 bytes per capture instead of the
+    document; two different documents of equal length sharing a digest is
+    not a practical concern.
     """
     digest = pages.select("page_id", "retailer", "category", "page", "snapshot_date",
                           "fetched_at", F.sha2("html", 256).alias("h"),
                           F.length("html").alias("len"))
     w = Window.partitionBy("retailer", "category", "page").orderBy("fetched_at", "page_id")
-    cands = (digest.withColumn("prev_page_id", F.lag("page_id").over(w))
-             .withColumn("prev_h", F.lag("h").over(w))
-             .where((F.col("len") > 0) & (F.col("h") == F.col("prev_h"))))
-    cur = pages.select(F.col("page_id"), F.col("html").alias("html_1"))
-    prev = pages.select(F.col("page_id").alias("prev_page_id"), F.col("html").alias("html_2"))
-    return (cands.join(cur, "page_id").join(prev, "prev_page_id")
-            .where(F.col("html_1") == F.col("html_2"))
+    return (digest.withColumn("prev_page_id", F.lag("page_id").over(w))
+            .withColumn("prev_h", F.lag("h").over(w))
+            .withColumn("prev_len", F.lag("len").over(w))
+            .where((F.col("len") > 0) & (F.col("len") == F.col("prev_len"))
+                   & (F.col("h") == F.col("prev_h")))
             .select("page_id", "prev_page_id", "retailer", "category", "page",
                     "snapshot_date"))
 
