@@ -6,7 +6,7 @@ matches is the longest brand starting there, and scanning left to right gives
 leftmost-longest deletion.  Each brand is escaped character by character
 (``\\Q..\\E`` quoting would break on a brand that itself contains ``\\E``).
 
-The list is a small, hand-kept reference table; the one-row pattern is
+The list is a small, hand-kept lookup table; the one-row pattern is
 computed by Spark and handed to the column expressions as a literal, so the
 pattern is compiled once per task rather than per row.
 """

@@ -2,7 +2,7 @@
 
 These follow the scraper's own cleaning rules, keeping their quirks where they
 return a value (``1.5kg`` reads as quantity 1, ``4 x 110ml`` as unit ``x``)
-and giving NULL where the original would abort or divide by zero.
+and giving NULL where that cleaning would abort or divide by zero.
 
 Everything here is a built-in expression, so a cleaning projection stays in
 one whole-stage-codegen span with no Python and no shuffle.

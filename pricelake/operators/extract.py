@@ -181,7 +181,7 @@ def extract_products(pages: DataFrame) -> DataFrame:
 def tracked_pages(pages: DataFrame, tracked: DataFrame) -> DataFrame:
     """Pages of enabled tracked categories (exact retailer and category).
 
-    The tracked list is a small reference table, so the semi-join broadcasts
+    The tracked list is a small lookup table, so the semi-join broadcasts
     it and the page scan is never shuffled for it.
     """
     enabled = (tracked.where(F.col("enabled"))

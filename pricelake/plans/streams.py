@@ -1,7 +1,7 @@
 """Incremental jobs over the table folders, run until the input is consumed.
 
 ``listing_rows`` and ``page_snapshots`` are read as file streams (every
-Parquet file of that name in the folder); the reference tables are static.
+Parquet file of that name in the folder); the small lookup tables are static.
 Each call writes under a fresh folder of the shared root and returns the
 final state of its sink.
 """
