@@ -75,9 +75,11 @@ def _history_features(daily: DataFrame) -> DataFrame:
         *[F.lag("price", k).over(w) for k in (1, 2, 3)])))
     middle = F.expr("case size(r) when 3 then r[1] when 2 then (r[0] + r[1]) / 2 "
                     "when 1 then r[0] end")
+    lag1, lag2 = F.lag("price", 1).over(w), F.lag("price", 2).over(w)
     return (daily.withColumn("i", F.row_number().over(w))
             .withColumn("n", F.count("*").over(Window.partitionBy(*PRODUCT)))
-            .withColumn("f_last", F.lag("price").over(w))
+            .withColumn("f_last", lag1)
+            .withColumn("f_undip", F.when(lag1 <= 0.85 * lag2, lag2).otherwise(lag1))
             .withColumn("r", recent)
             .withColumn("f_median3", middle)
             .withColumn("f_mean3", F.try_divide(F.aggregate("r", F.lit(0.0), lambda a, x: a + x),
@@ -85,14 +87,15 @@ def _history_features(daily: DataFrame) -> DataFrame:
             .drop("r"))
 
 
-METHODS = ("f_last", "f_median3", "f_mean3")
+METHODS = ("f_last", "f_median3", "f_mean3", "f_undip")
 
 
 def price_forecast(daily: DataFrame, min_dates: int = 4) -> DataFrame:
     """Forecast each product's held-out last price from its earlier prices.
 
-    Three simple forecasters (last price, median and mean of the last three)
-    are compared per retailer on the last observation before the held-out
+    Four simple forecasters (last price; median and mean of the last three;
+    the price before a cut of 15 % or more, expecting a temporary cut to
+    end) are compared per retailer on the last observation before the held-out
     one (so the held-out prices are never used), and each retailer uses the
     one with the lowest mean absolute percentage error there.
     """
@@ -101,14 +104,16 @@ def price_forecast(daily: DataFrame, min_dates: int = 4) -> DataFrame:
     errors = valid.groupBy("retailer").agg(*[
         F.avg(F.abs(F.col(m) - F.col("price")) / F.col("price")).alias(m) for m in METHODS])
     choice = errors.select("retailer", F.expr(
-        "stack(3, " + ", ".join(f"'{m}', {m}" for m in METHODS) + ") as (method, mape)"))
+        f"stack({len(METHODS)}, " + ", ".join(f"'{m}', {m}" for m in METHODS)
+        + ") as (method, mape)"))
     best = _argmax_label(choice.withColumn("neg", -F.col("mape"))
                          .withColumnRenamed("method", "category"), ["retailer"], "neg")
     target = feats.where(F.col("i") == F.col("n")).join(
         best.select("retailer", F.col("category").alias("method")), "retailer", "left")
     forecast = F.coalesce(
         F.when(F.col("method") == "f_median3", F.col("f_median3"))
-        .when(F.col("method") == "f_mean3", F.col("f_mean3")), F.col("f_last"))
+        .when(F.col("method") == "f_mean3", F.col("f_mean3"))
+        .when(F.col("method") == "f_undip", F.col("f_undip")), F.col("f_last"))
     return target.select(*PRODUCT, F.col("snapshot_date").alias("target_date"),
                          forecast.alias("forecast"))
 
