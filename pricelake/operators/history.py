@@ -46,12 +46,17 @@ def product_dimension(daily: DataFrame) -> DataFrame:
                  F.max_by("category", "snapshot_date").alias("last_category")))
 
 
+DERIVED = {"price_history": price_intervals, "product_dimension": product_dimension}
+
+
 def merge_daily(spark: SparkSession, root: str, daily: DataFrame,
-                buckets: int = DEFAULT_BUCKETS) -> list[int]:
+                buckets: int = DEFAULT_BUCKETS,
+                build: tuple[str, ...] = ("price_history", "product_dimension")) -> list[int]:
     """Merge daily prices into the store and rebuild the derived tables.
 
-    ``root`` holds ``observations``, ``price_history`` and
-    ``product_dimension``, each partitioned by the product bucket.
+    ``root`` holds ``observations`` and the derived tables named in
+    ``build`` (``price_history``, ``product_dimension``), each partitioned
+    by the product bucket.
     """
     obs_path = f"{root}/observations"
     touched = upsert(spark, obs_path,
@@ -60,9 +65,8 @@ def merge_daily(spark: SparkSession, root: str, daily: DataFrame,
     if not touched:
         return touched
     obs = read_buckets(spark, obs_path, touched).drop("bucket")
-    for name, build in (("price_history", price_intervals),
-                        ("product_dimension", product_dimension)):
-        table = build(obs).withColumn("bucket", bucket_of(list(PRODUCT), buckets))
+    for name in build:
+        table = DERIVED[name](obs).withColumn("bucket", bucket_of(list(PRODUCT), buckets))
         replace_buckets(table, f"{root}/{name}")
     return touched
 

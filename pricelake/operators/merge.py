@@ -54,13 +54,14 @@ def upsert(spark: SparkSession, path: str, new_rows: DataFrame, key: list[str],
     if not touched:
         return touched
     old = read_if_exists(spark, path)
-    if old is not None:
-        kept = (old.where(F.col("bucket").isin(touched))
-                .join(new.select(*key), key, "left_anti"))
-        merged = kept.unionByName(new)
-    else:
-        merged = new
-    replace_buckets(merged.checkpoint(), path)
+    if old is None:
+        replace_buckets(new, path)
+        return touched
+    kept = (old.where(F.col("bucket").isin(touched))
+            .join(new.select(*key), key, "left_anti"))
+    # The rebuilt buckets read the files they replace, so they are written
+    # to the checkpoint folder first.
+    replace_buckets(kept.unionByName(new).checkpoint(), path)
     return touched
 
 

@@ -74,7 +74,7 @@ def price_history_scd(spark: SparkSession, base: str, root: str | None = None) -
     """Price validity intervals, merged into a stored history table."""
     root = root or new_work_dir(spark, "history")
     daily = prices.daily_prices(tables.listing_rows(spark, base), tables.scrape_runs(spark, base))
-    history.merge_daily(spark, root, daily)
+    history.merge_daily(spark, root, daily, build=("price_history",))
     return history.read_table(spark, root, "price_history")
 
 
@@ -82,5 +82,5 @@ def product_dimension_upsert(spark: SparkSession, base: str, root: str | None =
     """Product dimension merged from daily prices into a stored table."""
     root = root or new_work_dir(spark, "history")
     daily = prices.daily_prices(tables.listing_rows(spark, base), tables.scrape_runs(spark, base))
-    history.merge_daily(spark, root, daily)
+    history.merge_daily(spark, root, daily, build=("product_dimension",))
     return history.read_table(spark, root, "product_dimension")
