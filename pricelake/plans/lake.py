@@ -135,7 +135,9 @@ def _refresh(spark: SparkSession, base: str, pages: DataFrame, path: str):
     counted = refresh.counted_tracked_pages(
         pages, tables.tracked_categories(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = refresh.refresh_rows(counted, _pattern(spark, base))
-    written = lake.write_partitions(rows, path)
+    # Every (retailer, date) with a tracked capture is replaced, even when it
+    # now yields no rows.
+    written = lake.write_partitions(lake.with_markers(rows, counted), path)
     return counted, rows, written
 
 

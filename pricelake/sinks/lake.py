@@ -16,6 +16,7 @@ from pricelake.functions.text import is_blank_name
 from pricelake.session import new_work_dir
 
 PARTITIONS = ("retailer", "snapshot_date")
+MARKER = "_partition_marker"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -48,7 +49,22 @@ def read_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    df = reader.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    if MARKER in df.columns:
+        df = df.where(F.col(MARKER).isNull()).drop(MARKER)
+    return df
+
+
+def with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` plus one marker row per partition key in ``keys``.
+
+    A dynamic overwrite only replaces partitions that receive rows; the
+    marker makes a partition whose recomputed content is empty get replaced
+    too.  :func:`read_lake` drops marker rows.
+    """
+    marks = keys.select(*PARTITIONS).distinct().withColumn(MARKER, F.lit(True))
+    return (rows.withColumn(MARKER, F.lit(None).cast("boolean"))
+            .unionByName(marks, allowMissingColumns=True))
 
 
 def listing_lake_rows(clean: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -175,7 +175,8 @@ def ingest_pages_stream(spark: SparkSession, page_stream: DataFrame, tracked: Da
         rows = clean_page_products(
             extract.explode_products(extract.readable_pages(counted)
                                      .where(F.col("error").isNull())), pattern)
-        _write_batch(rows, lake_path, ["retailer", "snapshot_date"])
+        # Every touched partition is replaced, even when it is now empty.
+        _write_batch(lake.with_markers(rows, stored), lake_path, ["retailer", "snapshot_date"])
 
     run_to_end(page_stream, handle, f"{root}/_checkpoint")
     return lake.partition_counts(lake.read_lake(spark, lake_path))

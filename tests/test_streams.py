@@ -146,3 +146,24 @@ def test_history_merge_in_any_order(spark, sf_mid, scratch):
 
 def test_schemas_are_explicit():
     assert schemas.LISTING_ROWS.fieldNames()[0] == "run_id"
+
+
+def test_ingest_empties_a_date_whose_pages_now_fail(spark, sf_mid, scratch):
+    import datetime as dt
+    from tests.test_html import ALDI_PAGE
+    # Captures made up for the test: a good page, then a failed recapture.
+    tracked = tables.read_table(spark, sf_mid, "tracked_categories").where(
+        (F.col("retailer") == "aldi") & F.col("enabled")).first().category
+    day = dt.date(2025, 1, 31)
+    first = [(1, "aldi", tracked, 1, "u", day, dt.datetime(2025, 1, 31, 6), ALDI_PAGE)]
+    later = [(2, "aldi", tracked, 1, "u", day, dt.datetime(2025, 1, 31, 9), None)]
+    inbox = os.path.join(scratch, "pages")
+    schema = schemas.PAGE_SNAPSHOTS
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(inbox, "a"))
+    root = os.path.join(scratch, "ingest")
+    src = os.path.join(inbox, "*")
+    counts = streams.incremental_ingest(spark, sf_mid, source=src, root=root)
+    assert {(r.retailer, r.row_count) for r in counts.collect()} == {("aldi", 2)}
+    spark.createDataFrame(later, schema).write.parquet(os.path.join(inbox, "b"))
+    counts = streams.incremental_ingest(spark, sf_mid, source=src, root=root)
+    assert counts.collect() == []
