@@ -13,7 +13,7 @@ and swapped in per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,12 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
+def _month() -> Column:
+    """Month of the snapshot date: the unit internal stores are partitioned by,
+    so they hold a few dozen folders per retailer rather than one per day."""
+    return F.trunc("snapshot_date", "month")
+
+
 def _touched(df: DataFrame, cols: list[str]) -> list[tuple]:
     """Distinct partition keys of one micro-batch (bounded by the batch)."""
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
@@ -150,27 +156,25 @@ def ingest_pages_stream(spark: SparkSession, page_stream: DataFrame, tracked: Da
     """Keep ``root/lake`` equal to a batch run over all pages seen so far.
 
     Each batch parses its pages once (tracked categories only), stores the
-    parsed records under (retailer, snapshot_date, batch_id), then recomputes
-    the (retailer, date) partitions it touched from all parsed pages stored
-    for them and replaces those lake partitions.
+    parsed records under (retailer, month, batch_id), then recomputes the
+    (retailer, date) partitions it touched from all parsed pages stored for
+    them and replaces those lake partitions.
     """
     parsed_path, lake_path = f"{root}/parsed", f"{root}/lake"
     enabled = tracked.where(F.col("enabled")).select("retailer", "category").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         chosen = batch.join(F.broadcast(enabled), ["retailer", "category"], "left_semi")
-        parsed = extract.parse_pages(chosen).withColumn("batch_id", F.lit(batch_id))
-        _write_batch(parsed, parsed_path, ["retailer", "snapshot_date", "batch_id"])
-        stored = read_if_exists(spark, parsed_path)
-        if stored is None:
-            return
+        parsed = (extract.parse_pages(chosen).withColumn("month", _month())
+                  .withColumn("batch_id", F.lit(batch_id)))
+        _write_batch(parsed, parsed_path, ["retailer", "month", "batch_id"])
         keys = _touched(chosen, ["retailer", "snapshot_date"])
         if not keys:
             return
-        stored = (_where_keys(stored.withColumn("snapshot_date",
-                                                F.col("snapshot_date").cast("date")),
-                              ["retailer", "snapshot_date"], keys)
-                  .drop("batch_id"))
+        months = sorted({(r, d.replace(day=1)) for r, d in keys})
+        stored = (_where_keys(spark.read.parquet(parsed_path), ["retailer", "month"], months)
+                  .transform(lambda df: _where_keys(df, ["retailer", "snapshot_date"], keys))
+                  .drop("batch_id", "month"))
         counted = extract.with_latest_and_count(stored)
         rows = clean_page_products(
             extract.explode_products(extract.readable_pages(counted)
@@ -187,10 +191,10 @@ def ingest_pages_stream(spark: SparkSession, page_stream: DataFrame, tracked: Da
 def capture_monitor_stream(spark: SparkSession, page_stream: DataFrame, root: str) -> DataFrame:
     """Per retailer and date: captures, distinct pages, failed, late, last fetch.
 
-    Batches store compact capture records (no HTML) under their batch id;
-    the (retailer, date) partitions a batch touched are recounted from all
-    stored records and replaced in the sink, so late captures of old dates
-    update those dates.
+    Batches store compact capture records (no HTML) under their batch id,
+    partitioned by retailer and month; the months a batch touched are
+    recounted from all stored records and replaced in the sink, so late
+    captures of old dates update those dates.
     """
     store, sink = f"{root}/captures", f"{root}/monitor"
 
@@ -199,24 +203,22 @@ def capture_monitor_stream(spark: SparkSession, page_stream: DataFrame, root: st
             "retailer", "snapshot_date", "category", "page", "fetched_at",
             (F.col("html").isNull() | (F.col("html") == "")).alias("failed"),
             (F.to_date("fetched_at") > F.col("snapshot_date")).alias("late"),
-            F.lit(batch_id).alias("batch_id"))
-        _write_batch(compact, store, ["retailer", "snapshot_date", "batch_id"])
-        keys = _touched(batch, ["retailer", "snapshot_date"])
+            _month().alias("month"), F.lit(batch_id).alias("batch_id"))
+        _write_batch(compact, store, ["retailer", "month", "batch_id"])
+        keys = _touched(compact, ["retailer", "month"])
         if not keys:
             return
-        stored = _where_keys(spark.read.parquet(store).withColumn(
-            "snapshot_date", F.col("snapshot_date").cast("date")),
-            ["retailer", "snapshot_date"], keys)
-        counts = (stored.groupBy("retailer", "snapshot_date")
+        stored = _where_keys(spark.read.parquet(store), ["retailer", "month"], keys)
+        counts = (stored.groupBy("retailer", "month", "snapshot_date")
                   .agg(F.count("*").alias("captures"),
                        F.count_distinct("category", "page").alias("pages"),
                        F.count_if("failed").alias("failed"),
                        F.count_if("late").alias("late"),
                        F.max("fetched_at").alias("last_fetched")))
-        _write_batch(counts, sink, ["retailer", "snapshot_date"])
+        _write_batch(counts, sink, ["retailer", "month"])
 
     run_to_end(page_stream, handle, f"{root}/_checkpoint")
-    return (lake.read_lake(spark, sink)
+    return (spark.read.parquet(sink)
             .select("retailer", "snapshot_date", "captures", "pages", "failed", "late",
                     "last_fetched"))
 
