@@ -62,17 +62,20 @@ def export_run_snapshots(spark: SparkSession, base: str, runs: DataFrame,
                          root: str) -> DataFrame:
     """Write the dated snapshot of every given run; return the rows written.
 
-    All runs' pages are parsed in one job; each run's file is then written
-    from the persisted rows.  Runs sharing a path are written in started_at
-    order, so the later run's file replaces the earlier one.  An unsupported
-    format anywhere fails before anything is written.
+    All runs' pages are parsed in one job; each path's file is then written
+    from the persisted rows.  Of runs sharing a path only the latest (by
+    started_at, then run_id) is written, as a later run replaces an earlier
+    one's file.  An unsupported format anywhere fails before anything is
+    written.
     """
-    resolved = runs.withColumn("path", snapshot_path(
+    for row in runs.select("file_format").distinct().collect():
+        snapshots.check_format(row["file_format"])
+    with_path = runs.withColumn("path", snapshot_path(
         F.col("file_prefix"), F.col("snapshot_date"), F.col("file_format"), F.col("folder")))
-    plan = (resolved.select("run_id", "started_at", "path", "file_format").orderBy(
-        "started_at", "run_id").collect())
-    for run in plan:
-        snapshots.check_format(run["file_format"])
+    latest = with_path.groupBy("path").agg(
+        F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
+    resolved = with_path.join(latest, ["path", "run_id"], "left_semi")
+    plan = resolved.select("run_id", "path", "file_format").orderBy("path").collect()
     requested = resolved.select("run_id", "path", "retailer", "snapshot_date",
                                 F.explode(F.array_distinct("categories")).alias("category"))
     pages = tables.page_snapshots(spark, base).join(
