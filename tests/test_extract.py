@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pricelake.operators import captures, extract
-from tests.test_html import ALDI_PAGE, OCADO_PAGE, TESCO_PAGE
+from tests.test_html import OCADO_PAGE, TESCO_PAGE
 
 SCHEMA = ("page_id long, retailer string, category string, page int, url string, "
           "snapshot_date date, fetched_at timestamp, html string")

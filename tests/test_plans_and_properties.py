@@ -1,6 +1,5 @@
 """Plan shapes and properties that must hold for any input."""
 
-import datetime as dt
 import re
 import string
 
