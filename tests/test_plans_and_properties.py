@@ -85,3 +85,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf_mid):
     missing, extra = diff_rows([tuple(r) for r in one.collect()],
                                [tuple(r) for r in many.collect()])
     assert not missing and not extra
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)),
+                min_size=1, max_size=6))
+def test_zip_keeps_the_shortest_list(spark, sizes):
+    from pricelake.operators import extract
+    rows = [("aldi", "c", None, i, [f"n{i}-{k}" for k in range(a)],
+             [f"p{k}" for k in range(b)], [f"w{k}" for k in range(c)])
+            for i, (a, b, c) in enumerate(sizes)]
+    parsed = spark.createDataFrame(
+        rows, "retailer string, category string, snapshot_date date, page int, "
+              "names array<string>, prices array<string>, weights array<string>")
+    got = {}
+    for r in extract.explode_products(parsed).collect():
+        got.setdefault(r.page, []).append((r.position, r.product_name, r.price, r.weight))
+    for i, (a, b, c) in enumerate(sizes):
+        n = min(a, b, c)
+        assert sorted(got.get(i, [])) == [(k + 1, f"n{i}-{k}", f"p{k}", f"w{k}")
+                                          for k in range(n)]
