@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake import schemas
+from pricelake.session import apply_runtime_conf
 
 
 def table_path(base: str, name: str) -> str:
@@ -13,7 +14,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``base`` with its declared schema."""
+    """Read one of the known tables from ``base`` with its declared schema.
+
+    Dates derived from timestamps are UTC calendar dates, so the session
+    time zone is set to UTC before any job plans on the data.
+    """
+    apply_runtime_conf(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
