@@ -128,10 +128,18 @@ def retailer_csv_export(spark: SparkSession, base: str, retailer: str = "tesco",
     requested = (tracked.where(F.col("enabled")).select("category").distinct().count())
     dates = pages.select("snapshot_date").distinct()
     counts = rows.groupBy("snapshot_date").agg(F.count("*").alias("products"))
-    return (dates.join(counts, "snapshot_date", "left")
-            .select(F.lit(retailer).alias("retailer"), "snapshot_date",
-                    F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
-                    F.lit(requested).cast("int").alias("categories")))
+    report = (dates.join(counts, "snapshot_date", "left")
+              .select(F.lit(retailer).alias("retailer"), "snapshot_date",
+                      F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+                      F.lit(requested).cast("int").alias("categories"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    # A captured date without products still gets its CSV, header only.
+    header_only = rows.select("product_name", "price", "weight", "category").limit(0)
+    for row in report.where(F.col("products") == 0).select("snapshot_date").collect():
+        (header_only.repartition(1).write.mode("overwrite")
+         .options(**snapshots.CSV_WRITE_OPTIONS)
+         .csv(f"{root}/{retailer}/snapshot_date={row['snapshot_date'].isoformat()}"))
+    return report
 
 
 def _refresh(spark: SparkSession, base: str, pages: DataFrame, path: str):
