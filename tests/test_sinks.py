@@ -98,3 +98,22 @@ def test_raw_load_quarantines_with_first_reason(spark, scratch):
     quarantined = spark.read.parquet(f"{scratch}/q")
     assert sorted(r.reason for r in quarantined.collect()) == ["no_name", "no_run"]
     assert spark.read.parquet(f"{scratch}/raw").where(F.col("retailer") == "aldi").count() == 2
+
+
+def test_retailer_csv_export_writes_every_captured_date(spark, data_root, scratch):
+    from pricelake.plans import lake as lake_jobs
+    base = os.path.join(data_root, "odd")
+    report = {r.snapshot_date: r.products for r in
+              lake_jobs.retailer_csv_export(spark, base, "tesco", root=scratch).collect()}
+    folder = os.path.join(scratch, "tesco")
+    for day, products in report.items():
+        part = os.path.join(folder, f"snapshot_date={day.isoformat()}")
+        texts = [open(os.path.join(part, f), encoding="utf-8").read()
+                 for f in os.listdir(part) if f.endswith(".csv")]
+        assert texts and all(t.startswith("product_name,price,weight,category\n") for t in texts)
+        if products == 0:
+            assert texts == ["product_name,price,weight,category\n"]
+    back = (spark.read.options(**snapshots.CSV_READ_OPTIONS)
+            .schema("product_name string, price string, weight string, category string")
+            .csv(folder))
+    assert back.count() == sum(report.values())
