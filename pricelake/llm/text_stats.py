@@ -63,12 +63,13 @@ def repeat_words(block: TextBlock) -> np.ndarray:
 
 def duplicate_lines(block: TextBlock) -> np.ndarray:
     """Per text, the lines with a word that equal an earlier line of the text."""
+    if not len(block.data):
+        return np.zeros(block.n_texts, dtype=np.int64)
     breaks = np.flatnonzero(block.data == 10)
     start = np.unique(np.concatenate([block.bounds[:-1], breaks + 1]))
     start = start[start < len(block.data)]
     stop = np.append(start[1:], len(block.data))
-    ends_in_break = block.data[stop - 1] == 10 if len(stop) else np.empty(0, bool)
-    stop = stop - ends_in_break
+    stop = stop - (block.data[stop - 1] == 10)
     words = block.words[0]
     filled = np.searchsorted(words, stop) > np.searchsorted(words, start)
     start, stop = start[filled], stop[filled]
