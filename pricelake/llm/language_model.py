@@ -32,6 +32,7 @@ FREQUENT = 65_536
 MIN_PAIRS = 2
 BACKOFF = 0.4
 PART_WORDS = 1 << 22
+COUNTED_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,22 @@ class Vocabulary:
 
 def _counted(batches: Iterator[pa.RecordBatch], n_parts: int,
              keys_of: Callable[[TextBlock], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys of each batch, dealt by key."""
+    """Counts of the keys of about ``COUNTED_AT_ONCE`` entries, dealt by key."""
+    def total(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        return dealt(mix(keys), n_parts, keys, counts.astype(np.uint32))
+
+    parts, held = [], 0
     for batch in batches:
-        parts = [summed(k, np.ones(len(k), np.int64)) for k in
-                 (keys_of(b) for b in text_blocks(batch.column("text"), lower=True,
-                                                  block_bytes=1 << 21))]
-        if parts:
-            keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            yield dealt(mix(keys), n_parts, keys, counts.astype(np.uint32))
+        for block in text_blocks(batch.column("text"), lower=True):
+            keys = keys_of(block)
+            parts.append(summed(keys, np.ones(len(keys), np.int64)))
+            held += len(parts[-1][0])
+            if held > COUNTED_AT_ONCE:
+                yield total(parts)
+                parts, held = [], 0
+    if parts:
+        yield total(parts)
 
 
 def count_words(docs: DataFrame, n_parts: int, limit: int = VOCABULARY) -> Vocabulary:

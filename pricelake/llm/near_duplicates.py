@@ -4,8 +4,8 @@ Two documents link when their sets of five-word shingles have a Jaccard index
 of at least ``MIN_PERCENT``.  The join keeps a token-group matrix:
 
 1. Equal sets are one set.  Only sets take part in what follows.
-2. Linked sets must share a shingle among the first fifth of each, in an order
-   that puts frequent shingles last.  These (shingle, set) entries are dealt by
+2. Linked sets must share several shingles among the first fifth of each, in an
+   order that puts frequent shingles last.  These (shingle, set) entries are dealt by
    shingle; those of one set only are dropped at once.
 3. Each set is compared with one of those it meets, preferably one that meets
    many, as the original of many copies does.  Sets linked this way form groups
@@ -28,7 +28,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,11 @@ from pricelake.operators.components import connected_components
 SHINGLE = 5
 MIN_PERCENT = 80
 GROUP_MEMBERS = 64
+# Leading shingles that linked sets share at least, if they have as many.
+MIN_SHARED = 8
 FREQUENT = 1 << 18
 ENTRIES_PER_TASK = 1 << 20
+SAMPLE_SHINGLES = 1 << 22
 
 
 def shingle_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
@@ -90,32 +93,41 @@ def may_link(n: int, columns: np.ndarray, other_n: int, other: np.ndarray) -> bo
 def describe_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and column counts of each document.
 
-    Rows without ``doc_id`` carry the shingles that several documents of an
-    Arrow batch share, with the number of documents.
+    Rows without ``set_id`` carry the shingles that several sets among the last
+    ``SAMPLE_SHINGLES`` of a task share, with the number of sets.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_id", "columns", "frequent", "times"]
-        lists = [pa.list_(pa.int64()), pa.list_(pa.int64())]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 2]
+        seen: dict[int, np.ndarray] = {}
+        held = 0
+
+        def frequent() -> pa.RecordBatch:
+            shingles, times = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+            often = times > 2
+            row = [None] * 4 + [shingles[often].astype(np.int64), times[often]]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
+
         for batch in batches:
-            rows, seen = [], {}
+            rows = []
             for sets in shingle_sets(batch.column("text")):
                 for s in sets:
                     key = set_id(s)
                     rows.append((len(s), key, columns_of(s).tobytes() if key else None))
-                    seen[key] = s
-            if not rows:
-                continue
-            shingles, times = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-            often = times > 2
-            n, keys, columns = zip(*rows, strict=True)
-            none = pa.nulls(len(rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(columns, pa.binary()), *(none.cast(t) for t in lists)], names)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())),
-                 pa.array([shingles[often].astype(np.int64)], lists[0]),
-                 pa.array([times[often]], lists[1])], names)
+                    if key not in seen:
+                        seen[key] = s.copy()
+                        held += len(s)
+            if rows:
+                columns = [batch.column("doc_id"), *zip(*rows, strict=True), *[[None] * len(rows)] * 2]
+                yield pa.RecordBatch.from_arrays(
+                    [c if isinstance(c, pa.Array) else pa.array(c, t)
+                     for c, t in zip(columns, types, strict=True)], names)
+            if held > SAMPLE_SHINGLES:
+                yield frequent()
+                seen, held = {}, 0
+        if seen:
+            yield frequent()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         describe, "doc_id long, n_shingles long, set_id long, columns binary, "
@@ -151,7 +163,7 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         late = np.where(known[at] == s, rank[at], 0)
                         s = s[np.argsort(late, kind="stable")] if late.any() else s
-                    taken[key] = s[:len(s) - ceil(MIN_PERCENT * len(s) / 100) + 1]
+                    taken[key] = s[:len(s) - ceil(MIN_PERCENT * len(s) / 100) + MIN_SHARED]
             if not taken:
                 continue
             shingles = np.concatenate(list(taken.values()))
@@ -180,6 +192,11 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
             .mapInArrow(meet, "shingle long, set_id long, size long"))
 
 
+def _shares_enough(times: str, n: str) -> Column:
+    """Whether ``times`` shared leading shingles allow a set of ``n`` to link."""
+    return F.col(times) >= F.least(F.lit(MIN_SHARED), F.ceil(F.col(n) * MIN_PERCENT / 100))
+
+
 def _bounded(pairs: DataFrame) -> DataFrame:
     """Rows (set, its columns, group with union and members) to pairs that may link."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,11 +309,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("hub")))
     hubs = (met.join(centres, "shingle").where("set_id != hub")
             .groupBy("set_id", "hub").agg(F.count("*").alias("times"))
-            .groupBy("set_id").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub")))
+            .groupBy("set_id").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"),
+                                   F.max("times").alias("times")))
     alone = sets.select(one("set_id").alias("hub"), one("n").alias("least_n"),
                         F.array(F.struct("set_id", "n", "columns")).alias("members"))
     near = _bounded(
-        hubs.join(sets, "set_id").join(alone, "hub")
+        hubs.join(sets, "set_id").where(_shares_enough("times", "n")).join(alone, "hub")
         .select(one("set_id").alias("a"), "n", "columns", "least_n",
                 one("members")[0]["columns"].alias("all"), "members"))
     labels = _components(linked(docs, corpus.stored(near, "near-sets")))
@@ -311,9 +329,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = corpus.stored(placed, "groups")
     unions = group_unions(placed.select("set_id", "grp").join(sets, "set_id"))
     entries = met.select("shingle", "set_id").join(placed, "set_id")
+    sizes = sets.select(one("set_id").alias("a"), "n")
+    spans = (placed.join(sets.select("set_id", "n"), "set_id").groupBy("grp")
+             .agg(F.min("n").alias("from_n"), F.max("n").alias("to_n")))
     asked = (entries.select("shingle", one("set_id").alias("a"), one("label").alias("own"))
              .join(entries.select("shingle", "label", "grp").distinct(), "shingle")
-             .where("own < label").select("a", "grp").distinct())
+             .where("own < label").groupBy("a", "grp").agg(F.count("*").alias("times"))
+             .join(sizes, "a").where(_shares_enough("times", "n")).join(spans, "grp")
+             .where((one("n") * MIN_PERCENT <= one("to_n") * 100)
+                    & (one("from_n") * MIN_PERCENT <= one("n") * 100)).select("a", "grp"))
     across = _bounded(asked.join(sets.withColumnRenamed("set_id", "a"), "a").join(unions, "grp")
                       .select("a", "n", "columns", "least_n", "all", "members"))
     more = linked(docs, corpus.stored(across, "near-groups"))
