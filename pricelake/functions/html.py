@@ -100,6 +100,11 @@ class _PageParser(HTMLParser):
         self.pager, self.facets, self.tiles = [], [], []
         self.headings = []  # (element, facets seen before it)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...`` up to the next ``>``, as browsers do."""
+        return self.parse_bogus_comment(i, report)
+
+
     # -- tree building -------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, closes_now=tag in VOID_TAGS)
@@ -241,11 +246,8 @@ def parse_page(retailer: str, html: str | None) -> dict:
     if retailer not in ("aldi", "tesco", "ocado"):
         return out
     parser = _PageParser(retailer)
-    try:
-        parser.feed(html)
-        parser.finish()
-    except Exception:  # a tokenizer failure keeps what was read so far
-        pass
+    parser.feed(html)
+    parser.finish()
     if retailer == "aldi":
         out["names"] = parser.names
         out["prices"] = [e.text() for e in parser.prices]

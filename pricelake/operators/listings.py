@@ -134,12 +134,13 @@ def top_brands(listing: DataFrame, runs: DataFrame, pattern: str, k: int = 10) -
 def audit_sample(listing: DataFrame, runs: DataFrame, n: int = 25, seed: int = 7) -> DataFrame:
     """Stratified uniform sample of min(n, rows) rows per retailer and category.
 
-    Each row draws a seeded uniform key; a stratum keeps its n smallest keys,
-    which is a uniform sample without replacement.  Strata are split by a
+    Each row's key is a hash of the seed and all its values, so the sample does
+    not depend on how rows are partitioned; a stratum keeps its n smallest keys.
+    Identical rows have one key and rank next to each other.  Strata are split by a
     salt first, so a huge category never sorts in one task.
     """
     rows = (with_runs(listing, runs, "left")
-            .withColumn("_u", F.rand(seed)))
+            .withColumn("_u", F.xxhash64(F.lit(seed), *listing.columns)))
     sample = top_k_per_group(rows, ["retailer", "category"], [F.col("_u")], n,
                              salt=F.xxhash64("_u"), rank_col="_rank")
     return sample.select("retailer", "snapshot_date", "run_id", "category", "page",

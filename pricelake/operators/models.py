@@ -102,7 +102,7 @@ def price_forecast(daily: DataFrame, min_dates: int = 4) -> DataFrame:
     feats = _history_features(daily).where(F.col("n") >= min_dates)
     valid = feats.where(F.col("i") == F.col("n") - 1)
     errors = valid.groupBy("retailer").agg(*[
-        F.avg(F.abs(F.col(m) - F.col("price")) / F.col("price")).alias(m) for m in METHODS])
+        F.avg(F.try_divide(F.abs(F.col(m) - F.col("price")), F.col("price"))).alias(m) for m in METHODS])
     choice = errors.select("retailer", F.expr(
         f"stack({len(METHODS)}, " + ", ".join(f"'{m}', {m}" for m in METHODS)
         + ") as (method, mape)"))
@@ -124,14 +124,14 @@ TIER_SCHEMA = ("retailer string, category string, base_unit string, name string,
                "unit_price double, tier int, tier_low double, tier_high double")
 
 
-def _kmeans_tiers(k: int, rounds: int):
+def _kmeans_tiers(k: int):
     def fit(pdf):
         import numpy as np
 
         x = np.log(pdf["unit_price"].to_numpy())
         groups = min(k, len(np.unique(x)))
         centers = np.quantile(x, (np.arange(groups) + 0.5) / groups)
-        for _ in range(rounds):
+        while True:
             assign = np.argmin(np.abs(x[:, None] - centers[None, :]), axis=1)
             new = np.array([x[assign == j].mean() if (assign == j).any() else centers[j]
                             for j in range(groups)])
@@ -151,7 +151,7 @@ def _kmeans_tiers(k: int, rounds: int):
     return fit
 
 
-def price_tiers(unit_prices: DataFrame, k: int = 3, rounds: int = 50) -> DataFrame:
+def price_tiers(unit_prices: DataFrame, k: int = 3) -> DataFrame:
     """Cluster each category's products into ``k`` tiers by unit price.
 
     ``unit_prices`` holds one row per product (retailer, name, pack) with
@@ -161,4 +161,4 @@ def price_tiers(unit_prices: DataFrame, k: int = 3, rounds: int = 50) -> DataFra
     """
     return (unit_prices.where(F.col("unit_price") > 0)
             .groupBy("category", "base_unit")
-            .applyInPandas(_kmeans_tiers(k, rounds), TIER_SCHEMA))
+            .applyInPandas(_kmeans_tiers(k), TIER_SCHEMA))

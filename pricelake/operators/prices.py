@@ -78,8 +78,8 @@ def price_changes(daily: DataFrame, keep_category: bool = False) -> DataFrame:
             .withColumn("prev_price", F.lag("price").over(w))
             .where(F.col("prev_price").isNotNull()
                    & (F.col("price") != F.col("prev_price")))
-            .withColumn("change_pct", (F.col("price") - F.col("prev_price"))
-                        / F.col("prev_price") * 100.0)
+            .withColumn("change_pct", F.try_divide(F.col("price") - F.col("prev_price"),
+                                                   F.col("prev_price")) * 100.0)
             .select(*cols))
 
 
@@ -136,7 +136,7 @@ def inflation_index(daily: DataFrame, by: tuple[str, ...] = ("retailer",)) -> Da
              .withColumn("prev_mprice", F.lag("mprice").over(w))
              .where(F.col("prev_month") == F.add_months(F.col("month"), -1))
              .groupBy(*by, "month")
-             .agg(F.avg(F.ln(F.col("mprice") / F.col("prev_mprice"))).alias("log_link"),
+             .agg(F.avg(F.ln(F.try_divide("mprice", "prev_mprice"))).alias("log_link"),
                   F.count("*").alias("matched")))
     span = (monthly.groupBy(*by)
             .agg(F.min("month").alias("first"), F.max("month").alias("last"))
@@ -165,7 +165,7 @@ def cross_retailer_comparison(daily: DataFrame) -> DataFrame:
                          F.col("price").alias("price_2"))
     return (left.join(right, key)
             .where(F.col("retailer_1") < F.col("retailer_2"))
-            .withColumn("ratio", F.col("price_2") / F.col("price_1"))
+            .withColumn("ratio", F.try_divide("price_2", "price_1"))
             .select(*key, "retailer_1", "retailer_2", "price_1", "price_2", "ratio"))
 
 
@@ -194,8 +194,8 @@ def top_price_increases(daily: DataFrame, k: int = 20) -> DataFrame:
                  F.min_by("price", "snapshot_date").alias("first_price"),
                  F.max_by("price", "snapshot_date").alias("last_price"))
             .where(F.col("n") >= 2)
-            .withColumn("rise_pct", (F.col("last_price") - F.col("first_price"))
-                        / F.col("first_price") * 100.0))
+            .withColumn("rise_pct", F.try_divide(F.col("last_price") - F.col("first_price"),
+                                                 F.col("first_price")) * 100.0))
     ranked = top_k_per_group(
         span, ["retailer"],
         [F.col("rise_pct").desc(), F.col("name").asc(), F.col("pack").asc()], k,
@@ -264,7 +264,7 @@ def price_volatility(daily: DataFrame) -> DataFrame:
                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                  F.avg("price").alias("mean_price"),
                  F.stddev_pop("price").alias("sd"))
-            .withColumn("cv", F.coalesce(F.col("sd") / F.col("mean_price"), F.lit(0.0)))
+            .withColumn("cv", F.coalesce(F.try_divide("sd", "mean_price"), F.lit(0.0)))
             .drop("sd"))
 
 

@@ -79,7 +79,7 @@ def export_run_snapshots(spark: SparkSession, base: str, runs: DataFrame,
     requested = resolved.select("run_id", "path", "retailer", "snapshot_date",
                                 F.explode(F.array_distinct("categories")).alias("category"))
     pages = tables.page_snapshots(spark, base).join(
-        F.broadcast(requested.select("retailer", "snapshot_date", "category").distinct()),
+        requested.select("retailer", "snapshot_date", "category").distinct(),
         ["retailer", "snapshot_date", "category"], "left_semi")
     rows = (requested.join(extract.extract_products(pages),
                            ["retailer", "snapshot_date", "category"])
@@ -120,7 +120,7 @@ def retailer_csv_export(spark: SparkSession, base: str, retailer: str = "tesco",
     tracked = tables.tracked_categories(spark, base).where(F.col("retailer") == retailer)
     rows = extract.extract_products(extract.tracked_pages(pages, tracked)).persist(
         StorageLevel.MEMORY_AND_DISK)
-    (rows.repartitionByRange("snapshot_date", "page", "position")
+    (rows.repartition("snapshot_date")
      .sortWithinPartitions("snapshot_date", "page", "position")
      .select("product_name", "price", "weight", "category", "snapshot_date")
      .write.mode("overwrite").options(**snapshots.CSV_WRITE_OPTIONS)

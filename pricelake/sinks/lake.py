@@ -129,12 +129,15 @@ def compact_lake(spark: SparkSession, path: str,
     stage = new_work_dir(spark, "compact-stage")
     spread.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(stage)
     staged = read_lake(spark, stage)
+    changed = (before.join(partition_counts(staged).withColumnRenamed("row_count", "after"),
+                           list(PARTITIONS), "full")
+               .where(~F.col("row_count").eqNullSafe(F.col("after"))).take(5))
+    if changed:
+        raise RuntimeError(f"compaction stopped before replacing anything: counts differ in {changed}")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
     _remove_tree(spark, stage)
-    after = partition_counts(read_lake(spark, path))
-    return before.join(after.withColumnRenamed("row_count", "after"), list(PARTITIONS)).where(
-        F.col("row_count") == F.col("after")).drop("after")
+    return partition_counts(read_lake(spark, path))
 
 
 def _remove_tree(spark: SparkSession, path: str) -> None:

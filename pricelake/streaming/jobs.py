@@ -130,7 +130,7 @@ def clean_products_stream(spark: SparkSession, listing_stream: DataFrame, runs:
                            F.lit(True).alias("_has_run"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = (clean_columns(batch, pattern).join(F.broadcast(run_cols), "run_id", "left")
+        placed = (clean_columns(batch, pattern).join(run_cols, "run_id", "left")
                   .withColumn("batch_id", F.lit(batch_id)))
         cols = ["run_id", "category", "page", "position", "product_name", "price", "weight",
                 "unit", "price_per_unit", "loaded_at"]
@@ -226,7 +226,7 @@ def capture_monitor_stream(spark: SparkSession, page_stream: DataFrame, root: st
 # -- windowed counts with a watermark -------------------------------------------
 
 def category_counts_stream(spark: SparkSession, listing_stream: DataFrame, root: str,
-                           lateness: str = "1000 days") -> DataFrame:
+                           lateness: str = "36500 days") -> DataFrame:
     """Rows per category in one-day windows of load time, late rows included.
 
     A streaming aggregation with a watermark keeps window state until no

@@ -105,3 +105,9 @@ def test_missing_and_empty_documents_are_marked():
     assert parse_page("tesco", "")["error"] == "empty_html"
     truncated = parse_page("ocado", OCADO_PAGE[:120])
     assert truncated["error"] is None
+
+
+def test_unknown_marked_section_does_not_cut_the_page():
+    page = ALDI_PAGE.replace('<a class="p text-default-font" title="Lemon">',
+                             '<![x[ y ]]><a class="p text-default-font" title="Lemon">')
+    assert parse_page("aldi", page) == parse_page("aldi", ALDI_PAGE)

@@ -117,3 +117,14 @@ def test_retailer_csv_export_writes_every_captured_date(spark, data_root, scratc
             .schema("product_name string, price string, weight string, category string")
             .csv(folder))
     assert back.count() == sum(report.values())
+
+
+def test_unreadable_parquet_file_is_listed(spark, scratch):
+    rows = spark.createDataFrame([("Tea", "£1.00", "80 Pack", "drinks")],
+                                 "product_name string, price string, weight string, category string")
+    snapshots.write_snapshot(rows, f"{scratch}/aldi_20240101.parquet", "parquet")
+    with open(f"{scratch}/aldi_20240102.parquet", "wb") as broken:  # damaged on purpose
+        broken.write(b"PAR1 no parquet at all")
+    good, bad = snapshots.read_snapshot_files(spark, scratch)
+    assert [r["product_name"] for r in good.collect()] == ["Tea"]
+    assert [r["file"] for r in bad.collect()] == ["aldi_20240102.parquet"]
