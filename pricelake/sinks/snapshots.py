@@ -83,12 +83,11 @@ def read_snapshot_files(spark: SparkSession, root: str) -> tuple[DataFrame, Data
             .select("file", "prefix", "snapshot_date", *schemas.RAW_PRODUCT_FIELDS))
     bad = both.where(F.col("_corrupt").isNotNull()).select(
         "file", *schemas.RAW_PRODUCT_FIELDS, F.col("_corrupt").alias("record"))
-    # An unreadable Parquet file gives no rows; so does an empty one.
-    silent = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    # A whole Parquet file ends in its four magic bytes; others give no rows.
+    broken = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.parquet").load(root)
-              .select(F.col("_metadata.file_path").alias("path"))
-              .join(parquet.select(F.col("_path").alias("path")).distinct(), "path", "left_anti")
+              .where(F.substring("content", -4, 4) != F.lit(b"PAR1"))
               .select(F.regexp_replace("path", r"^.*?" + re.escape(root) + "/", "").alias("file"),
-                      F.lit("no readable rows").alias("record")))
-    bad = bad.unionByName(silent, allowMissingColumns=True)
+                      F.lit("not a whole Parquet file").alias("record")))
+    bad = bad.unionByName(broken, allowMissingColumns=True)
     return rows, bad
