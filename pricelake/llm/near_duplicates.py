@@ -28,7 +28,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,13 +147,18 @@ def frequent_shingles(described: DataFrame, limit: int = FREQUENT) -> np.ndarray
 
 
 def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
-    """(``shingle``, ``set_id``, ``size``) where ``size`` sets share a leading shingle."""
+    """(``shingle``, ``set_id``, ``size``, ``asks``) where ``size`` sets share a leading shingle.
+
+    Sets no smaller than a set share more with it than smaller ones must, so
+    fewer of its leading shingles find them: those with ``asks``.
+    """
     known = np.sort(frequent)
     rank = np.argsort(frequent) + 1
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             taken: dict[int, np.ndarray] = {}
+            asking: dict[int, int] = {}
             for sets in shingle_sets(batch.column("text")):
                 for s in sets:
                     key = set_id(s)
@@ -164,32 +169,36 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
                         late = np.where(known[at] == s, rank[at], 0)
                         s = s[np.argsort(late, kind="stable")] if late.any() else s
                     taken[key] = s[:len(s) - ceil(MIN_PERCENT * len(s) / 100) + MIN_SHARED]
+                    asking[key] = len(s) - ceil(2 * MIN_PERCENT * len(s) / (100 + MIN_PERCENT)
+                                                ) + MIN_SHARED
             if not taken:
                 continue
             shingles = np.concatenate(list(taken.values()))
             owner = np.repeat(np.fromiter(taken, np.int64, len(taken)),
                               [len(x) for x in taken.values()])
-            yield dealt(mix(shingles), n_tasks, shingles, owner)
+            asks = np.concatenate([np.arange(len(x)) < asking[key] for key, x in taken.items()])
+            yield dealt(mix(shingles), n_tasks, shingles, owner, asks)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, owners = gathered(batches, "u8", "i8")
+        shingles, owners, asks = gathered(batches, "u8", "i8", "?")
         if not len(shingles):
             return
         order = np.lexsort((owners, shingles))
-        shingles, owners = shingles[order], owners[order]
+        shingles, owners, asks = shingles[order], owners[order], asks[order]
         new = np.ones(len(order), dtype=bool)
         new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-        shingles, owners = shingles[new], owners[new]
+        shingles, owners, asks = shingles[new], owners[new], asks[new]
         start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
         size = np.diff(np.append(start, len(shingles)))
         shared = np.repeat(size > 1, size)
         yield pa.RecordBatch.from_arrays(
             [pa.array(shingles[shared].astype(np.int64)), pa.array(owners[shared]),
-             pa.array(np.repeat(size, size)[shared])], ["shingle", "set_id", "size"])
+             pa.array(np.repeat(size, size)[shared]), pa.array(asks[shared])],
+            ["shingle", "set_id", "size", "asks"])
 
     return (docs.select("text")
-            .mapInArrow(leading, dealt_schema(2)).repartition(n_tasks, "part")
-            .mapInArrow(meet, "shingle long, set_id long, size long"))
+            .mapInArrow(leading, dealt_schema(3)).repartition(n_tasks, "part")
+            .mapInArrow(meet, "shingle long, set_id long, size long, asks boolean"))
 
 
 def _shares_enough(times: str, n: str) -> Column:
@@ -197,6 +206,23 @@ def _shares_enough(times: str, n: str) -> Column:
     return F.col(times) >= F.least(F.lit(MIN_SHARED), F.ceil(F.col(n) * MIN_PERCENT / 100))
 
 
+def asking_and_answering(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leading shingles of the sets that ask, and of the groups that answer.
+
+    ``entries`` are meetings with each set's size ``n``, ``label`` and ``grp``.
+    A set whose leading shingles hardly meet any other set can't link, so a
+    family of texts that each changed too much costs nothing further.
+    """
+    own = Window.partitionBy("set_id")
+    entries = (entries.withColumn("met", F.count("*").over(own))
+               .withColumn("met_asking", F.count_if("asks").over(own)))
+    asking = entries.where(F.col("asks") & _shares_enough("met_asking", "n")).select(
+        "shingle", F.col("set_id").alias("a"), "n", F.col("label").alias("own"))
+    answering = (entries.where(_shares_enough("met", "n")).groupBy("shingle", "label", "grp")
+                 .agg(F.min("n").alias("from_n"), F.max("n").alias("to_n")))
+    return asking, answering
+
+
 def _bounded(pairs: DataFrame) -> DataFrame:
     """Rows (set, its columns, group with union and members) to pairs that may link."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,25 +345,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 one("members")[0]["columns"].alias("all"), "members"))
     labels = _components(linked(docs, corpus.stored(near, "near-sets")))
 
-    # Sets against the groups they meet; the group with the smaller label asks.
+    # Sets against the groups they meet; of two sets the smaller one asks.
     size = labels.groupBy("label").agg(F.count("*").alias("size"))
     placed = (met.select("set_id").distinct().join(labels, "set_id", "left").join(size, "label", "left")
               .select("set_id", F.coalesce("label", "set_id").alias("label"),
                       F.struct(F.coalesce("label", "set_id").alias("label"), F.coalesce(
                           F.pmod(F.xxhash64("set_id"), F.ceil(one("size") / GROUP_MEMBERS)),
-                          F.lit(0)).alias("part")).alias("grp")))
+                          F.lit(0)).alias("part")).alias("grp"))
+              .join(sets.select("set_id", "n"), "set_id"))
     placed = corpus.stored(placed, "groups")
-    unions = group_unions(placed.select("set_id", "grp").join(sets, "set_id"))
-    entries = met.select("shingle", "set_id").join(placed, "set_id")
-    sizes = sets.select(one("set_id").alias("a"), "n")
-    spans = (placed.join(sets.select("set_id", "n"), "set_id").groupBy("grp")
-             .agg(F.min("n").alias("from_n"), F.max("n").alias("to_n")))
-    asked = (entries.select("shingle", one("set_id").alias("a"), one("label").alias("own"))
-             .join(entries.select("shingle", "label", "grp").distinct(), "shingle")
-             .where("own < label").groupBy("a", "grp").agg(F.count("*").alias("times"))
-             .join(sizes, "a").where(_shares_enough("times", "n")).join(spans, "grp")
-             .where((one("n") * MIN_PERCENT <= one("to_n") * 100)
-                    & (one("from_n") * MIN_PERCENT <= one("n") * 100)).select("a", "grp"))
+    unions = group_unions(placed.select("set_id", "grp").join(
+        sets.select("set_id", "n", "columns"), "set_id"))
+    asking, answering = asking_and_answering(met.join(placed, "set_id"))
+    asked = (asking.join(answering, "shingle")
+             .where((one("own") != one("label"))
+                    & ((one("n") < one("to_n")) | (one("n") == one("to_n")) & (one("own") < one("label")))
+                    & (one("from_n") * MIN_PERCENT <= one("n") * 100))
+             .groupBy("a", "n", "grp").agg(F.count("*").alias("times"))
+             .where(_shares_enough("times", "n")).select("a", "grp"))
     across = _bounded(asked.join(sets.withColumnRenamed("set_id", "a"), "a").join(unions, "grp")
                       .select("a", "n", "columns", "least_n", "all", "members"))
     more = linked(docs, corpus.stored(across, "near-groups"))

@@ -43,6 +43,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_force(texts)
 
 
+def test_families_of_much_changed_copies_equal_brute_force(spark):
+    base = prose(150, 5)
+    texts = [base] + [edited(base, every, shift) for every in (31, 37, 43, 61, 97)
+                      for shift in range(0, every, 5)]
+    texts += [" ".join(t.split()[:140 - k]) for k, t in enumerate(texts)]
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_force(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, [None, ""])).collect()
