@@ -42,7 +42,7 @@ SHINGLE = 5
 MIN_PERCENT = 80
 GROUP_MEMBERS = 64
 # Leading shingles that linked sets share at least, if they have as many.
-MIN_SHARED = 8
+MIN_SHARED = 4
 FREQUENT = 1 << 18
 ENTRIES_PER_TASK = 1 << 20
 SAMPLE_SHINGLES = 1 << 22
@@ -147,10 +147,9 @@ def frequent_shingles(described: DataFrame, limit: int = FREQUENT) -> np.ndarray
 
 
 def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
-    """(``shingle``, ``set_id``, ``size``, ``asks``) where ``size`` sets share a leading shingle.
+    """(``shingle``, ``set_id``, ``size``, ``place``) where ``size`` sets share a leading shingle.
 
-    Sets no smaller than a set share more with it than smaller ones must, so
-    fewer of its leading shingles find them: those with ``asks``.
+    ``place`` counts the set's shingles before this one.
     """
     known = np.sort(frequent)
     rank = np.argsort(frequent) + 1
@@ -158,7 +157,6 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             taken: dict[int, np.ndarray] = {}
-            asking: dict[int, int] = {}
             for sets in shingle_sets(batch.column("text")):
                 for s in sets:
                     key = set_id(s)
@@ -169,36 +167,34 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
                         late = np.where(known[at] == s, rank[at], 0)
                         s = s[np.argsort(late, kind="stable")] if late.any() else s
                     taken[key] = s[:len(s) - ceil(MIN_PERCENT * len(s) / 100) + MIN_SHARED]
-                    asking[key] = len(s) - ceil(2 * MIN_PERCENT * len(s) / (100 + MIN_PERCENT)
-                                                ) + MIN_SHARED
             if not taken:
                 continue
             shingles = np.concatenate(list(taken.values()))
             owner = np.repeat(np.fromiter(taken, np.int64, len(taken)),
                               [len(x) for x in taken.values()])
-            asks = np.concatenate([np.arange(len(x)) < asking[key] for key, x in taken.items()])
-            yield dealt(mix(shingles), n_tasks, shingles, owner, asks)
+            place = np.concatenate([np.arange(len(x), dtype=np.int32) for x in taken.values()])
+            yield dealt(mix(shingles), n_tasks, shingles, owner, place)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, owners, asks = gathered(batches, "u8", "i8", "?")
+        shingles, owners, places = gathered(batches, "u8", "i8", "i4")
         if not len(shingles):
             return
         order = np.lexsort((owners, shingles))
-        shingles, owners, asks = shingles[order], owners[order], asks[order]
+        shingles, owners, places = shingles[order], owners[order], places[order]
         new = np.ones(len(order), dtype=bool)
         new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-        shingles, owners, asks = shingles[new], owners[new], asks[new]
+        shingles, owners, places = shingles[new], owners[new], places[new]
         start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
         size = np.diff(np.append(start, len(shingles)))
         shared = np.repeat(size > 1, size)
         yield pa.RecordBatch.from_arrays(
             [pa.array(shingles[shared].astype(np.int64)), pa.array(owners[shared]),
-             pa.array(np.repeat(size, size)[shared]), pa.array(asks[shared])],
-            ["shingle", "set_id", "size", "asks"])
+             pa.array(np.repeat(size, size)[shared]), pa.array(places[shared])],
+            ["shingle", "set_id", "size", "place"])
 
     return (docs.select("text")
             .mapInArrow(leading, dealt_schema(3)).repartition(n_tasks, "part")
-            .mapInArrow(meet, "shingle long, set_id long, size long, asks boolean"))
+            .mapInArrow(meet, "shingle long, set_id long, size long, place int"))
 
 
 def _shares_enough(times: str, n: str) -> Column:
@@ -210,16 +206,22 @@ def asking_and_answering(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Leading shingles of the sets that ask, and of the groups that answer.
 
     ``entries`` are meetings with each set's size ``n``, ``label`` and ``grp``.
-    A set whose leading shingles hardly meet any other set can't link, so a
-    family of texts that each changed too much costs nothing further.
+    The shingles that a set shares with no other, and those before the shingle
+    in question, leave it too little overlap to link with sets above some size:
+    ``up_to`` for one that asks, ``to_n`` for a group.  So a family of texts
+    that each changed too much costs nothing further.
     """
-    own = Window.partitionBy("set_id")
-    entries = (entries.withColumn("met", F.count("*").over(own))
-               .withColumn("met_asking", F.count_if("asks").over(own)))
-    asking = entries.where(F.col("asks") & _shares_enough("met_asking", "n")).select(
-        "shingle", F.col("set_id").alias("a"), "n", F.col("label").alias("own"))
-    answering = (entries.where(_shares_enough("met", "n")).groupBy("shingle", "label", "grp")
-                 .agg(F.min("n").alias("from_n"), F.max("n").alias("to_n")))
+    n, place, own = F.col("n"), F.col("place"), Window.partitionBy("set_id")
+    needed = F.least(F.lit(MIN_SHARED), F.ceil(n * MIN_PERCENT / 100))
+    entries = (entries.withColumn("nth", F.row_number().over(own.orderBy("place")))
+               .withColumn("from_place", F.max(F.when(F.col("nth") == needed, place)).over(own))
+               .where("from_place is not null"))
+    left = n + MIN_SHARED - 1 - F.greatest(place, "from_place")
+    entries = entries.withColumn("up_to", F.floor(left * (100 + MIN_PERCENT) / MIN_PERCENT) - n)
+    asking = entries.where("up_to >= n").select(
+        "shingle", F.col("set_id").alias("a"), "n", "up_to", F.col("label").alias("own"))
+    answering = entries.groupBy("shingle", "label", "grp").agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("up_to").alias("to_n"))
     return asking, answering
 
 
@@ -358,9 +360,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sets.select("set_id", "n", "columns"), "set_id"))
     asking, answering = asking_and_answering(met.join(placed, "set_id"))
     asked = (asking.join(answering, "shingle")
-             .where((one("own") != one("label"))
-                    & ((one("n") < one("to_n")) | (one("n") == one("to_n")) & (one("own") < one("label")))
-                    & (one("from_n") * MIN_PERCENT <= one("n") * 100))
+             .where((one("own") != one("label")) & (one("n") <= one("to_n"))
+                    & ((one("n") < one("most_n")) | (one("n") == one("most_n")) & (one("own") < one("label")))
+                    & (one("least_n") <= one("up_to"))
+                    & (one("least_n") * MIN_PERCENT <= one("n") * 100))
              .groupBy("a", "n", "grp").agg(F.count("*").alias("times"))
              .where(_shares_enough("times", "n")).select("a", "grp"))
     across = _bounded(asked.join(sets.withColumnRenamed("set_id", "a"), "a").join(unions, "grp")
