@@ -148,7 +148,8 @@ def _refresh(spark: SparkSession, base: str, pages: DataFrame, path: str):
     rows = refresh.refresh_rows(counted, _pattern(spark, base))
     # Every (retailer, date) with a tracked capture is replaced, even when it
     # now yields no rows.
-    written = lake.write_partitions(lake.with_markers(rows, counted), path)
+    written = lake.write_partitions(rows, path)
+    lake.empty_partitions(counted, rows, path)
     return counted, rows, written
 
 

@@ -8,6 +8,8 @@ partition pruning (only matching folders are listed and read).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from pricelake.functions.text import is_blank_name
 from pricelake.session import new_work_dir
 
 PARTITIONS = ("retailer", "snapshot_date")
-MARKER = "_partition_marker"
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -49,22 +50,24 @@ def read_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-    if MARKER in df.columns:
-        df = df.where(F.col(MARKER).isNull()).drop(MARKER)
-    return df
+    return reader.parquet(path).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
 
 
-def with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` plus one marker row per partition key in ``keys``.
+def empty_partitions(keys: DataFrame, rows: DataFrame, path: str) -> None:
+    """Overwrite with no rows the lake partitions in ``keys`` that ``rows`` lacks.
 
-    A dynamic overwrite only replaces partitions that receive rows; the
-    marker makes a partition whose recomputed content is empty get replaced
-    too.  :func:`read_lake` drops marker rows.
+    A dynamic overwrite only replaces partitions that receive rows, so a
+    recomputed date that now yields none would keep its old ones.  Only
+    partitions that still hold rows are written, one small job for each.
     """
-    marks = keys.select(*PARTITIONS).distinct().withColumn(MARKER, F.lit(True))
-    return (rows.withColumn(MARKER, F.lit(None).cast("boolean"))
-            .unionByName(marks, allowMissingColumns=True))
+    spark, on = rows.sparkSession, list(PARTITIONS)
+    gone = keys.select(*on).distinct().join(rows.select(*on).distinct(), on, "left_anti")
+    stale = (read_lake(spark, path, rows.schema)
+             .select(*on, F.col("_metadata.file_path").alias("file"))
+             .join(gone, on, "left_semi").groupBy(*on).agg(F.min("file").alias("file")))
+    nothing = spark.createDataFrame([], rows.drop(*on).schema)
+    for row in stale.collect():
+        nothing.write.mode("overwrite").parquet(unquote(row["file"].rpartition("/")[0]))
 
 
 def listing_lake_rows(clean: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:

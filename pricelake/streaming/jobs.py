@@ -55,6 +55,13 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
+def _lake_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per lake partition; none if no batch has written the lake yet."""
+    if read_if_exists(spark, path) is None:
+        return spark.createDataFrame([], "retailer string, snapshot_date date, row_count long")
+    return lake.partition_counts(lake.read_lake(spark, path))
+
+
 def _month() -> Column:
     """Month of the snapshot date: the unit internal stores are partitioned by,
     so they hold a few dozen folders per retailer rather than one per day."""
@@ -111,7 +118,8 @@ def price_changes_stream(spark: SparkSession, listing_stream: DataFrame, runs: D
     run_to_end(listing_stream, handle, f"{root}/_checkpoint")
     out = read_if_exists(spark, sink)
     if out is None:
-        return None
+        nothing = spark.createDataFrame([], listing_stream.schema)
+        return prices.price_changes(prices.daily_prices(nothing, runs))
     return out.where(F.col("retailer").isNotNull()).drop("bucket")
 
 
@@ -141,7 +149,7 @@ def clean_products_stream(spark: SparkSession, listing_stream: DataFrame, runs:
         _write_batch(bad, rejects, ["batch_id"])
 
     run_to_end(listing_stream, handle, f"{root}/_checkpoint")
-    return lake.partition_counts(read_stream_lake(spark, lake_path))
+    return _lake_counts(spark, lake_path)
 
 
 def read_stream_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -180,10 +188,11 @@ def ingest_pages_stream(spark: SparkSession, page_stream: DataFrame, tracked: Da
             extract.explode_products(extract.readable_pages(counted)
                                      .where(F.col("error").isNull())), pattern)
         # Every touched partition is replaced, even when it is now empty.
-        _write_batch(lake.with_markers(rows, stored), lake_path, ["retailer", "snapshot_date"])
+        _write_batch(rows, lake_path, ["retailer", "snapshot_date"])
+        lake.empty_partitions(stored, rows, lake_path)
 
     run_to_end(page_stream, handle, f"{root}/_checkpoint")
-    return lake.partition_counts(lake.read_lake(spark, lake_path))
+    return _lake_counts(spark, lake_path)
 
 
 # -- capture monitor ------------------------------------------------------------

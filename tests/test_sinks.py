@@ -6,7 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake import schemas
+from pricelake.operators import extract
+from pricelake.plans import lake as lake_jobs
 from pricelake.sinks import lake, snapshots
+from pricelake.sources import tables
+from tests.test_html import TESCO_PAGE
 
 ROWS = "retailer string, snapshot_date date, v string"
 
@@ -128,3 +133,33 @@ def test_unreadable_parquet_file_is_listed(spark, scratch):
     good, bad = snapshots.read_snapshot_files(spark, scratch)
     assert [r["product_name"] for r in good.collect()] == ["Tea"]
     assert [r["file"] for r in bad.collect()] == ["aldi_20240102.parquet"]
+
+
+def test_refreshed_lake_holds_only_product_rows(spark, scratch):
+    base, path = os.path.join(scratch, "tables"), os.path.join(scratch, "pages lake")
+    day, next_day = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def captured(rows):
+        spark.createDataFrame(rows, schemas.TABLES["page_snapshots"]).write.mode(
+            "overwrite").parquet(tables.table_path(base, "page_snapshots"))
+
+    def capture(page_id, date, html):
+        return (page_id, "tesco", "bakery", 1, "u", date, dt.datetime(2025, 1, page_id), html)
+
+    spark.createDataFrame([("tesco", "bakery", True)], "retailer string, category string, enabled boolean"
+                          ).write.parquet(tables.table_path(base, "tracked_categories"))
+    spark.createDataFrame([], schemas.TABLES["brand_list"]).write.parquet(
+        tables.table_path(base, "brand_list"))
+    captured([capture(1, day, TESCO_PAGE), capture(2, next_day, TESCO_PAGE)])
+    expected = lake_jobs.tables.page_snapshots(spark, base).transform(
+        extract.extract_products).where(F.col("snapshot_date") == next_day).count()
+    report = lake_jobs.daily_refresh(spark, base, path=path).collect()
+    assert [(r.retailer, r.products) for r in report] == [("tesco", expected)]
+    lake_jobs.backfill_snapshots(spark, base, path=path)
+    plain = spark.read.parquet(path)
+    assert plain.count() == 2 * expected
+    assert plain.where("product_name is null").count() == 0
+    # The later capture of the second day failed, so that day has no products.
+    captured([capture(1, day, TESCO_PAGE), capture(2, next_day, None)])
+    lake_jobs.backfill_snapshots(spark, base, path=path)
+    assert [r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()] == [day]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import history, prices
+from pricelake.plans import history as price_jobs
 from pricelake.plans import lake as lake_jobs
 from pricelake.plans import streams
 from pricelake.sinks import lake
@@ -167,3 +168,13 @@ def test_ingest_empties_a_date_whose_pages_now_fail(spark, sf_mid, scratch):
     spark.createDataFrame(later, schema).write.parquet(os.path.join(inbox, "b"))
     counts = streams.incremental_ingest(spark, sf_mid, source=src, root=root)
     assert counts.collect() == []
+
+
+def test_streams_without_input_give_empty_tables(spark, sf_mid, scratch):
+    inbox = os.path.join(scratch, "nothing")
+    os.makedirs(inbox)
+    for job, batch in ((streams.streaming_price_changes, price_jobs.price_changes),
+                       (streams.streaming_clean_products, None), (streams.incremental_ingest, None)):
+        got = job(spark, sf_mid, source=inbox, root=os.path.join(scratch, job.__name__))
+        assert got.count() == 0
+        assert batch is None or got.columns == batch(spark, sf_mid).columns
