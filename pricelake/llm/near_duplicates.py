@@ -379,8 +379,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .select("doc_id", "n_shingles", F.when(one("set_id") != 0, F.coalesce(
                    "top", "label")).alias("class")))
     classes = corpus.stored(classes, "classes")
-    smallest = classes.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("smallest"))
+    # Stored, so that the rows of one large class can be split between tasks.
+    smallest = corpus.stored(classes.where("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("smallest"), F.count("*").alias("size")).where("size > 1")
+        .drop("size"), "smallest-ids")
     return classes.join(smallest, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
