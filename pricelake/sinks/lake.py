@@ -128,7 +128,7 @@ def compact_lake(spark: SparkSession, path: str,
               .withColumn("_slot", F.col("first_slot") + F.pmod(
                   F.xxhash64(*[F.col(c) for c in data_cols]), F.col("n_files")))
               .repartition(total, "_slot")
-              .drop("_slot", "first_slot", "n_files", "bytes"))
+              .drop("first_slot", "n_files", "bytes"))
     stage = new_work_dir(spark, "compact-stage")
     spread.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(stage)
     staged = read_lake(spark, stage)
@@ -137,7 +137,9 @@ def compact_lake(spark: SparkSession, path: str,
                .where(~F.col("row_count").eqNullSafe(F.col("after"))).take(5))
     if changed:
         raise RuntimeError(f"compaction stopped before replacing anything: counts differ in {changed}")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Reading splits large files, so rows go back to their slots.
+    (staged.repartition(total, "_slot").drop("_slot")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
     _remove_tree(spark, stage)
     return partition_counts(read_lake(spark, path))

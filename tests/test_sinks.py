@@ -60,6 +60,21 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert lake.count_files(spark, path).first().files == 1
 
 
+def test_compaction_ignores_the_read_split_size(spark, scratch):
+    path, split = os.path.join(scratch, "lake"), "spark.sql.files.maxPartitionBytes"
+    day, usual = dt.date(2025, 1, 1), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    (spark.range(60_000).select(F.lit("aldi").alias("retailer"), F.lit(day).alias("snapshot_date"),
+                                F.sha2(F.col("id").cast("string"), 256).alias("v"))
+     .repartition(6).write.option("parquet.block.size", 65536)
+     .partitionBy("retailer", "snapshot_date").parquet(path))
+    spark.conf.set(split, "128k")
+    try:
+        assert lake.compact_lake(spark, path).first().row_count == 60_000
+        assert lake.count_files(spark, path).first().files == 1
+    finally:
+        spark.conf.set(split, usual)
+
+
 TRICKY = [("Fish, Chips & \"Peas\"", "£1,299.00", "  400g", "frozen"),
           ("Line\nbreak", "£0.30", None, "bakery"),
           ("  leading blanks", "85p", "", "bakery")]
