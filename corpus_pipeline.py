@@ -19,9 +19,8 @@ from pricelake.llm.tokens import tokenizer_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    labels = corpus.read(spark, folder, "labels").where("toxic is not null")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(
-        labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit_toxicity(
+        toxicity.labelled_sample(docs, corpus.read(spark, folder, "labels")))
     return toxicity.without_toxic(docs, model)
 
 

@@ -167,6 +167,21 @@ def _descend(x: np.ndarray, y: np.ndarray, changes: np.ndarray, fairness: float,
     return w[:-1], float(w[-1])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of about ``sample_rows`` labelled documents.
+
+    Half are of each label if there are as many, chosen by a hash of their id;
+    repeated label rows count once.  That bounds the chosen labels, so they are
+    broadcast and no text is shuffled.
+    """
+    labels = labels.where("toxic is not null").select("doc_id", "toxic").distinct()
+    total = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, sample_rows / 2 / max(total.get(1, 0), 1)).otherwise(
+        sample_rows / 2 / max(total.get(0, 0), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
                  n_features: int = N_FEATURES, fairness: float = 1.0, ridge: float = 1e-4,
                  groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
@@ -241,7 +256,7 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7)
     """Score of every document by a model trained on the other two thirds' labels."""
     docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
     labels = corpus.read(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out()).join(labels.where("toxic is not null"), "doc_id"))
+    model = fit_toxicity(labelled_sample(docs, labels.where(~held_out())))
     return toxicity_scores(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
