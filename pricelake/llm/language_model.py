@@ -1,185 +1,116 @@
 """Stupid-backoff language model scores, trained on the corpus it scores.
 
-A word after another is as likely as their pair is frequent among all pairs
-that begin with the first; a pair that the corpus has only once, or that holds
-a rare word, backs off to 0.4 times the word's own share.
-
-Words and pairs are counted in tables that are partitioned by hash.  Each
-document's pairs then go to the partition that counts them, are looked up
-there, and come back as one sum per document.  The most frequent pairs are
-known to every task instead; any other pair is less than one in ``FREQUENT``
-of all, so no partition is flooded by one pair.
+A word after another is as likely as their pair is frequent among all places
+of the first; the first word of a document has nothing before it and backs off
+to its share of all words.  All words and pairs are counted, however rare, so
+no other word of a scored document has to back off.
+
+Texts are worked through in chunks.  A chunk sends each distinct word and pair
+once, with its count there, to the partition that its hash names.  That
+partition adds up the counts of all chunks and sends the totals back, and the
+chunk's documents are scored with them.  A word or pair is one entry per chunk
+however frequent it is, so none floods a partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import corpus
-from pricelake.llm.packed import dealt, dealt_schema, gathered, summed
+from pricelake.llm.packed import dealt
 from pricelake.llm.words import TextBlock, mix, text_blocks
 
-VOCABULARY = 65_535
-FREQUENT = 65_536
-MIN_PAIRS = 2
-BACKOFF = 0.4
-PART_WORDS = 1 << 22
-COUNTED_AT_ONCE = 1 << 22
+PART_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 21
+# Set in the keys of words, not in those of pairs.
+WORD = np.uint64(1 << 63)
 
+# Rows on their way: counts of a chunk, its documents, and totals for it.
+COUNTS, DOCUMENTS, TOTALS = range(3)
+ARRAYS = 5
+ROW = "kind int, chunk long, part int, " + ", ".join(f"array{k} binary" for k in range(ARRAYS))
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent words: sorted hashes and their counts.
 
-    ``log_share`` is the log of a word's share of all words, its last entry
-    that of any word outside the vocabulary.
-    """
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    log_share: np.ndarray
-
-    def index(self, block: TextBlock) -> np.ndarray:
-        """Each word's place in the vocabulary, its length for other words."""
-        words = block.word_hashes
-        at = np.searchsorted(self.hashes, words)
-        found = np.append(self.hashes, np.uint64(0))[at] == words
-        return np.where(found & (at < len(self.hashes)), at, len(self.hashes))
-
-
-def _counted(batches: Iterator[pa.RecordBatch], n_parts: int,
-             keys_of: Callable[[TextBlock], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys of about ``COUNTED_AT_ONCE`` entries, dealt by key."""
-    def total(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        return dealt(mix(keys), n_parts, keys, counts.astype(np.uint32))
-
-    parts, held = [], 0
-    for batch in batches:
-        for block in text_blocks(batch.column("text"), lower=True):
-            keys = keys_of(block)
-            parts.append(summed(keys, np.ones(len(keys), np.int64)))
-            held += len(parts[-1][0])
-            if held > COUNTED_AT_ONCE:
-                yield total(parts)
-                parts, held = [], 0
-    if parts:
-        yield total(parts)
-
-
-def count_words(docs: DataFrame, n_parts: int, limit: int = VOCABULARY) -> Vocabulary:
-    """Count all words and keep the ``limit`` most frequent for the model."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(batches, n_parts, lambda block: block.word_hashes)
-
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = summed(*gathered(batches, "u8", "u4"))
-        counts = counts.astype(np.int64)
-        first = np.lexsort((words, -counts))[:limit]
-        rest = counts.sum() - counts[first].sum()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(words[first].astype(np.int64), 0)),
-             pa.array(np.append(counts[first], rest)),
-             pa.array(np.append(np.ones(len(first), np.int64), len(words) - len(first)))],
-            ["word", "times", "types"])
-
-    found = corpus.stored(
-        docs.select("text").mapInArrow(count, dealt_schema(2)).repartition(n_parts, "part")
-        .mapInArrow(top, "word long, times long, types long"), "words")
-    total = found.agg(F.sum("times").alias("times"), F.sum("types").alias("types")).first()
-    best = (found.where("types = 1 and word != 0").orderBy(F.desc("times"), "word")
-            .limit(limit).toPandas())
-    hashes = best["word"].to_numpy(dtype=np.int64).astype(np.uint64)
-    order = np.argsort(hashes)
-    counts = best["times"].to_numpy(dtype=np.float64)[order]
-    n_words, types = total["times"] or 0, total["types"] or 0
-    rare = max(n_words - counts.sum(), 1) / max(types - len(counts), 1)
-    return Vocabulary(hashes[order], counts, np.log(np.append(counts, rare) / max(n_words, 1)))
-
-
-def _pairs(block: TextBlock, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word index, whether it ends a pair of known words, the pair's key)."""
-    index, size = vocabulary.index(block), len(vocabulary.hashes)
-    before = np.append(size, index[:-1])[:len(index)]
-    starts = block.word_bounds[:-1][np.diff(block.word_bounds) > 0]
-    before[starts] = size
-    return index, (before < size) & (index < size), (before << 16 | index).astype(np.uint32)
-
-
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary, n_parts: int) -> DataFrame:
-    """Packed counts of all pairs of known words seen ``MIN_PAIRS`` times or more."""
-    def keys(block: TextBlock) -> np.ndarray:
-        _, known, key = _pairs(block, vocabulary)
-        return key[known].astype(np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _counted(batches, n_parts, keys):
-            short = [np.frombuffer(x, "u8").astype(np.uint32).tobytes()
-                     for x in batch.column("array0").to_pylist()]
-            yield batch.set_column(1, "array0", pa.array(short, pa.binary()))
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = summed(*gathered(batches, "u4", "u4"))
-        often = counts >= MIN_PAIRS
-        yield dealt(mix(pairs[often].astype(np.uint64)), n_parts, pairs[often],
-                    counts[often].astype(np.uint32))
-
-    return corpus.stored(docs.select("text").mapInArrow(count, dealt_schema(2))
-                         .repartition(n_parts, "part").mapInArrow(total, dealt_schema(2)), "pairs")
+def _row(kind: int, chunk: int, part: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    return _rows(kind, chunk, pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+        ["part", *(f"array{k}" for k in range(len(arrays)))]))
 
 
-def frequent_pairs(pairs: DataFrame, limit: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """The ``limit`` most frequent pairs and their counts, sorted by pair."""
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = gathered(batches, "u4", "u4")
-        first = np.lexsort((keys, -counts.astype(np.int64)))[:limit]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[first].astype(np.int64)),
-                                          pa.array(counts[first].astype(np.int64))],
-                                         ["pair", "times"])
+def _rows(kind: int, chunk: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    n, arrays = len(rows), rows.columns[1:]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([kind] * n, pa.int32()), pa.array([chunk] * n, pa.int64()), rows.column("part"),
+         *arrays, *(pa.nulls(n, pa.binary()) for _ in range(ARRAYS - len(arrays)))],
+        ["kind", "chunk", "part", *(f"array{k}" for k in range(ARRAYS))])
 
-    best = (pairs.mapInArrow(top, "pair long, times long").orderBy(F.desc("times"), "pair")
-            .limit(limit).toPandas().sort_values("pair"))
-    return best["pair"].to_numpy(dtype=np.uint32), best["times"].to_numpy(dtype=np.float64)
 
+def _entries(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words and pairs, their texts, and their signs in a score.
 
-# Rows on their way: counted pairs, pairs to look up, and finished sums.
-TABLE, ASKED, SUMS = range(3)
-ROW = "kind int, part int, array0 binary, array1 binary, array2 binary"
+    The log count of a pair is added, that of a word before another taken off
+    and that of a text's first word added.
+    """
+    text = block.word_text
+    same = text[1:] == text[:-1]
+    first, followed = np.ones(len(text), np.int8), np.zeros(len(text), np.int8)
+    first[1:], followed[:-1] = ~same, same
+    at, pairs = block.shingles(2)
+    return (np.concatenate([block.word_hashes | WORD, pairs & ~WORD]),
+            np.concatenate([text, text[at]]),
+            np.concatenate([first - followed, np.ones(len(at), np.int8)]))
 
 
-def _kind(kind: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    return batch.add_column(0, "kind", pa.array([kind] * len(batch), pa.int32()))
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """Ids and word counts of the documents of about ``size`` words, then their entries.
 
+    Texts without an id have entries only, for the place after the last document.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+    n_docs = n_words = 0
 
-def _sums(ids: np.ndarray, score: np.ndarray, words: np.ndarray, n_parts: int) -> pa.RecordBatch:
-    """Partial scores and word counts, dealt by document."""
-    return _kind(SUMS, dealt(mix(ids.astype(np.uint64)), n_parts, ids, score, words))
+    def joined() -> list[np.ndarray]:
+        ids, words, keys, texts, signs = (np.concatenate(x) for x in zip(*held, strict=True))
+        return [ids, words, keys, np.where(texts < 0, n_docs, texts), signs]
 
+    for batch in batches:
+        named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        every = batch.column("doc_id").fill_null(0).to_numpy()
+        for block in text_blocks(batch.column("text"), lower=True, block_bytes=1 << 22):
+            rows = slice(block.first_row, block.first_row + block.n_texts)
+            has_id, words = named[rows], np.diff(block.word_bounds)
+            keys, texts, signs = _entries(block)
+            place = np.where(has_id, np.cumsum(has_id) - 1 + n_docs, -1)
+            held.append((every[rows][has_id], words[has_id], keys, place[texts], signs))
+            n_docs += int(has_id.sum())
+            n_words += int(words.sum())
+            if n_words >= size:
+                yield joined()
+                held, n_docs, n_words = [], 0, 0
+    if held:
+        yield joined()
+
+
+def count_words(docs: DataFrame) -> int:
+    """How many words all texts have together."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = sum(len(block.words[0]) for block in text_blocks(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
 
-def _asked(ids: np.ndarray, pairs: np.ndarray, n_parts: int) -> pa.RecordBatch:
-    """Pairs dealt by pair; each row has its documents and how many pairs are theirs."""
-    part = (mix(pairs.astype(np.uint64)) % np.uint64(n_parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    part, ids, pairs = part[order], ids[order], pairs[order]
-    start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (ids[1:] != ids[:-1])))
-    length = np.diff(np.append(start, len(ids))).astype(np.uint32)
-    rows = dealt(part[start].astype(np.uint64), n_parts, ids[start], length)
-    cuts = np.searchsorted(part, np.append(rows.column("part").to_numpy(), n_parts))
-    keys = pa.array([pairs[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
-                    pa.binary())
-    return _kind(ASKED, rows.append_column("array2", keys))
+    return docs.select("text").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def language_model_scores(docs: DataFrame, vocabulary_size: int = VOCABULARY,
-                          part_words: int = PART_WORDS) -> DataFrame:
+def language_model_scores(docs: DataFrame, part_words: int = PART_WORDS,
+                          chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """Log score of every document of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (the sum over its words)
@@ -189,65 +120,70 @@ def language_model_scores(docs: DataFrame, vocabulary_size: int = VOCABULARY,
     model but not scored; other columns are ignored.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(1, ceil(size / 6 / part_words))
-    vocabulary = count_words(docs, n_parts, vocabulary_size)
-    table = count_pairs(docs, vocabulary, n_parts)
-    common, times = frequent_pairs(table)
-    log_count, log_times, back = np.log(np.append(vocabulary.counts, 1)), np.log(times), log(BACKOFF)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score what is known everywhere; send the other pairs to their partition."""
+    all_words = count_words(docs)
+    n_parts = max(1, ceil(all_words / part_words))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send a chunk's counts to their partitions, and what its documents hold along."""
+        task = TaskContext.get().partitionId()
+        for number, (ids, words, keys, texts, signs) in enumerate(_chunks(batches, chunk_words)):
+            chunk = task << 32 | number
+            order = np.argsort(keys, kind="stable")
+            part = (mix(keys[order]) % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
+            order = order[np.argsort(part, kind="stable")]
+            keys = keys[order]
+            start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            times = np.diff(np.append(start, len(keys))).astype(np.uint32)
+            yield _rows(COUNTS, chunk, dealt(mix(keys[start]), n_parts, keys[start], times))
+            place = texts[order].astype(np.uint16 if len(ids) < 1 << 16 else np.uint32)
+            yield _row(DOCUMENTS, chunk, chunk % n_parts, ids, words, times, place, signs[order])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the counts that were sent here; pass documents on."""
+        asked, keys, times = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
         for batch in batches:
-            every = batch.column("doc_id").to_numpy()
-            for block in text_blocks(batch.column("text"), lower=True, block_bytes=1 << 22):
-                ids = every[block.first_row:block.first_row + block.n_texts]
-                index, known, pair = _pairs(block, vocabulary)
-                bounds = block.word_bounds
-                score = vocabulary.log_share[index] + back
-                score[bounds[:-1][np.diff(bounds) > 0]] -= back
-                at = np.searchsorted(common, pair)
-                shared = known & (np.append(common, np.uint32(0))[at] == pair) & (at < len(common))
-                score[shared] = log_times[at[shared]] - log_count[pair[shared] >> 16]
-                asked = known & ~shared
-                score[asked] = 0
-                sums = np.diff(np.append(0, np.cumsum(score))[bounds])
-                yield _sums(ids, sums, np.diff(bounds), n_parts)
-                if asked.any():
-                    yield _asked(ids[block.word_text[asked]], pair[asked], n_parts)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Look up the pairs that were sent here; pass finished sums on."""
-        waiting, counted = [], []
+            counts = np.equal(batch.column("kind").to_numpy(), COUNTS)
+            yield batch.filter(pa.array(~counts))
+            batch = batch.filter(pa.array(counts))
+            asked += zip(batch.column("chunk").to_pylist(), batch.column("part").to_pylist(), strict=True)
+            keys += [np.frombuffer(x, np.uint64) for x in batch.column("array0").to_pylist()]
+            times += [np.frombuffer(x, np.uint32) for x in batch.column("array1").to_pylist()]
+        cuts = np.cumsum([len(x) for x in keys])
+        every, counted = np.concatenate(keys), np.concatenate(times).astype(np.int64)
+        del keys, times
+        if not len(every):
+            return
+        order = np.argsort(every)
+        every = every[order]
+        start = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        sums = np.add.reduceat(counted[order], start)
+        counted[order] = np.repeat(sums, np.diff(np.append(start, len(every))))
+        for (chunk, part), i, j in zip(asked, cuts[:-1], cuts[1:], strict=True):
+            yield _row(TOTALS, chunk, part, counted[i:j])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, totals = {}, defaultdict(list)
         for batch in batches:
-            kinds = batch.column("kind")
-            yield batch.filter(pc.equal(kinds, SUMS))
-            waiting.append(batch.filter(pc.equal(kinds, ASKED)))
-            counted.append(batch.filter(pc.equal(kinds, TABLE)))
-        known, counts = gathered(counted, "u4", "u4")
-        order = np.argsort(known)
-        known, log_pairs = np.append(known[order], np.uint32(0)), np.log(np.append(counts[order], 1))
-        for batch in waiting:
-            ids, lengths, pairs = gathered([batch], "i8", "u4", "u4")
-            if len(ids):
-                at = np.searchsorted(known[:-1], pairs)
-                seen = (known[at] == pairs) & (at < len(known) - 1)
-                score = np.where(seen, log_pairs[at] - log_count[pairs >> 16],
-                                 vocabulary.log_share[pairs & 0xFFFF] + back)
-                first = np.cumsum(lengths, dtype=np.int64) - lengths
-                ids, sums = summed(ids, np.add.reduceat(score, first))
-                yield _sums(ids, sums, np.zeros(len(ids), np.int64), n_parts)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, score, words = summed(*gathered(batches, "i8", "f8", "i8"))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(words), pa.array(score)],
-                                         ["doc_id", "n_words", "log_score"])
-
-    rows = docs.where("doc_id is not null").mapInArrow(ask, ROW).unionByName(table.select(
-        F.lit(TABLE).alias("kind"), "part", "array0", "array1", F.lit(None).cast("binary").alias("array2")))
-    return (rows.repartition(n_parts, "part").mapInArrow(answer, ROW)
-            .repartition(n_parts, "part").mapInArrow(
-                finish, "doc_id long, n_words long, log_score double")
+            for row in batch.to_pylist():
+                if row["kind"] == DOCUMENTS:
+                    documents[row["chunk"]] = [row[f"array{k}"] for k in range(ARRAYS)]
+                else:
+                    totals[row["chunk"]].append((row["part"], row["array0"]))
+        for chunk, arrays in documents.items():
+            ids, words = (np.frombuffer(x, np.int64) for x in arrays[:2])
+            times, signs = np.frombuffer(arrays[2], np.uint32), np.frombuffer(arrays[4], np.int8)
+            place = np.frombuffer(arrays[3], np.uint16 if len(ids) < 1 << 16 else np.uint32)
+            counts = np.frombuffer(b"".join(x for _, x in sorted(totals.pop(chunk, []))), np.int64)
+            sums = np.bincount(place, np.repeat(np.log(counts), times) * signs, len(ids) + 1)[:len(ids)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(words),
+                 pa.array(np.where(words > 0, sums - log(max(all_words, 1)), 0.0))],
+                ["doc_id", "n_words", "log_score"])
+
+    return (docs.mapInArrow(count, ROW).repartition(n_parts, "part").mapInArrow(total, ROW)
+            .repartition(n_parts, "chunk")
+            .mapInArrow(score, "doc_id long, n_words long, log_score double")
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.expr("log_score / nullif(n_words, 0)")))
 
 

@@ -86,14 +86,20 @@ def test_scores_equal_plain_counting(spark):
     single = Counter(w for x in words.values() for w in x)
     pairs = Counter(p for x in words.values() for p in zip(x, x[1:], strict=False))
     total = sum(single.values())
-    rows = language_model_scores(documents(spark, texts), part_words=5000).collect()
+    rows = language_model_scores(documents(spark, texts), part_words=5000, chunk_words=3000).collect()
     assert len(rows) == len(texts)
     for r in rows:
         own, want = words[r["doc_id"]], 0.0
         for k, w in enumerate(own):
-            if k and pairs[own[k - 1], w] > 1:
-                want += math.log(pairs[own[k - 1], w] / single[own[k - 1]])
-            else:
-                want += math.log(single[w] / total) + (math.log(0.4) if k else 0)
+            want += math.log(pairs[own[k - 1], w] / single[own[k - 1]] if k else single[w] / total)
         assert r["n_words"] == len(own) and math.isclose(r["log_score"], want, abs_tol=1e-6)
     assert language_model_scores(documents(spark, [])).count() == 0
+
+
+def test_rare_words_and_single_pairs_are_counted(spark):
+    # More invented words than any fixed vocabulary of 16-bit numbers holds, each of them once.
+    texts = [" ".join(f"w{k}" for k in range(70_000)), "w1 w2", None]
+    rows = documents(spark, texts).withColumn("doc_id", F.expr("nullif(doc_id, 0)"))
+    scores = {r["doc_id"]: r["log_score"] for r in language_model_scores(rows).collect()}
+    assert scores.keys() == {1, 2} and scores[2] == 0
+    assert math.isclose(scores[1], math.log(2 / 70_002) + math.log(2 / 2))
