@@ -1,14 +1,18 @@
 """Even shards that keep linked documents together.
 
-Balanced label propagation: documents start in shards by a hash of their id.
-In each round every group of linked documents looks at where its members are
-and asks to move to the shard that holds most of them.  A shard accepts only
-as many as its quota still allows and the others ask again, for shards with
-room.  In the end documents without links fill every shard to exactly its
-quota.  A group that is too large for a fraction of a shard is first split
-into parts that are, so no shard has to take more than it can hold.
-
-Everything is DataFrame operations; the driver sees one number per shard.
+Balanced label propagation.  Large groups of linked documents, of which there
+can only be a few per shard, are settled first: from the largest on, each goes
+whole to the fullest shard that still has room for it.  Only a group that fits
+nowhere is split, and then fills up one shard after another.
+
+All other documents start in shards by a hash of their id.  In each round every
+group of linked documents looks at where its members are and asks to move to
+the shard that holds most of them.  A shard accepts only as many as its quota
+still allows and the others ask again, for shards with room.  In the end
+documents without links fill every shard to exactly its quota.
+
+Everything is DataFrame operations; the driver sees one number per shard and
+the sizes of the large groups.
 """
 
 from __future__ import annotations
@@ -17,13 +21,15 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake.llm import corpus
 from pricelake.llm.numbering import numbered
 
 SHARDS = 16
 ROUNDS = 8
-PARTS_PER_SHARD = 4
+# A group of at least this fraction of a shard is large.
+LARGE_PER_SHARD = 64
 
 
 def _pick(values: list[float], index: str) -> Column:
@@ -67,6 +73,24 @@ def propagate(linked: DataFrame, quota: list[int], rounds: int = ROUNDS) -> Data
     return state
 
 
+def place_whole(groups: list[tuple], quota: list[int]) -> tuple[list[tuple], list[int]]:
+    """Places for (link, members) groups, the largest first, and what they leave free.
+
+    A place is (link, first member, member after the last, shard, slot of the first).
+    """
+    free, places = list(quota), []
+    for link, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < members:
+            left = members - first
+            shard = min(range(len(free)), key=lambda s: (free[s] < left, abs(free[s] - left)))
+            size = min(left, free[shard])
+            places.append((link, first, first + size, shard, quota[shard] - free[shard]))
+            free[shard] -= size
+            first += size
+    return places, free
+
+
 def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with a ``doc_id`` and a ``link``.
 
@@ -79,24 +103,37 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUND
     quota = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
     members = (rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members"))
                .where("members > 1"))
-    most = max(1, total // n_shards // PARTS_PER_SHARD)
-    part = F.xxhash64("link", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / most)))
+    large = max(2, total // n_shards // LARGE_PER_SHARD)
+    places, free = place_whole([tuple(r) for r in members.where(F.col("members") >= large).collect()],
+                               quota)
+    used = [q - f for q, f in zip(quota, free, strict=True)]
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_shards)).cast("int")
     grouped = rows.join(members, "link", "left")
-    linked = propagate(grouped.where("members > 1").select(
-        *rows.columns, part.alias("part"), start.alias("shard")), quota, rounds)
+    linked = propagate(grouped.where(F.col("members").between(2, large - 1)).select(
+        *rows.columns, F.xxhash64("link").alias("part"), start.alias("shard")), free, rounds)
+
+    place = F.broadcast(rows.sparkSession.createDataFrame(places, T.StructType([
+        T.StructField("_link", rows.schema["link"].dataType), T.StructField("_first", T.LongType()),
+        T.StructField("_end", T.LongType()), T.StructField("shard", T.IntegerType()),
+        T.StructField("_slot", T.LongType())])))
+    whole = (numbered(grouped.where(F.col("members") >= large), "link", ["doc_id"], "number", total)
+             .join(place, (F.col("link") == F.col("_link")) & (F.col("number") >= F.col("_first"))
+                   & (F.col("number") < F.col("_end")))
+             .select(*rows.columns, "shard", (F.col("number") - F.col("_first") + F.col("_slot")).alias("slot")))
 
     ranked = corpus.stored(numbered(linked, "shard", ["part", "doc_id"], "slot", total), "linked")
-    stays = F.col("slot") < _pick(quota, "shard")
+    stays = F.col("slot") < _pick(free, "shard")
     held = _per_shard(ranked.where(stays), "shard", n_shards, F.count("*"))
     loose = (grouped.where("members is null").select(*rows.columns)
              .unionByName(ranked.where(~stays).select(*rows.columns)).withColumn("part", F.lit(0)))
-    first = [0, *accumulate(q - h for q, h in zip(quota, held, strict=True))]
+    first = [0, *accumulate(f - h for f, h in zip(free, held, strict=True))]
     shard = sum(((F.col("number") >= f).cast("int") for f in first[1:-1]), F.lit(0))
     filled = (numbered(loose, "part", ["doc_id"], "number", total).withColumn("shard", shard)
               .select(*rows.columns, "shard", (F.col("number") - _pick(first[:-1], "shard")
-                                          + _pick(held, "shard")).alias("slot")))
-    return ranked.where(stays).select(*rows.columns, "shard", "slot").unionByName(filled)
+                                          + _pick(held, "shard") + _pick(used, "shard")).alias("slot")))
+    settled = ranked.where(stays).select(*rows.columns, "shard",
+                                         (F.col("slot") + _pick(used, "shard")).alias("slot"))
+    return whole.unionByName(settled).unionByName(filled)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,20 @@ def test_shards_are_even_and_keep_links(spark):
     assert sum(len(homes[k]) > 1 for k in range(100)) <= 5
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    sizes = {1: 130, 2: 60, 3: 45, 4: 40, 5: 30, **{k: 2 for k in range(6, 36)}}
+    links = [link for link, n in sizes.items() for _ in range(n)] + [None] * 35
+    for chosen, n_shards in ((links, 4), ([k // 2 for k in range(40)], 4)):
+        rows = spark.createDataFrame(list(enumerate(chosen)), "doc_id long, link long")
+        homes, slots = {}, {}
+        for r in balanced_shards(rows, n_shards).collect():
+            homes.setdefault(r["link"], set()).add(r["shard"])
+            slots.setdefault(r["shard"], []).append(r["slot"])
+        assert [sorted(x) for x in slots.values()] == [list(range(len(chosen) // n_shards))] * n_shards
+        assert {k for k, v in homes.items() if k is not None and len(v) > 1} <= {1}
+        assert len(homes[1]) <= 2
+
+
 def test_no_rows_to_shard(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, link long")).count() == 0
 
