@@ -31,15 +31,20 @@ BLOCKS = frozenset(
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
-NEVER = frozenset("aside button dialog footer form head label menu nav option select".split())
+NEVER = frozenset("button head label menu nav option select".split())
+# Elements that are page furniture unless they hold most of the page's text.
+BESIDE = frozenset("aside dialog footer form".split())
+# Elements that are never page furniture, whatever their class says.
+CONTENT = frozenset("html body main article".split())
 # Elements that hold articles; a header is part of one inside these only.
 ARTICLE = frozenset(("article", "main"))
-# Words of class, id and role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|"
-    r"promo\w*|related|replies|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Names in class, id and role that mark page furniture: all their words do, so
+# that cookie-notice is furniture, but no-sidebar and comments-open are not.
+_words = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+          r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|"
+          r"popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|"
+          r"subscribe|toolbar|widget)")
+FURNITURE = re.compile(rf"(?<!\S){_words}(?:[_-]+{_words})*(?!\S)", re.IGNORECASE)
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -53,18 +58,31 @@ _marks = re.compile(r"[.,;:!?…。，、！？]")
 class Path:
     """What is known of one path: its text, punctuation, links and role."""
 
-    __slots__ = ("parent", "furniture", "article", "link", "chars", "marks", "linked", "pieces")
+    __slots__ = ("parent", "never", "beside", "furniture", "article", "link", "chars", "marks",
+                 "linked", "pieces", "inside")
 
     def __init__(self, parent: Path | None, tag: str, rest: str):
         self.parent = parent
-        article = tag in ARTICLE or parent is not None and parent.article
+        self.article = tag in ARTICLE or parent is not None and parent.article
         role = " ".join(a or b or c for a, b, c in _role.findall(rest)) if rest else ""
-        self.furniture = (parent is not None and parent.furniture or tag in NEVER
-                          or tag == "header" and not article or bool(FURNITURE.search(role))
-                          or bool(rest and _hidden.search(rest)))
-        self.article = article
+        self.never = parent is not None and parent.never or tag in NEVER
+        self.beside = tag not in CONTENT and (
+            tag in BESIDE or tag == "header" and not self.article or bool(FURNITURE.search(role))
+            or bool(rest and _hidden.search(rest)))
+        self.furniture = False
         self.link = tag == "a" or parent is not None and parent.link
-        self.chars = self.marks = self.linked = self.pieces = 0
+        self.chars = self.marks = self.linked = self.pieces = self.inside = 0
+
+
+def _find_furniture(paths: list[Path]) -> None:
+    """Set ``furniture`` on all paths, of which parents come first."""
+    for p in reversed(paths):
+        p.inside += 0 if p.never else p.chars
+        if p.parent is not None:
+            p.parent.inside += p.inside
+    for p in paths:
+        p.furniture = (p.never or p.parent is not None and p.parent.furniture
+                       or p.beside and 2 * p.inside <= paths[0].inside)
 
 
 def _pieces(html: str) -> tuple[list[tuple[int, Path, str]], list[Path]]:
@@ -128,6 +146,7 @@ def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
         path.pieces += n > 0
         path.marks += len(_marks.findall(text))
         path.linked += n if path.link else 0
+    _find_furniture(paths)
     ratio = {p: log1p(p.chars / max(p.pieces, 1)) * (1 + log1p(p.marks / max(p.pieces, 1)))
              for p in paths}
     around: dict[Path | None, list[float]] = defaultdict(lambda: [0.0, 0.0])

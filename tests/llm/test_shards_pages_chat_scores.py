@@ -65,6 +65,13 @@ def test_main_text_leaves_out_page_furniture():
     assert main_text(f"<body><nav>a b</nav><article><h1>Head</h1><p>{long}") == f"Head\n\n{long.strip()}"
 
 
+def test_page_layout_names_and_wrappers_are_no_furniture():
+    text = "One, two and three. Four, five and six."
+    for start in ('<body class="no-sidebar">', '<body class="sidebar">', '<div class="has-sidebar">',
+                  '<article class="post comments-open">', "<body><form>", '<div id="search">'):
+        assert main_text(f'{start}<p>{text}</p><div class="cookie-notice"><p>Yes, ok.</p></div>') == text
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain", "a < b", "<p>one<p>two", "<!-- open", '<p title="a>b">q</p>']
     rows = spark.createDataFrame([(k, None, h, "x") for k, h in enumerate(pages)],
