@@ -6,6 +6,9 @@ text is long and punctuated, menus and notices are not.  A path's ratio is
 smoothed with that of the element around it, which lifts headings between
 paragraphs, then fused with what tag, class and link text say about its role.
 Texts on paths that reach a share of the page's best ratio are the main text.
+List items and table cells lie on paths of their own: they and other short
+blocks are smoothed with the running text of the nearest element that holds
+some, so that they stay with the paragraphs around them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from pricelake.llm import corpus
 
 MIN_SHARE = 0.2
+# Running text has at least this share of the best ratio on its page.
+RUNNING_SHARE = 0.5
 # Elements that begin a block of text of their own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -58,11 +63,11 @@ _marks = re.compile(r"[.,;:!?…。，、！？]")
 class Path:
     """What is known of one path: its text, punctuation, links and role."""
 
-    __slots__ = ("parent", "never", "beside", "furniture", "article", "link", "chars", "marks",
+    __slots__ = ("parent", "tag", "never", "beside", "furniture", "article", "link", "chars", "marks",
                  "linked", "pieces", "inside")
 
     def __init__(self, parent: Path | None, tag: str, rest: str):
-        self.parent = parent
+        self.parent, self.tag = parent, tag
         self.article = tag in ARTICLE or parent is not None and parent.article
         role = " ".join(a or b or c for a, b, c in _role.findall(rest)) if rest else ""
         self.never = parent is not None and parent.never or tag in NEVER
@@ -133,6 +138,23 @@ def _pieces(html: str) -> tuple[list[tuple[int, Path, str]], list[Path]]:
     return found, [root, *paths.values()]
 
 
+def _running_text(paths: list[Path], ratio: dict[Path, float]) -> dict[Path, float]:
+    """The best ratio of the running text that each element holds.
+
+    Elements hold the running text directly below them, articles all inside.
+    """
+    texts = [p for p in paths if p.chars and not p.furniture and 2 * p.linked <= p.chars]
+    least = RUNNING_SHARE * max((ratio[p] for p in texts), default=0.0)
+    held: dict[Path, float] = {}
+    for p in texts:
+        holder = p.parent if ratio[p] >= least else None
+        while holder is not None:
+            if holder is p.parent or holder.tag in ARTICLE:
+                held[holder] = max(held.get(holder, 0.0), ratio[p])
+            holder = holder.parent
+    return held
+
+
 def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
     """The blocks of main text in page order, joined by blank lines.
 
@@ -157,16 +179,22 @@ def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
             around[holder][1] += p.chars
             holder = holder.parent
     has_article = any(p.article and p.chars and not p.furniture for p in paths)
-    score = {}
+    running = _running_text(paths, ratio)
+    score, lifted = {}, {}
     for p in paths:
         total, chars = around[p.parent]
         own = (ratio[p] + (total / chars if chars else 0.0)) / 2
         role = not p.furniture and (p.article or not has_article)
-        score[p] = own * role * (1 - p.linked / p.chars if p.chars and not p.article else 1)
+        role *= 1 - p.linked / p.chars if p.chars and not p.article else 1
+        score[p] = own * role
+        holder = p.parent
+        while holder is not None and holder not in running:
+            holder = holder.parent
+        lifted[p] = max(own, (ratio[p] + running.get(holder, 0.0)) / 2) * role
     least = min_share * max(score.values())
     blocks: dict[int, list[str]] = {}
     for block, path, text in found:
-        if score[path] > 0 and score[path] >= least or text == " " and block in blocks:
+        if lifted[path] > 0 and lifted[path] >= least or text == " " and block in blocks:
             blocks.setdefault(block, []).append(text)
     texts = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(t for t in texts if t)

@@ -72,6 +72,16 @@ def test_page_layout_names_and_wrappers_are_no_furniture():
         assert main_text(f'{start}<p>{text}</p><div class="cookie-notice"><p>Yes, ok.</p></div>') == text
 
 
+def test_lists_and_tables_stay_with_their_paragraphs():
+    long = "Some words, and more words. " * 18
+    cells = ["salt", "two eggs", "flour", "100 g"]
+    items = f"<ul><li>{cells[0]}<li>{cells[1]}</ul><table><tr><td>{cells[2]}<td>{cells[3]}</table>"
+    for page in (f"<article><p>{long}</p>{items}</article>",
+                 f"<article><section><p>{long}</p></section><section>{items}</section></article>",
+                 f"<body><div>Top</div><div class=content><p>{long}</p><div>{items}</div></div>"):
+        assert main_text(page).split("\n\n")[-5:] == [long.strip(), *cells]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain", "a < b", "<p>one<p>two", "<!-- open", '<p title="a>b">q</p>']
     rows = spark.createDataFrame([(k, None, h, "x") for k, h in enumerate(pages)],
