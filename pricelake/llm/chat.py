@@ -1,7 +1,7 @@
 """Chat records of several layouts as one marked-up text with a loss mask.
 
-Records are JSON.  Their schema fingerprint, a hash of the nested field paths,
-picks the mapping that turns a layout into ``(role, text)`` turns.  A turn is
+Records are JSON of any size.  Their schema fingerprint, a hash of the nested
+field paths that is taken from the record without its texts, picks the mapping that turns a layout into ``(role, text)`` turns.  A turn is
 written as ``### role: text</turn>`` and a line break; backslashes break up
 whatever in a role or text could be read as markup, so that every text comes
 back as it was.  The loss mask holds the spans of what the assistant says.
@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 TURN_END = "</turn>\n"
 LEARNT_ROLE = "assistant"
+# No record up to this size is too large for Spark's JSON functions.
+SURE_BYTES = 1 << 24
+_body = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# A field name with its text value or before another value, or a text in a list.
+_strings = rf'(?s)("{_body}"\s*+:\s*+)(?:("){_body}(")|(?!"))|("){_body}(")'
+_repeats = r"(\{[^{}\[\]]*+\})(?:\s*+,\s*+\1)++"
 
 
 @dataclass(frozen=True)
@@ -35,13 +41,29 @@ class Layout:
     fields: tuple[tuple[str, str], ...] = ()
 
     def read(self, record: Column) -> Column:
-        """The turns of a parsed record; a null text is an empty one."""
-        if self.turns:
-            kind = f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
-            return F.transform(F.try_variant_get(record, self.turns, kind),
-                               lambda t: _turn(t[self.role], t[self.text]))
-        return F.array(*(_turn(F.lit(role), F.try_variant_get(record, path, "string"))
-                         for role, path in self.fields))
+        """The turns of a JSON record; a null text is an empty one.
+
+        Null if the record is not JSON after all.  A record that may only be
+        too large to read is an error.
+        """
+        kind = f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
+        paths = {self.turns: kind} if self.turns else {path: "string" for _, path in self.fields}
+        schema = ", ".join(f"`{path.removeprefix('$.')}` {t}" for path, t in paths.items())
+        parsed = F.from_json(record, f"{schema}, _broken string", {
+            "columnNameOfCorruptRecord": "_broken", "maxStringLen": str((1 << 31) - 1)})
+
+        def turns(row: Column) -> Column:
+            if self.turns:
+                found = F.transform(row[self.turns.removeprefix("$.")],
+                                    lambda t: _turn(t[self.role], t[self.text]))
+            else:
+                found = F.array(*(_turn(F.lit(role), row[path.removeprefix("$.")])
+                                  for role, path in self.fields))
+            return F.when(row["_broken"].isNull(), found)
+
+        found = F.transform(F.array(parsed), turns)
+        return F.transform(found, lambda t: F.when(
+            t.isNull() & (F.octet_length(record) > SURE_BYTES), _too_large(record)).otherwise(t))[0]
 
 
 LAYOUTS = (
@@ -62,9 +84,21 @@ def _turn(role: Column, text: Column) -> Column:
                     F.coalesce(text, F.lit("")).alias("text"))
 
 
+def _too_large(record: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("Chat record cannot be read; its size in bytes is "),
+                                  F.octet_length(record).cast("string")))
+
+
 def fingerprint(record: Column) -> Column:
-    """Hash of the field paths of a parsed record, whatever its values are."""
-    shape = F.schema_of_variant(record)
+    """Hash of the field paths of a JSON record, whatever its values are.
+
+    Texts are emptied and equal neighbours in lists left out before parsing,
+    so the size of a conversation does not matter.
+    """
+    bare = F.regexp_replace(F.regexp_replace(record, _strings, "$1$2$3$4$5"), _repeats, "$1")
+    parsed = F.try_parse_json(bare)
+    shape = F.schema_of_variant(F.when(parsed.isNull() & (F.octet_length(bare) > SURE_BYTES),
+                                       _too_large(record)).otherwise(parsed))
     return F.xxhash64(F.regexp_replace(shape, r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9, ]+\))?", ""))
 
 
@@ -77,14 +111,14 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     examples = records.sparkSession.createDataFrame([(x.name, x.example) for x in layouts],
                                                     "name string, example string")
     shapes = {r["name"]: r["shape"] for r in examples.select(
-        "name", fingerprint(F.parse_json("example")).alias("shape")).collect()}
-    parsed = F.try_parse_json("record")
+        "name", fingerprint(F.col("example")).alias("shape")).collect()}
+    record = F.col("record")
     layout, turns = F.lit(None).cast("string"), F.lit(None)
     for x in layouts:
         own = F.col("_shape") == shapes[x.name]
         layout = F.when(own, x.name).otherwise(layout)
-        turns = F.when(own, x.read(parsed)).otherwise(turns)
-    return (records.withColumn("_shape", fingerprint(parsed))
+        turns = F.when(own, x.read(record)).otherwise(turns)
+    return (records.withColumn("_shape", fingerprint(record))
             .withColumn("layout", layout).withColumn("turns", turns).drop("_shape"))
 
 

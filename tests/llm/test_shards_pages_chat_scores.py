@@ -5,6 +5,8 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pricelake.llm import chat
@@ -110,6 +112,19 @@ def test_every_layout_gives_its_turns_and_comes_back(spark):
     assert all(r["loss"] == (b if r["conv_id"] < 5 else "") for r in done)
 
 
+def test_large_chat_records_keep_their_turns(spark, scratch):
+    # Invented turns: one text of 25 MiB, and 130 turns of 1 MiB.
+    records = [{"prompt": "q", "response": 'a "b" \\ ' * (25 << 17)},
+               {"messages": [{"role": "user", "content": "word" * (1 << 18)}] * 130}]
+    wanted = [("prompt", 2, 1 + (25 << 20)), ("messages", 130, 130 << 20)]
+    sizes = F.transform("turns", lambda t: F.char_length(t["text"]))
+    for k, (record, want) in enumerate(zip(records, wanted, strict=True)):
+        pq.write_table(pa.table({"record": [json.dumps(record)]}), f"{scratch}/{k}.parquet")
+        row = chat.canonical_turns(spark.read.parquet(f"{scratch}/{k}.parquet")).select(
+            "layout", F.size("turns"), F.aggregate(sizes, F.lit(0), lambda a, b: a + b)).first()
+        assert tuple(row) == want
+
+
 def test_scores_equal_plain_counting(spark):
     texts = [*ODD_TEXTS, *(prose(200, k % 7) for k in range(20))]
     words = {k: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
