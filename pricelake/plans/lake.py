@@ -112,36 +112,51 @@ def dated_snapshot_export(spark: SparkSession, base: str, run_id: int | None = N
     return export_run_snapshots(spark, base, chosen, root).drop("run_id")
 
 
-def retailer_csv_export(spark: SparkSession, base: str, retailer: str = "tesco",
-                        root: str | None = None) -> DataFrame:
-    """One CSV per snapshot date of all a retailer's tracked categories."""
-    root = (root or new_work_dir(spark, "exports")).rstrip("/")
-    pages = tables.page_snapshots(spark, base).where(F.col("retailer") == retailer)
-    tracked = tables.tracked_categories(spark, base).where(F.col("retailer") == retailer)
+def _csv_export(pages: DataFrame, tracked: DataFrame, path: str, folders: list[str]) -> DataFrame:
+    """Write one CSV per retailer and date in one job; report what each holds.
+
+    ``folders`` are the columns that name the folders below ``path``.
+    """
+    key, fields = ["retailer", "snapshot_date"], ["product_name", "price", "weight", "category"]
     rows = extract.extract_products(extract.tracked_pages(pages, tracked)).persist(
         StorageLevel.MEMORY_AND_DISK)
-    (rows.repartition("snapshot_date")
-     .sortWithinPartitions("snapshot_date", "page", "position")
-     .select("product_name", "price", "weight", "category", "snapshot_date")
+    (rows.repartition(*key).sortWithinPartitions(*key, "page", "position")
+     .select(*fields, *folders)
      .write.mode("overwrite").options(**snapshots.CSV_WRITE_OPTIONS)
-     .partitionBy("snapshot_date").csv(f"{root}/{retailer}"))
-    requested = (tracked.where(F.col("enabled")).select("category").distinct().count())
-    dates = pages.select("snapshot_date").distinct()
-    counts = rows.groupBy("snapshot_date").agg(F.count("*").alias("products"))
-    report = (dates.join(counts, "snapshot_date", "left")
-              .select(F.lit(retailer).alias("retailer"), "snapshot_date",
-                      F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
-                      F.lit(requested).cast("int").alias("categories"))
+     .partitionBy(*folders).csv(path))
+    requested = tracked.where(F.col("enabled")).groupBy("retailer").agg(
+        F.count_distinct("category").alias("categories"))
+    counts = rows.groupBy(*key).agg(F.count("*").alias("products"))
+    report = (pages.select(*key).distinct().join(counts, key, "left")
+              .join(F.broadcast(requested), "retailer", "left")
+              .select(*key, F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+                      F.coalesce("categories", F.lit(0)).cast("int").alias("categories"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     # A captured date without products still gets its CSV, header only.
-    header_only = rows.select("product_name", "price", "weight", "category").limit(0)
-    for row in report.where(F.col("products") == 0).select("snapshot_date").collect():
+    header_only = rows.select(*fields).limit(0)
+    for row in report.where(F.col("products") == 0).select(*folders).collect():
         (header_only.repartition(1).write.mode("overwrite")
          .options(**snapshots.CSV_WRITE_OPTIONS)
-         .csv(f"{root}/{retailer}/snapshot_date={row['snapshot_date'].isoformat()}"))
+         .csv("/".join([path, *(f"{name}={row[name]}" for name in folders)])))
     return report
 
 
+def retailer_csv_export(spark: SparkSession, base: str, retailer: str = "tesco",
+                        root: str | None = None) -> DataFrame:
+    """One CSV per snapshot date of all a retailer's tracked categories."""
+    root = (root or new_work_dir(spark, "exports")).rstrip("/")
+    pages = tables.page_snapshots(spark, base).where(F.col("retailer") == retailer)
+    tracked = tables.tracked_categories(spark, base).where(F.col("retailer") == retailer)
+    return _csv_export(pages, tracked, f"{root}/{retailer}", ["snapshot_date"])
+
+
+def export_csv(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One CSV per retailer and snapshot date of all tracked categories."""
+    root = (root or new_work_dir(spark, "exports")).rstrip("/")
+    return _csv_export(tables.page_snapshots(spark, base), tables.tracked_categories(spark, base),
+                       root, ["retailer", "snapshot_date"])
+
+
 def _refresh(spark: SparkSession, base: str, pages: DataFrame, path: str):
     counted = refresh.counted_tracked_pages(
         pages, tables.tracked_categories(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)

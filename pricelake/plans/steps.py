@@ -230,3 +230,9 @@ def fill_missing_fields(spark: SparkSession, base: str) -> DataFrame:
             .select("page_id", "retailer", "category", "snapshot_date", "page", "position",
                     "f.field", "f.value")
             .where(F.col("value").isin("N/A", "Out of Stock")))
+
+
+def tag_category(spark: SparkSession, base: str) -> DataFrame:
+    """Product rows of every captured page, each with its page's category."""
+    parsed = extract.parse_pages(tables.page_snapshots(spark, base))
+    return extract.explode_products(parsed.where(F.col("error").isNull()))

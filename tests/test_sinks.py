@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.operators import extract
 from pricelake.plans import lake as lake_jobs
+from pricelake.plans import steps
 from pricelake.sinks import lake, snapshots
 from pricelake.sources import tables
 from tests.test_html import TESCO_PAGE
@@ -139,6 +140,18 @@ def test_retailer_csv_export_writes_every_captured_date(spark, data_root, scratc
     assert back.count() == sum(report.values())
 
 
+def test_csv_export_and_tagging_cover_every_retailer(spark, sf_small, scratch):
+    pages = tables.page_snapshots(spark, sf_small)
+    captured = {tuple(r) for r in pages.select("retailer", "snapshot_date").distinct().collect()}
+    report = lake_jobs.export_csv(spark, sf_small, root=scratch).collect()
+    assert {(r["retailer"], r["snapshot_date"]) for r in report} == captured
+    files = spark.read.options(**snapshots.CSV_READ_OPTIONS).csv(scratch)
+    written = {r["retailer"]: r["count"] for r in files.groupBy("retailer").count().collect()}
+    assert len(written) > 1 and sum(written.values()) == sum(r["products"] for r in report)
+    tagged = steps.tag_category(spark, sf_small).select("retailer", "category").distinct().count()
+    assert tagged >= files.select("retailer", "category").distinct().count() > 1
+
+
 def test_unreadable_parquet_file_is_listed(spark, scratch):
     rows = spark.createDataFrame([("Tea", "£1.00", "80 Pack", "drinks")],
                                  "product_name string, price string, weight string, category string")
