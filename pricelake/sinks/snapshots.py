@@ -9,12 +9,16 @@ trailing blanks read back unchanged.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake import schemas
+from pricelake.operators.extract import ship_package
 
 CSV_WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
@@ -50,13 +54,49 @@ def write_snapshot(df: DataFrame, path: str, file_format: str) -> str:
     return path
 
 
+def _footer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row count in each Parquet footer, null if it cannot be read."""
+    def count(footer: bytes | None) -> int | None:
+        try:
+            return pq.read_metadata(pa.BufferReader(b"PAR1" + (footer or b""))).num_rows
+        except (pa.ArrowException, OSError):
+            return None
+
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_path"), pa.array([count(x.as_py()) for x in batch.column("footer")], pa.int64())],
+            ["_path", "expected"])
+
+
+def _damaged_parquet(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``_path`` and ``record`` of files that do not give all rows their footer counts."""
+    ship_package(spark)
+    # A file ends in its footer, the footer's length in four bytes, the lowest first, and "PAR1".
+    length = F.conv(F.concat(*(F.hex(F.substring("content", -k, 1)) for k in (5, 6, 7, 8))), 16, 10)
+    size = F.least(length.cast("long") + 8, F.octet_length("content")).cast("int")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root)
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("content").substr(-size, size).alias("footer"))
+             .mapInArrow(_footer_rows, "_path string, expected long"))
+    # The hash makes Spark read the values, not only the footers.
+    found = rows.groupBy("_path").agg(F.count("*").alias("found"), F.bit_xor(
+        F.xxhash64(*schemas.SNAPSHOT_FILE.fieldNames())).alias("_values"))
+    found = found.where("found > 0 or _values is not null")
+    n = F.coalesce("found", F.lit(0))
+    return (files.join(found, "_path", "left").where(F.col("expected").isNull() | (F.col("expected") != n))
+            .select("_path", F.when(F.col("expected").isNull(), "not a whole Parquet file").otherwise(
+                F.format_string("%d of %d rows can be read", n, "expected")).alias("record")))
+
+
 def read_snapshot_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """All dated snapshot files under ``root``, CSV and Parquet together.
 
     Returns (rows, unreadable): rows carry ``file`` (the snapshot's path
     relative to the root), ``prefix`` and ``snapshot_date`` from the dated
     name; CSV records that do not parse are listed apart with their file
-    instead of failing the job, and unreadable Parquet files are skipped.
+    instead of failing the job, and so are Parquet files of which some or all
+    rows cannot be read.
     """
     root = root.rstrip("/")
     csv_schema = T.StructType([*schemas.SNAPSHOT_FILE.fields,
@@ -83,11 +123,7 @@ def read_snapshot_files(spark: SparkSession, root: str) -> tuple[DataFrame, Data
             .select("file", "prefix", "snapshot_date", *schemas.RAW_PRODUCT_FIELDS))
     bad = both.where(F.col("_corrupt").isNotNull()).select(
         "file", *schemas.RAW_PRODUCT_FIELDS, F.col("_corrupt").alias("record"))
-    # A whole Parquet file ends in its four magic bytes; others give no rows.
-    broken = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.parquet").load(root)
-              .where(F.substring("content", -4, 4) != F.lit(b"PAR1"))
-              .select(F.regexp_replace("path", r"^.*?" + re.escape(root) + "/", "").alias("file"),
-                      F.lit("not a whole Parquet file").alias("record")))
+    broken = _damaged_parquet(spark, root, parquet).select(
+        F.regexp_replace("_path", r"^.*?" + re.escape(root) + "/", "").alias("file"), "record")
     bad = bad.unionByName(broken, allowMissingColumns=True)
     return rows, bad

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +165,22 @@ def test_unreadable_parquet_file_is_listed(spark, scratch):
     assert [r["file"] for r in bad.collect()] == ["aldi_20240102.parquet"]
 
 
+def test_parquet_files_with_damaged_pages_are_listed(spark, scratch):
+    table = pa.table({k: [f"{k} {n}" for n in range(20_000)]
+                      for k in ("product_name", "price", "weight", "category")})
+    for day in (1, 2, 3):
+        pq.write_table(table, f"{scratch}/aldi_2024010{day}.parquet", row_group_size=5000)
+    for day in (2, 3):  # damaged on purpose: a data page, the footer
+        with open(f"{scratch}/aldi_2024010{day}.parquet", "r+b") as file:
+            size = file.seek(0, os.SEEK_END)
+            file.seek(size * 3 // 5 if day == 2 else size - 300)
+            file.write(b"\xff" * (20_000 if day == 2 else 280))
+    good, bad = snapshots.read_snapshot_files(spark, scratch)
+    whole = good.where("file = 'aldi_20240101.parquet'").select("product_name").collect()
+    assert len(whole) == 20_000
+    assert sorted(r["file"] for r in bad.collect()) == ["aldi_20240102.parquet", "aldi_20240103.parquet"]
+
+
 def test_refreshed_lake_holds_only_product_rows(spark, scratch):
     base, path = os.path.join(scratch, "tables"), os.path.join(scratch, "pages lake")
     day, next_day = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
