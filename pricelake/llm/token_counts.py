@@ -10,6 +10,7 @@ go to every task, and only the words outside that table are shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,15 @@ TOKEN_LIMIT = 2048
 _REST = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of this Python worker, kept from task to task."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's words with their number of occurrences in the block."""
     for batch in batches:
@@ -40,14 +50,13 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def word_tokens(docs: DataFrame, path: str) -> DataFrame:
     """``word`` (its 64-bit hash), ``tokens`` and ``times`` of every distinct word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(path)
         for batch in batches:
             words = batch.column("text")
             hashes = [block.word_hashes for block in text_blocks(words)]
-            encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            tokens = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            # One by one: encoding in batches starts threads, whose memory stays with the worker.
+            tokens = np.fromiter((len(tokenizer.encode(word, add_special_tokens=False))
+                                  for word in words.to_pylist()), np.int64, len(words))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)),
                  pa.array(tokens), batch.column("times")], ["word", "tokens", "times"])
