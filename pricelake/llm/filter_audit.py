@@ -63,15 +63,15 @@ def range_bounds(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> list[bytes]
     The cuts come from a sample of distinct texts.  Where many of them begin
     alike, longer prefixes of fewer texts are looked at, within the same memory.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_ranges = min(int(total // range_bytes) + 1, MAX_RANGES)
+    total, n_texts = docs.agg(F.sum(F.octet_length("text")), F.count("text")).first()
+    n_ranges = min(int((total or 0) // range_bytes) + 1, MAX_RANGES)
     length, bounds = 64, []
     while n_ranges > 1:
-        sample = (docs.where("text is not null")
-                  .select(F.left("text", F.lit(length)).alias("prefix"), F.xxhash64("text").alias("text"),
-                          F.octet_length("text").alias("size"))
-                  .orderBy(F.xxhash64("text"), "prefix").limit(SAMPLE_BYTES // length)
-                  .toPandas().drop_duplicates("text"))
+        chosen = F.pmod(F.xxhash64("text"), F.lit(n_texts * length // SAMPLE_BYTES + 1)) == 0
+        sample = (docs.where(chosen).groupBy(F.left("text", F.lit(length)).alias("prefix"), F.xxhash64("text"))
+                  .agg(F.max(F.octet_length("text")).alias("size")).select("prefix", "size").toPandas())
+        if sample.empty:
+            break
         sizes = sample.groupby(sample["prefix"].str.encode("utf-8"))["size"].sum().sort_index()
         at = np.searchsorted(np.cumsum(sizes), np.arange(1, n_ranges) * sizes.sum() / n_ranges)
         bounds = sorted({sizes.index[min(k, len(sizes) - 1)] for k in at})
