@@ -1,4 +1,4 @@
-"""Read one captured listing page into field lists, per retailer layout.
+"""Read one captured listing page into field lists, as its profile says.
 
 Pages are untidy: unclosed tags, markup inside scripts, entities, large data
 blobs.  Spark's ``xpath`` needs well-formed XML, so pages are tokenized with
@@ -8,20 +8,20 @@ most recent open element of its name (and everything opened inside it), an
 end tag with no open element of its name is ignored, and script or style
 content is raw text that is neither markup nor visible text.
 
-Selectors (class matching as the scrapers used it):
-
-* token: one of the element's classes equals the value;
-* exact: the element's classes, joined by single spaces, equal the value;
-* substring: the raw ``class`` attribute contains the value.
-
-This module is plain Python so it can be tested without Spark; Spark calls
-:func:`parse_page` once per page inside ``mapInArrow``.
+Where each field stands is data (:mod:`pricelake.functions.layouts`); nothing
+here knows a retailer.  This module is plain Python so it can be tested without
+Spark; Spark calls :func:`parse_page` once per page inside ``mapInArrow``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 
+from pricelake.functions.layouts import PROFILES, Element, ListingProfile
+
 # Tags that never hold content, so they never open an element.
 VOID_TAGS = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen",
@@ -30,82 +30,65 @@ VOID_TAGS = frozenset({
     "nextid", "spacer",
 })
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+FIELDS = ("name", "price", "weight")
+ROLES = (*FIELDS, "tile", "pager", "facet", "brand_heading")
 
-# Class values of the three retailers' listing layouts.
-ALDI_NAME = "p text-default-font"
-ALDI_PRICE = "h4"
-ALDI_WEIGHT = "text-gray-small"
-ALDI_PAGER = "d-flex-inline pt-2"
-ALDI_BRAND_HEADING = "align-left text-capitalize"
-ALDI_BRAND_TEXT = " Brand"
-ALDI_FACET = "facet-checkbox"
-TESCO_TILE = "styled__StyledVerticalTile-sc-1r1v9f3-1 iAEUS"
-TESCO_NAME = "styled__Text-sc-1i711qa-1 bsLJsh ddsweb-link__text"
-TESCO_PRICE = ("text__StyledText-sc-1jpzi8m-0 gyHOWz ddsweb-text "
-               "styled__PriceText-sc-v0qv7n-1 cXlRF")
-OCADO_TILE = "fops-item"
-OCADO_NAME = "fop-title"
-OCADO_PRICE = "fop-price"
-OCADO_WEIGHT = "fop-catch-weight"
-OCADO_TOTAL = "total-product-number"
 
-# Sentinels the scrapers wrote for a missing field.
-MISSING = "N/A"
-OUT_OF_STOCK = "Out of Stock"
+class _Open:
+    """An element on the stack; ``parts`` collects its text if a rule reads it."""
 
+    __slots__ = ("tag", "attrs", "parts", "tile")
 
-class _Element:
-    __slots__ = ("tag", "attrs", "classes", "raw_class", "parts", "role",
-                 "tile", "order")
-
-    def __init__(self, tag, attrs, order):
-        self.tag = tag
-        self.attrs = attrs
-        self.raw_class = attrs.get("class") or ""
-        self.classes = self.raw_class.split()
-        self.parts = None  # text pieces, only for elements whose text we need
-        self.role = None
+    def __init__(self, tag: str, attrs: dict):
+        self.tag, self.attrs = tag, attrs
+        self.parts = None
         self.tile = None
-        self.order = order
 
-    def has_token(self, value):
-        return value in self.classes
 
-    def has_exact(self, value):
-        return value in self.classes or " ".join(self.classes) == value
+def _matches(rule: Element, raw_class: str) -> bool:
+    if rule.match == "part":
+        return rule.css in raw_class
+    classes = raw_class.split()
+    return rule.css in classes or (rule.match == "exact" and " ".join(classes) == rule.css)
 
-    def text(self):
-        return "".join(self.parts) if self.parts is not None else ""
 
+def _value(rule: Element, el: _Open | None) -> str | None:
+    """What ``rule`` reads from an element, or its stand-in for none."""
+    if el is None:
+        return rule.missing
+    value = el.attrs.get(rule.attribute) if rule.attribute else "".join(el.parts)
+    if value is None:
+        return rule.missing
+    return value.strip() if rule.strip else value
 
-class _Tile:
-    __slots__ = ("order", "name_el", "price_el", "weight_el")
 
-    def __init__(self, order):
-        self.order = order
-        self.name_el = self.price_el = self.weight_el = None
+@lru_cache(maxsize=64)
+def _rules_by_tag(profile: ListingProfile) -> dict[str, list[tuple[str, Element]]]:
+    rules = defaultdict(list)
+    for role in ROLES:
+        rule = getattr(profile, role)
+        if rule is not None:
+            rules[rule.tag].append((role, rule))
+    return dict(rules)
 
 
-class _PageParser(HTMLParser):
-    """Collects the elements one retailer's layout reads."""
+class _PageReader(HTMLParser):
+    """Collects the elements that a profile's rules find, in document order."""
 
-    def __init__(self, retailer):
+    def __init__(self, profile: ListingProfile):
         super().__init__(convert_charrefs=True)
-        self.retailer = retailer
-        self.stack = []
-        self.capturing = []  # open elements whose text is collected
-        self.order = 0
-        self.raw_depth = 0
-        self.names, self.prices, self.weights = [], [], []
-        self.pager, self.facets, self.tiles = [], [], []
-        self.headings = []  # (element, facets seen before it)
+        self.rules, self.in_tiles = _rules_by_tag(profile), profile.tile is not None
+        # List items may stay unclosed; where they are tiles, the next one ends them.
+        self.items_end = self.in_tiles and profile.tile.tag == "li"
+        self.stack, self.capturing, self.raw_depth = [], [], 0
+        self.found = {role: [] for role in ROLES}
+        self.beside = []  # for each name: the first price and weight before the next name
+        self.facets_before = []
 
     def parse_marked_section(self, i, report=1):
         """Skip ``<![...`` up to the next ``>``, as browsers do."""
         return self.parse_bogus_comment(i, report)
 
-
-    # -- tree building -------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, closes_now=tag in VOID_TAGS)
 
@@ -115,174 +98,103 @@ class _PageParser(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                for el in self.stack[i:]:
-                    self._close(el)
-                del self.stack[i:]
+                self._close_from(i)
                 return
 
     def handle_data(self, data):
-        if self.raw_depth:
-            return
-        for el in self.capturing:
-            el.parts.append(data)
+        if not self.raw_depth:
+            for el in self.capturing:
+                el.parts.append(data)
 
     def _open(self, tag, attrs, closes_now):
-        if self.retailer == "ocado" and tag == "li":
-            self._close_open_item()
-        attr_map = {k: ("" if v is None else v) for k, v in attrs}
-        el = _Element(tag, attr_map, self.order)
-        self.order += 1
-        self._classify(el)
-        if closes_now:
-            self._close(el)
-            return
+        if self.items_end and tag == "li":
+            self._end_open_item()
+        el = _Open(tag, {k: v or "" for k, v in attrs})
+        rules = self.rules.get(tag)
+        if rules:
+            raw_class = el.attrs.get("class", "")
+            for role, rule in rules:
+                if _matches(rule, raw_class):
+                    self._found(role, rule, el)
         self.stack.append(el)
         if tag in RAW_TEXT_TAGS:
             self.raw_depth += 1
+        if closes_now:
+            self._close_from(len(self.stack) - 1)
 
-    def _close_open_item(self):
-        # A new list item ends the previous one unless a list lies between.
+    def _end_open_item(self):
         for i in range(len(self.stack) - 1, -1, -1):
-            tag = self.stack[i].tag
-            if tag in ("ul", "ol"):
+            if self.stack[i].tag in ("ul", "ol"):
                 return
-            if tag == "li":
-                for el in self.stack[i:]:
-                    self._close(el)
-                del self.stack[i:]
+            if self.stack[i].tag == "li":
+                self._close_from(i)
                 return
 
-    def _capture(self, el):
-        if el.parts is None:
+    def _close_from(self, first):
+        for el in self.stack[first:]:
+            if el.tag in RAW_TEXT_TAGS:
+                self.raw_depth -= 1
+            if el.parts is not None:
+                self.capturing.remove(el)
+        del self.stack[first:]
+
+    def _found(self, role, rule, el):
+        if rule.attribute is None and role != "tile" and el.parts is None:
             el.parts = []
             self.capturing.append(el)
-
-    def _close(self, el):
-        if el.tag in RAW_TEXT_TAGS and el in self.stack:
-            self.raw_depth -= 1
-        if el.parts is not None:
-            self.capturing.remove(el)
-        if el.role == "tile":
-            self.tiles.append(el.tile)
-
-    def _open_tiles(self):
-        return [e.tile for e in self.stack if e.role == "tile"]
-
-    # -- selectors -------------------------------------------------------
-    def _classify(self, el):
-        tag = el.tag
-        if self.retailer == "aldi":
-            if tag == "a" and el.has_exact(ALDI_NAME):
-                self.names.append(el.attrs.get("title"))
-            elif tag == "span" and el.has_token(ALDI_PRICE):
-                self._capture(el)
-                self.prices.append(el)
-            elif tag == "div" and el.has_token(ALDI_WEIGHT):
-                self._capture(el)
-                self.weights.append(el)
-            if tag == "span" and el.has_exact(ALDI_PAGER):
-                self._capture(el)
-                self.pager.append(el)
-            if tag == "span" and el.has_exact(ALDI_BRAND_HEADING):
-                self._capture(el)
-                self.headings.append((el, len(self.facets)))
-            if tag == "h6" and el.has_token(ALDI_FACET):
-                self._capture(el)
-                self.facets.append(el)
-        elif self.retailer == "tesco":
-            if tag == "div" and el.has_exact(TESCO_TILE):
-                el.role, el.tile = "tile", _Tile(el.order)
-            if tag == "span" and el.has_exact(TESCO_NAME):
-                self._capture(el)
-                self.pager.append(el)
-                for tile in self._open_tiles():
-                    if tile.name_el is None:
-                        tile.name_el = el
-            if tag == "p" and el.has_exact(TESCO_PRICE):
-                self._capture(el)
-                for tile in self._open_tiles():
-                    if tile.price_el is None:
-                        tile.price_el = el
-        elif self.retailer == "ocado":
-            if tag == "li" and OCADO_TILE in el.raw_class:
-                el.role, el.tile = "tile", _Tile(el.order)
-            elif tag == "h4" and el.has_token(OCADO_NAME):
-                for tile in self._open_tiles():
-                    if tile.name_el is None:
-                        tile.name_el = el
-            elif tag == "span" and (el.has_token(OCADO_PRICE)
-                                    or el.has_token(OCADO_WEIGHT)):
-                self._capture(el)
-                slot = "price_el" if el.has_token(OCADO_PRICE) else "weight_el"
-                for tile in self._open_tiles():
-                    if getattr(tile, slot) is None:
-                        setattr(tile, slot, el)
-            if tag == "div" and el.has_token(OCADO_TOTAL):
-                self._capture(el)
-                self.pager.append(el)
-
-    def finish(self):
-        self.close()
-        for el in reversed(self.stack):
-            self._close(el)
-        self.stack = []
-
-
-def parse_page(retailer: str, html: str | None) -> dict:
-    """Field lists of one page, as the retailer's scraper would read them.
+        if role == "tile":
+            el.tile = {}
+            self.found[role].append(el.tile)
+        elif self.in_tiles and role in FIELDS:
+            for outer in self.stack:
+                if outer.tile is not None:
+                    outer.tile.setdefault(role, el)
+        else:
+            self.found[role].append(el)
+            if role == "name":
+                self.beside.append({})
+            elif role in FIELDS and self.beside:
+                self.beside[-1].setdefault(role, el)
+            elif role == "brand_heading":
+                self.facets_before.append(len(self.found["facet"]))
+
+
+def parse_page(retailer: str, html: str | None,
+               profiles: Iterable[ListingProfile] = PROFILES) -> dict:
+    """Field lists of one page, as the retailer's profile reads them.
 
     Returns ``names``, ``prices``, ``weights``, ``pager_texts``, ``facets``,
     ``brand_at`` (facets before the Brand heading, None without it) and
-    ``error`` (set only for a missing or empty document).
+    ``error``, set for a missing or empty document and for a retailer without a
+    profile.  Where fields are page-wide lists, ``own_prices`` and
+    ``own_weights`` hold for each name what stands between it and the next one.
     """
-    out = {"names": [], "prices": [], "weights": [], "pager_texts": [],
-           "facets": [], "brand_at": None, "error": None}
-    if html is None:
-        out["error"] = "no_html"
-        return out
-    if html == "":
-        out["error"] = "empty_html"
+    out = {"names": [], "prices": [], "weights": [], "pager_texts": [], "facets": [],
+           "brand_at": None, "error": None, "own_prices": [], "own_weights": []}
+    profile = next((p for p in profiles if p.retailer == retailer), None)
+    if not html:
+        out["error"] = "no_html" if html is None else "empty_html"
         return out
-    if retailer not in ("aldi", "tesco", "ocado"):
+    if profile is None:
+        out["error"] = "no_profile"
         return out
-    parser = _PageParser(retailer)
-    parser.feed(html)
-    parser.finish()
-    if retailer == "aldi":
-        out["names"] = parser.names
-        out["prices"] = [e.text() for e in parser.prices]
-        out["weights"] = [e.text() for e in parser.weights]
-        out["pager_texts"] = [e.text() for e in parser.pager]
-        out["facets"] = [e.text() for e in parser.facets]
-        for el, before in parser.headings:
-            if el.text() == ALDI_BRAND_TEXT:
-                out["brand_at"] = before
-                break
-    elif retailer == "tesco":
-        tiles = _tiles_in_order(parser)
-        out["names"] = [t.name_el.text().strip() if t.name_el else MISSING
-                        for t in tiles]
-        out["prices"] = [t.price_el.text().strip() if t.price_el
-                         else OUT_OF_STOCK for t in tiles]
-        out["pager_texts"] = [e.text().strip() for e in parser.pager]
-    else:
-        tiles = _tiles_in_order(parser)
-        out["names"] = [_ocado_title(t) for t in tiles]
-        out["prices"] = [t.price_el.text().strip() if t.price_el
-                         else MISSING for t in tiles]
-        out["weights"] = [t.weight_el.text().strip() if t.weight_el
-                          else MISSING for t in tiles]
-        out["pager_texts"] = [e.text() for e in parser.pager]
+    page = _PageReader(profile)
+    page.feed(html)
+    page.close()
+    for role in FIELDS:
+        rule = getattr(profile, role)
+        if rule is None:
+            continue
+        places = ([tile.get(role) for tile in page.found["tile"]] if page.in_tiles
+                  else page.found[role])
+        out[f"{role}s"] = [_value(rule, el) for el in places]
+        if not page.in_tiles and role != "name":
+            out[f"own_{role}s"] = [_value(rule, own.get(role)) for own in page.beside]
+    for role, name in (("pager", "pager_texts"), ("facet", "facets")):
+        rule = getattr(profile, role)
+        out[name] = [_value(rule, el) for el in page.found[role]]
+    for el, before in zip(page.found["brand_heading"], page.facets_before):
+        if "".join(el.parts) == profile.brand_heading_text:
+            out["brand_at"] = before
+            break
     return out
-
-
-def _tiles_in_order(parser):
-    # Tiles close in any order; report them in document order of their start.
-    return sorted(parser.tiles, key=lambda t: t.order)
-
-
-def _ocado_title(tile):
-    if tile.name_el is None:
-        return MISSING
-    title = tile.name_el.attrs.get("title")
-    return MISSING if title is None else title.strip()

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.layouts import PROFILES, ListingProfile, retailers_with
 from pricelake.functions.text import WS
-from pricelake.operators.extract import (PAGE_KEY, explode_products, page_count,
+from pricelake.operators.extract import (PAGE_KEY, explode_products, page_count, product_rows,
                                          readable_pages, voids_page)
 
-# Listing URL of each retailer, with {category} and {page} placeholders.
-LISTING_URL_TEMPLATES = {
-    "aldi": "https://groceries.aldi.co.uk/en-GB/{category}?&page={page}",
-    "tesco": "https://www.tesco.com/groceries/en-GB/shop/{category}/all?page={page}",
-    "ocado": "https://www.ocado.com/browse/m-s-at-ocado-294578/{category}?display=2400",
-}
-
 # Facet labels that are dietary filters or a misspelt brand, and the brand
 # name that replaces the misspelling.
 NOT_BRANDS = ("Vegan", "Vegetarian", "Giannis")
@@ -26,22 +22,22 @@ def page_counts(parsed: DataFrame) -> DataFrame:
     """The page count (or advertised total) each captured first page shows."""
     return (parsed.where(F.col("page") == 1)
             .select("page_id", "retailer", "category", "snapshot_date",
-                    page_count(F.col("retailer"), F.col("pager_texts")).alias("page_count")))
+                    page_count(F.col("pager_texts")).alias("page_count")))
 
 
 def listing_url(retailer: Column, category: Column, page: Column,
-                templates: dict[str, str] | None = None) -> Column:
-    """The listing URL of a retailer category page, from the templates.
+                profiles: Iterable[ListingProfile] = PROFILES) -> Column:
+    """The listing URL of a retailer category page, from its profile's template.
 
     Categories are substituted as stored, without escaping.
     """
-    templates = templates or LISTING_URL_TEMPLATES
-    template = F.create_map(*[F.lit(x) for kv in templates.items() for x in kv])
+    template = F.create_map(*[F.lit(x) for p in profiles for x in (p.retailer, p.url)])
     return F.replace(F.replace(template[retailer], F.lit("{category}"), category),
                      F.lit("{page}"), page.cast("string"))
 
 
-def crawl_manifest(counted: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def crawl_manifest(counted: DataFrame,
+                   profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Listing URLs of pages 1..n per category and date with a captured page 1.
 
     ``counted`` is the output of ``with_latest_and_count``.
@@ -51,14 +47,17 @@ def crawl_manifest(counted: DataFrame, templates: dict[str, str] | None = None)
     pages = heads.select(*PAGE_KEY, F.explode(
         F.when(F.col("last_page") >= 1, F.sequence(F.lit(1), F.col("last_page")))
         .otherwise(F.array().cast("array<int>"))).alias("page"))
-    url = listing_url(F.col("retailer"), F.col("category"), F.col("page"), templates)
+    url = listing_url(F.col("retailer"), F.col("category"), F.col("page"), profiles)
     return pages.select(*PAGE_KEY, "page", url.alias("url"))
 
 
 def page_coverage(counted: DataFrame) -> DataFrame:
-    """Pages expected, captured, missing, failed and past the last page."""
+    """Pages expected, captured, missing, failed and past the last page.
+
+    A single-page listing expects its one page, whatever total it advertises.
+    """
     latest = counted.where(F.col("is_latest"))
-    expected = F.col("first_page_count")
+    expected = F.when(F.col("first_page_count").isNotNull(), F.col("last_page"))
     in_range = (F.col("page") >= 1) & (F.col("page") <= expected)
     failed = F.col("error").isNotNull()
     agg = latest.groupBy(*PAGE_KEY).agg(
@@ -79,7 +78,7 @@ def page_coverage(counted: DataFrame) -> DataFrame:
 def category_coverage(counted: DataFrame) -> DataFrame:
     """Products extracted against the total the site advertises."""
     heads = (counted.where(F.col("first_page_count").isNotNull())
-             .select(*PAGE_KEY, F.when(F.col("retailer") == "ocado",
+             .select(*PAGE_KEY, F.when(retailers_with(PROFILES, page_count="single_page"),
                                        F.col("first_page_count")).alias("advertised"))
              .distinct())
     extracted = (explode_products(readable_pages(counted).where(F.col("error").isNull()))
@@ -92,18 +91,18 @@ def category_coverage(counted: DataFrame) -> DataFrame:
 
 
 def failed_pages(counted: DataFrame) -> DataFrame:
-    """Latest captures that yield no product rows, with the first reason."""
+    """Latest captures that yield no product rows, with the first reason.
+
+    Pages of a retailer without a profile are reported as ``no_profile``.
+    """
     latest = counted.where(F.col("is_latest"))
     in_range = (F.col("page") >= 1) & (F.col("page") <= F.col("last_page"))
-    n_rows = (F.when(voids_page(F.col("retailer"), F.col("names")), F.lit(0))
-              .when(F.col("retailer") == "tesco",
-                    F.least(F.size("names"), F.size("prices")))
-              .otherwise(F.least(F.size("names"), F.size("prices"), F.size("weights"))))
-    reason = (F.when(F.col("error").isNotNull(), "no_html")
+    reason = (F.when(F.col("error") == "no_profile", "no_profile")
+              .when(F.col("error").isNotNull(), "no_html")
               .when(F.col("page") > F.col("last_page"), "beyond_last_page")
-              .when(voids_page(F.col("retailer"), F.col("names")), "no_title")
+              .when(voids_page(F.col("names")), "no_title")
               .otherwise("no_products"))
-    gives_nothing = F.col("error").isNotNull() | ~in_range | (n_rows == 0)
+    gives_nothing = F.col("error").isNotNull() | ~in_range | (product_rows() == 0)
     return (latest.where(gives_nothing)
             .select("page_id", *PAGE_KEY, "page", reason.alias("reason")))
 

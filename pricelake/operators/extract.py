@@ -17,15 +17,19 @@ from __future__ import annotations
 
 import os
 import zipfile
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelake import schemas
+from pricelake.functions.layouts import PROFILES, ListingProfile, retailers_with
 from pricelake.session import shared_root
 from pricelake.sources.tables import spread
 
 PAGE_KEY = ("retailer", "category", "snapshot_date")
+PAGE_COLUMNS = ("page_id", "retailer", "category", "page", "snapshot_date", "fetched_at")
 PRODUCT_COLUMNS = ("retailer", "category", "snapshot_date", "page", "position",
                    "product_name", "price", "weight")
 
@@ -53,78 +57,77 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(key)
 
 
-def _parse_batches(batches):
-    import pyarrow as pa
-
-    from pricelake.functions.html import parse_page
-
-    list_type = pa.list_(pa.string())
-    for batch in batches:
-        retailers = batch.column("retailer").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        fields = {k: [] for k in ("names", "prices", "weights", "pager_texts",
-                                  "facets", "brand_at", "error")}
-        for retailer, html in zip(retailers, htmls):
-            parsed = parse_page(retailer, html)
-            for k, values in fields.items():
-                values.append(parsed[k])
-        arrays = [batch.column(c) for c in
-                  ("page_id", "retailer", "category", "page", "snapshot_date",
-                   "fetched_at")]
-        arrays += [pa.array(fields[k], type=list_type) for k in
-                   ("names", "prices", "weights", "pager_texts", "facets")]
-        arrays += [pa.array(fields["brand_at"], type=pa.int32()),
-                   pa.array(fields["error"], type=pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, names=schemas.PARSED_PAGE.names)
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
+def _page_reader(profiles: Iterable[ListingProfile], beside: bool):
+    """Function over Arrow batches of pages, giving parsed records."""
+    def parse_batches(batches):
+        import pyarrow as pa
+
+        from pricelake.functions.html import parse_page
+
+        texts = pa.list_(pa.string())
+        types = {"names": texts, "prices": texts, "weights": texts, "pager_texts": texts,
+                 "facets": texts, "brand_at": pa.int32(), "error": pa.string()}
+        if beside:
+            types |= {"own_prices": texts, "own_weights": texts}
+        for batch in batches:
+            pages = [parse_page(retailer, html, profiles) for retailer, html in
+                     zip(batch.column("retailer").to_pylist(), batch.column("html").to_pylist())]
+            arrays = [batch.column(c) for c in PAGE_COLUMNS]
+            arrays += [pa.array([p[k] for p in pages], type=t) for k, t in types.items()]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*PAGE_COLUMNS, *types])
+    return parse_batches
+
+
+def parse_pages(pages: DataFrame, profiles: Iterable[ListingProfile] = PROFILES,
+                beside: bool = False) -> DataFrame:
     """One parsed record per page row: field lists, pager texts, facets.
 
     ``pages`` needs page_id, retailer, category, page, snapshot_date,
-    fetched_at and html.  A bad document never fails the task: a null or
-    empty one gets an ``error`` mark, anything else is read leniently.
+    fetched_at and html.  A bad document never fails the task: a null or empty
+    one and one of a retailer without a profile get an ``error`` mark, anything
+    else is read leniently.  ``beside`` adds ``own_prices`` and ``own_weights``,
+    the fields that stand next to each name of a page without tiles.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
-    cols = ["page_id", "retailer", "category", "page", "snapshot_date",
-            "fetched_at", "html"]
+    ship_package(pages.sparkSession)
+    schema = T.StructType(schemas.PARSED_PAGE.fields)
+    if beside:
+        for name in ("own_prices", "own_weights"):
+            schema = schema.add(name, T.ArrayType(T.StringType()))
     # Few large files (one row group each) give few scan tasks; only then is
     # the parse spread over more tasks, since that costs a shuffle of HTML.
-    source = spread(pages.select(*cols))
-    return source.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
+    source = spread(pages.select(*PAGE_COLUMNS, "html"))
+    return source.mapInArrow(_page_reader(tuple(profiles), beside), schema)
 
 
-def page_count(retailer: Column, pager_texts: Column) -> Column:
-    """Page count (aldi, tesco) or advertised total (ocado); 1 by default.
+def page_count(pager_texts: Column, profiles: Iterable[ListingProfile] = PROFILES) -> Column:
+    """Page count, or the advertised total of a single-page listing; 1 by default.
 
-    aldi and ocado read the first digit run of the first pager element
-    (``1,234 products`` is 1); tesco reads the whole text of the last pager
-    element, and only when it is all digits.
+    By the profile's rule this is the first digit run of the first pager text
+    (``1,234 products`` is 1), or the whole last pager text when it is all digits.
     """
-    first_digits = F.regexp_substr(F.try_element_at(pager_texts, F.lit(1)),
-                                   F.lit("[0-9]+"))
+    first = F.regexp_substr(F.try_element_at(pager_texts, F.lit(1)), F.lit("[0-9]+"))
     last = F.try_element_at(pager_texts, F.lit(-1))
-    tesco = F.when(last.rlike("^[0-9]+$"), last)
-    value = F.when(retailer == "tesco", tesco).otherwise(first_digits)
+    value = F.when(retailers_with(profiles, page_count="last_number"),
+                   F.when(last.rlike("^[0-9]+$"), last)).otherwise(first)
     return F.coalesce(value.try_cast("int"), F.lit(1))
 
 
-def with_latest_and_count(parsed: DataFrame) -> DataFrame:
+def with_latest_and_count(parsed: DataFrame,
+                          profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Mark each page's latest capture and attach the category's page count.
 
     Adds ``is_latest`` (greatest fetched_at, then page_id, per retailer,
     category, date and page), ``page_count`` (this capture's own reading),
     ``first_page_count`` (reading of the latest page-1 capture, NULL when
-    page 1 was not captured) and ``last_page`` (n pages to read: ocado 1,
-    otherwise the page-1 count, 1 when page 1 is missing).
+    page 1 was not captured) and ``last_page`` (n pages to read: 1 for a
+    single-page listing, otherwise the page-1 count, 1 when page 1 is missing).
     """
     ordered = Window.partitionBy(*PAGE_KEY).orderBy(
         F.col("page"), F.col("fetched_at").desc(), F.col("page_id").desc())
     whole = ordered.rowsBetween(Window.unboundedPreceding,
                                 Window.unboundedFollowing)
     counted = parsed.withColumn(
-        "page_count", page_count(F.col("retailer"), F.col("pager_texts")))
+        "page_count", page_count(F.col("pager_texts"), profiles))
     prev_page = F.lag("page").over(ordered)
     first_count = F.first(F.when(F.col("page") == 1, F.col("page_count")),
                           ignorenulls=True).over(whole)
@@ -132,36 +135,41 @@ def with_latest_and_count(parsed: DataFrame) -> DataFrame:
             .withColumn("is_latest", prev_page.isNull() | (prev_page != F.col("page")))
             .withColumn("first_page_count", first_count)
             .withColumn("last_page",
-                        F.when(F.col("retailer") == "ocado", F.lit(1))
+                        F.when(retailers_with(profiles, page_count="single_page"), F.lit(1))
                         .otherwise(F.coalesce(F.col("first_page_count"), F.lit(1)))))
 
 
-def voids_page(retailer: Column, names: Column) -> Column:
-    """An aldi name link without a title empties its whole page."""
-    return (retailer == "aldi") & F.exists(names, lambda x: x.isNull())
+def voids_page(names: Column) -> Column:
+    """A name link without a title empties its whole page."""
+    return F.exists(names, lambda x: x.isNull())
+
 
+def product_rows(profiles: Iterable[ListingProfile] = PROFILES) -> Column:
+    """How many products a parsed page gives: its shortest field list."""
+    sizes = F.least(F.size("names"), F.size("prices"))
+    return (F.when(voids_page(F.col("names")), F.lit(0))
+            .when(retailers_with(profiles, weight=None), sizes)
+            .otherwise(F.least(sizes, F.size("weights"))))
 
-def explode_products(parsed: DataFrame) -> DataFrame:
+
+def explode_products(parsed: DataFrame,
+                     profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Product rows of parsed pages: field lists zipped and cut to the shortest.
 
-    aldi pairs three page-wide lists by position, so a missing field shifts
-    later values onto the wrong product, exactly as its scraper did; tesco
-    has no weight; ocado tiles always carry all three fields.
+    A page without tiles pairs three page-wide lists by position, so a missing
+    field shifts later values onto the wrong product, exactly as its scraper
+    did; a profile without a pack text gives null weights.
     """
-    kept = F.when(voids_page(F.col("retailer"), F.col("names")), F.lit(0)).otherwise(
-        F.when(F.col("retailer") == "tesco",
-               F.least(F.size("names"), F.size("prices")))
-        .otherwise(F.least(F.size("names"), F.size("prices"), F.size("weights"))))
     zipped = F.arrays_zip(F.col("names").alias("product_name"),
                           F.col("prices").alias("price"),
                           F.col("weights").alias("weight"))
     return (parsed
-            .select(*PAGE_KEY, "page", F.posexplode(F.slice(zipped, 1, kept)))
+            .select(*PAGE_KEY, "page", F.posexplode(F.slice(zipped, 1, product_rows(profiles))))
             .select(*PAGE_KEY, "page",
                     (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("col.product_name").alias("product_name"),
                     F.col("col.price").alias("price"),
-                    F.when(F.col("retailer") != "tesco", F.col("col.weight"))
+                    F.when(~retailers_with(profiles, weight=None), F.col("col.weight"))
                     .alias("weight"))
             .select(*PRODUCT_COLUMNS))
 
@@ -172,10 +180,38 @@ def readable_pages(counted: DataFrame) -> DataFrame:
                          & (F.col("page") <= F.col("last_page")))
 
 
-def extract_products(pages: DataFrame) -> DataFrame:
-    """Raw product rows from captured pages, per retailer extraction rules."""
-    counted = with_latest_and_count(parse_pages(pages))
-    return explode_products(readable_pages(counted).where(F.col("error").isNull()))
+def extract_products(pages: DataFrame,
+                     profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
+    """Raw product rows from captured pages, per retailer profile."""
+    profiles = tuple(profiles)
+    counted = with_latest_and_count(parse_pages(pages, profiles), profiles)
+    return explode_products(readable_pages(counted).where(F.col("error").isNull()), profiles)
+
+
+def realigned_products(pages: DataFrame,
+                       profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
+    """Products of pages without tiles, with the price and pack beside each name.
+
+    ``price`` and ``weight`` are what pairing by position gives the product,
+    null where it gives no row; ``own_price`` and ``own_weight`` are the first
+    ones between the product's name and the next name.  Also reads the pages
+    that a name without a title voids.
+    """
+    profiles = tuple(profiles)
+    listed = pages.where(retailers_with(profiles, tile=None))
+    counted = with_latest_and_count(parse_pages(listed, profiles, beside=True), profiles)
+    fields = ("names", "prices", "weights", "own_prices", "own_weights")
+    rows = (readable_pages(counted).where(F.col("error").isNull())
+            .select(*PAGE_KEY, "page", product_rows(profiles).alias("paired"),
+                    F.posexplode(F.arrays_zip(*fields)))
+            .where(F.col("col.names").isNotNull()))
+    paired = F.col("pos") < F.col("paired")
+    return rows.select(*PAGE_KEY, "page", (F.col("pos") + 1).cast("int").alias("position"),
+                       F.col("col.names").alias("product_name"),
+                       F.when(paired, F.col("col.prices")).alias("price"),
+                       F.when(paired, F.col("col.weights")).alias("weight"),
+                       F.col("col.own_prices").alias("own_price"),
+                       F.col("col.own_weights").alias("own_weight"))
 
 
 def tracked_pages(pages: DataFrame, tracked: DataFrame) -> DataFrame:
