@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.layouts import PROFILES, ListingProfile, retailers_with
 from pricelake.functions.text import WS
-from pricelake.operators.extract import (PAGE_KEY, explode_products, page_count, product_rows,
+from pricelake.operators.extract import (PAGE_KEY, explode_products, listing_url, page_count, product_rows,
                                          readable_pages, voids_page)
 
 # Facet labels that are dietary filters or a misspelt brand, and the brand
@@ -25,17 +25,6 @@ def page_counts(parsed: DataFrame) -> DataFrame:
                     page_count(F.col("pager_texts")).alias("page_count")))
 
 
-def listing_url(retailer: Column, category: Column, page: Column,
-                profiles: Iterable[ListingProfile] = PROFILES) -> Column:
-    """The listing URL of a retailer category page, from its profile's template.
-
-    Categories are substituted as stored, without escaping.
-    """
-    template = F.create_map(*[F.lit(x) for p in profiles for x in (p.retailer, p.url)])
-    return F.replace(F.replace(template[retailer], F.lit("{category}"), category),
-                     F.lit("{page}"), page.cast("string"))
-
-
 def crawl_manifest(counted: DataFrame,
                    profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Listing URLs of pages 1..n per category and date with a captured page 1.
@@ -90,21 +79,49 @@ def category_coverage(counted: DataFrame) -> DataFrame:
             .select(*PAGE_KEY, "extracted", F.col("advertised").cast("int"), "ratio"))
 
 
-def failed_pages(counted: DataFrame) -> DataFrame:
-    """Latest captures that yield no product rows, with the first reason.
+def failure_reason(profiles: Iterable[ListingProfile] = PROFILES) -> Column:
+    """Why a parsed page gives no product rows; null when it gives some.
 
-    Pages of a retailer without a profile are reported as ``no_profile``.
+    The first that applies: ``no_profile`` (nobody has said how to read this
+    retailer), ``no_html``, ``beyond_last_page``, ``no_title``, ``no_products``.
     """
-    latest = counted.where(F.col("is_latest"))
     in_range = (F.col("page") >= 1) & (F.col("page") <= F.col("last_page"))
-    reason = (F.when(F.col("error") == "no_profile", "no_profile")
-              .when(F.col("error").isNotNull(), "no_html")
-              .when(F.col("page") > F.col("last_page"), "beyond_last_page")
-              .when(voids_page(F.col("names")), "no_title")
-              .otherwise("no_products"))
-    gives_nothing = F.col("error").isNotNull() | ~in_range | (product_rows() == 0)
-    return (latest.where(gives_nothing)
-            .select("page_id", *PAGE_KEY, "page", reason.alias("reason")))
+    return (F.when(F.col("error") == "no_profile", "no_profile")
+            .when(F.col("error").isNotNull(), "no_html")
+            .when(F.col("page") > F.col("last_page"), "beyond_last_page")
+            .when(in_range & (product_rows(profiles) > 0), F.lit(None).cast("string"))
+            .when(voids_page(F.col("names")), "no_title")
+            .otherwise("no_products"))
+
+
+def failed_pages(counted: DataFrame,
+                 profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
+    """Latest captures that yield no product rows, with the reason."""
+    return (counted.where(F.col("is_latest"))
+            .select("page_id", *PAGE_KEY, "page", failure_reason(profiles).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def recapture_queue(counted: DataFrame,
+                    profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
+    """Pages to fetch again: those of 1..n never captured or without products.
+
+    Each category and date is reduced to one row that knows its captured pages,
+    so the pages are parsed once and nothing is joined.
+    """
+    seen = F.struct("page_id", failure_reason(profiles).alias("reason"))
+    days = (counted.where(F.col("is_latest")).groupBy(*PAGE_KEY)
+            .agg(F.max("last_page").alias("last_page"),
+                 F.map_from_entries(F.collect_list(F.struct("page", seen.alias("seen")))).alias("captured")))
+    wanted = days.where(F.col("last_page") >= 1).select(
+        *PAGE_KEY, "captured", F.explode(F.sequence(F.lit(1), F.col("last_page"))).alias("page"))
+    capture = F.try_element_at("captured", F.col("page"))
+    url = listing_url(F.col("retailer"), F.col("category"), F.col("page"), profiles)
+    return (wanted.withColumn("capture", capture)
+            .where(F.col("capture").isNull() | F.col("capture.reason").isNotNull())
+            .select(*PAGE_KEY, "page", url.alias("url"),
+                    F.coalesce("capture.reason", F.lit("missing")).alias("reason"),
+                    F.col("capture.page_id").alias("page_id")))
 
 
 def misaligned_pages(counted: DataFrame) -> DataFrame:
@@ -120,27 +137,54 @@ def misaligned_pages(counted: DataFrame) -> DataFrame:
             .withColumn("kept", lo).withColumn("dropped", hi - lo))
 
 
-def brand_dictionary(parsed_first_pages: DataFrame) -> DataFrame:
-    """Brands and sub-categories from aldi page-1 facet labels.
+def facet_labels(parsed_first_pages: DataFrame) -> DataFrame:
+    """``kind``, ``label`` and ``snapshot_date`` of every usable facet label.
 
     Labels after the Brand heading are brands (count groups removed, right
     side stripped), labels before it are sub-categories (stripped on both
-    sides); dietary filters and a misspelt brand are corrected.
+    sides); dietary filters and a misspelt brand are left out.
     """
     labels = (parsed_first_pages
               .where(F.col("brand_at").isNotNull() & F.col("error").isNull())
-              .select("brand_at", F.posexplode("facets").alias("pos", "label"))
+              .select("brand_at", "snapshot_date", F.posexplode("facets").alias("pos", "label"))
               .withColumn("label", F.regexp_replace("label", r"(?U)\(\d+\)", "")))
-    brands = (labels.where(F.col("pos") >= F.col("brand_at"))
-              .select(F.lit("brand").alias("kind"),
-                      F.regexp_replace("label", f"{WS}+$", "").alias("label")))
-    subs = (labels.where(F.col("pos") < F.col("brand_at"))
-            .select(F.lit("sub_category").alias("kind"),
-                    F.regexp_replace("label", f"^{WS}+|{WS}+$", "").alias("label")))
-    spark = parsed_first_pages.sparkSession
-    added = spark.createDataFrame([("brand", ADDED_BRAND)], "kind string, label string")
-    brands = brands.where(~F.col("label").isin(*NOT_BRANDS))
-    return brands.unionByName(subs).unionByName(added).distinct()
+    is_brand = F.col("pos") >= F.col("brand_at")
+    cleaned = F.when(is_brand, F.regexp_replace("label", f"{WS}+$", "")).otherwise(
+        F.regexp_replace("label", f"^{WS}+|{WS}+$", ""))
+    return (labels.select(F.when(is_brand, "brand").otherwise("sub_category").alias("kind"),
+                          cleaned.alias("label"), "snapshot_date")
+            .where((F.col("kind") != "brand") | ~F.col("label").isin(*NOT_BRANDS)))
+
+
+def _added_brand(df: DataFrame) -> DataFrame:
+    return df.sparkSession.createDataFrame([("brand", ADDED_BRAND)], "kind string, label string")
+
+
+def brand_dictionary(parsed_first_pages: DataFrame) -> DataFrame:
+    """Brands and sub-categories from first-page facet labels, corrected."""
+    labels = facet_labels(parsed_first_pages).select("kind", "label")
+    return labels.unionByName(_added_brand(parsed_first_pages)).distinct()
+
+
+def refresh_brand_list(parsed_first_pages: DataFrame, brand_list: DataFrame,
+                       retailer: str = "aldi") -> DataFrame:
+    """The stored brand list merged with the brands that pages show.
+
+    One row per retailer and brand, compared exactly, with the side it comes
+    from and the first and last date of a page that shows it.  Listed brands
+    stay, whatever the pages say; merging a result again adds nothing.
+    """
+    shown = (facet_labels(parsed_first_pages).where(F.col("kind") == "brand")
+             .unionByName(_added_brand(parsed_first_pages), allowMissingColumns=True)
+             .select(F.lit(retailer).alias("retailer"), F.col("label").alias("brand"),
+                     F.lit(False).alias("listed"), F.lit(True).alias("found"), "snapshot_date"))
+    listed = brand_list.select("retailer", "brand", F.lit(True).alias("listed"),
+                               F.lit(False).alias("found"))
+    return (shown.unionByName(listed, allowMissingColumns=True)
+            .where(F.col("brand") != "").groupBy("retailer", "brand")
+            .agg(F.max("listed").alias("listed"), F.max("found").alias("found"),
+                 F.min("snapshot_date").alias("first_seen"),
+                 F.max("snapshot_date").alias("last_seen")))
 
 
 def unchanged_captures(pages: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def parse_pages(pages: DataFrame, profiles: Iterable[ListingProfile] = PROFILES,
     the fields that stand next to each name of a page without tiles.
     """
     ship_package(pages.sparkSession)
-    schema = T.StructType(schemas.PARSED_PAGE.fields)
+    schema = T.StructType(list(schemas.PARSED_PAGE.fields))
     if beside:
         for name in ("own_prices", "own_weights"):
             schema = schema.add(name, T.ArrayType(T.StringType()))
@@ -188,6 +188,24 @@ def extract_products(pages: DataFrame,
     return explode_products(readable_pages(counted).where(F.col("error").isNull()), profiles)
 
 
+def listing_url(retailer: Column, category: Column, page: Column,
+                profiles: Iterable[ListingProfile] = PROFILES) -> Column:
+    """The listing URL of a retailer category page, from its profile's template.
+
+    Categories are substituted as stored, without escaping.
+    """
+    template = F.create_map(*[F.lit(x) for p in profiles for x in (p.retailer, p.url)])
+    return F.replace(F.replace(template[retailer], F.lit("{category}"), category),
+                     F.lit("{page}"), page.cast("string"))
+
+
+def retailer_products(pages: DataFrame, profile: ListingProfile) -> DataFrame:
+    """Products of one retailer read by the given profile, with their page's URL."""
+    own = pages.where(F.col("retailer") == profile.retailer)
+    url = listing_url(F.col("retailer"), F.col("category"), F.col("page"), [profile])
+    return extract_products(own, [profile]).withColumn("url", url)
+
+
 def realigned_products(pages: DataFrame,
                        profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Products of pages without tiles, with the price and pack beside each name.

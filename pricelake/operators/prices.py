@@ -424,6 +424,16 @@ def basket_cost(daily: DataFrame, basket: DataFrame) -> DataFrame:
                     "cost"))
 
 
+def basket_keys(basket: DataFrame) -> DataFrame:
+    """Product keys of hand-written basket rows (``product_name``, ``pack``).
+
+    Both are tidied as daily prices tidy them and lower-cased, so letter case,
+    blanks and repeated rows don't matter.
+    """
+    keyed = product_key_columns(basket, weight_col="pack")
+    return keyed.select(F.lower("name").alias("name_key"), F.lower("pack").alias("pack_key")).distinct()
+
+
 # Upper edges (in pounds) of the price bands of the price ladder.
 LADDER_EDGES = (1.0, 2.0, 5.0, 10.0)
 

@@ -166,3 +166,8 @@ def basket_cost(spark: SparkSession, base: str,
     else:
         items = staple_basket(daily).cache()
     return prices.basket_cost(daily, items)
+
+
+def basket_cost_default(spark: SparkSession, base: str) -> DataFrame:
+    """Cost of the hand-kept staples basket at each retailer and date."""
+    return prices.basket_cost(_daily(spark, base), prices.basket_keys(tables.staples_basket(spark, base)))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import captures, extract
+from pricelake.operators import captures, extract, parity, prices
+from pricelake.session import new_work_dir
 from pricelake.sources import tables
 
 
@@ -98,3 +99,51 @@ def capture_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days with no capture of an enabled tracked category."""
     return captures.capture_gaps(tables.page_snapshots(spark, base),
                                  tables.tracked_categories(spark, base))
+
+
+def recapture_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Pages of tracked categories to fetch again, with URL and reason."""
+    pages = extract.tracked_pages(tables.page_snapshots(spark, base),
+                                  tables.tracked_categories(spark, base))
+    return captures.recapture_queue(_counted(pages))
+
+
+def realigned_products(spark: SparkSession, base: str) -> DataFrame:
+    """aldi products with the price and pack beside their name on the page."""
+    return extract.realigned_products(
+        tables.page_snapshots(spark, base).where(F.col("retailer") == "aldi")).drop("retailer")
+
+
+def refresh_brand_list(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge the brands that aldi pages show into the stored brand list.
+
+    The merged list is written as the ``brand_list`` table of folder ``root``,
+    where every job that cleans names can read it.  Listed rows are kept as
+    they are; a new brand is dated by the first page that shows it.
+    """
+    root = root or new_work_dir(spark, "brand-list")
+    pages = tables.page_snapshots(spark, base).where(
+        (F.col("retailer") == "aldi") & (F.col("page") == 1))
+    listed = tables.brand_list(spark, base)
+    path = f"{root}/merge"
+    captures.refresh_brand_list(extract.parse_pages(pages), listed).write.mode("overwrite").parquet(path)
+    merged = spark.read.parquet(path)
+    new = merged.where(~F.col("listed")).select(
+        "retailer", "brand", F.lit("facet").alias("source"),
+        F.coalesce("first_seen", F.current_date()).alias("added_on"))
+    listed.unionByName(new).coalesce(1).write.mode("overwrite").parquet(
+        tables.table_path(root, "brand_list"))
+    return merged
+
+
+def scraper_parity(spark: SparkSession, base: str) -> DataFrame:
+    """What scraper runs wrote against what the same days' pages show."""
+    return parity.scraper_parity(tables.listing_rows(spark, base), tables.scrape_runs(spark, base),
+                                 extract.extract_products(tables.page_snapshots(spark, base)))
+
+
+def complete_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Daily prices from scraper runs, completed from captured pages."""
+    daily = prices.daily_prices(tables.listing_rows(spark, base), tables.scrape_runs(spark, base))
+    return parity.complete_price_history(
+        daily, extract.extract_products(tables.page_snapshots(spark, base)))

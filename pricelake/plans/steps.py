@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import brands, cleaning, text
 from pricelake.operators import captures, extract
-from pricelake.operators.captures import NOT_BRANDS, listing_url
+from pricelake.operators.captures import NOT_BRANDS
+from pricelake.operators.extract import listing_url
 from pricelake.sources import tables
 
 LISTING_KEY = ("run_id", "category", "page", "position")

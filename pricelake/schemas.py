@@ -66,6 +66,11 @@ ALERT_RULES = T.StructType([
     T.StructField("active", T.BooleanType()),
 ])
 
+STAPLES_BASKET = T.StructType([
+    T.StructField("product_name", T.StringType()),
+    T.StructField("pack", T.StringType()),
+])
+
 TABLES = {
     "scrape_runs": SCRAPE_RUNS,
     "listing_rows": LISTING_ROWS,
@@ -73,6 +78,7 @@ TABLES = {
     "tracked_categories": TRACKED_CATEGORIES,
     "brand_list": BRAND_LIST,
     "alert_rules": ALERT_RULES,
+    "staples_basket": STAPLES_BASKET,
 }
 
 # Raw product rows as a scraper emits them, one schema for every retailer.

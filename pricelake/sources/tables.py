@@ -60,3 +60,7 @@ def brand_list(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "alert_rules")
+
+
+def staples_basket(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "staples_basket")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("scrape_runs", "listing_rows", "page_snapshots", "tracked_categories",
-          "brand_list", "alert_rules")
+          "brand_list", "alert_rules", "staples_basket")
 
 
 def duckdb_rows(sql: str, base: str):
