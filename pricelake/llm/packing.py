@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.llm import corpus
 from pricelake.llm.numbering import numbered
 from pricelake.llm.tokens import token_lists, tokenizer_path
+from pricelake.llm.worker_memory import give_back
 
 WINDOW = 2048
 END_ID = 1
@@ -110,6 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id:
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
+        give_back()
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
     types = [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids

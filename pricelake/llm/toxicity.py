@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import corpus
 from pricelake.llm.words import TextBlock, text_blocks
+from pricelake.llm.worker_memory import give_back
 
 # Words that name a group of people; those of a line can stand for each other.
 IDENTITY_TERMS = (
@@ -101,7 +103,7 @@ def _run_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("toxic").to_numpy().astype(np.uint64)
-            for block in text_blocks(batch.column("text"), lower=True, block_bytes=1 << 22):
+            for block in text_blocks(batch.column("text"), lower=True):
                 found = grams(block)
                 text = _text_of(block, np.arange(len(found)))
                 keys = np.sort(text[text >= 0].astype(np.uint64) << np.uint64(8 * GRAM)
@@ -114,6 +116,7 @@ def _run_counts(sample: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((runs >> np.uint64(1)).astype(np.int64)), pa.array(times * is_toxic),
                      pa.array(times * (1 - is_toxic))], ["run", "n_toxic", "n_clean"])
+        give_back()
 
     return (sample.select("text", "toxic")
             .mapInArrow(count, "run long, n_toxic long, n_clean long")
@@ -127,19 +130,18 @@ def _examples(sample: DataFrame, runs: np.ndarray,
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, first = [], []
-            for text in batch.column("text").to_pylist():
-                first.append(len(texts))
-                texts += [text or "", *swapped(text or "", groups)]
-            has = []
-            for block in text_blocks(pa.array(texts, pa.string()), lower=True):
-                at, index = model.present(block)
-                has += np.split(index, np.searchsorted(at, np.arange(1, block.n_texts)))
-            last = [*first[1:], len(texts)]
+            own, twins = [], []
+            for text in pc.fill_null(batch.column("text"), "").to_pylist():
+                has = []
+                for block in text_blocks(pa.array([text, *swapped(text, groups)]), lower=True):
+                    at, index = model.present(block)
+                    has += np.split(index, np.searchsorted(at, np.arange(1, block.n_texts)))
+                own.append(has[0])
+                twins.append(has[1:])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([has[i] for i in first], pa.list_(pa.int64())),
-                 pa.array([has[i + 1:j] for i, j in zip(first, last, strict=True)],
-                          pa.list_(pa.list_(pa.int64())))], ["toxic", "runs", "twins"])
+                [batch.column("toxic"), pa.array(own, pa.list_(pa.int64())),
+                 pa.array(twins, pa.list_(pa.list_(pa.int64())))], ["toxic", "runs", "twins"])
+        give_back()
 
     return sample.select("text", "toxic").mapInArrow(
         rows, "toxic int, runs array<long>, twins array<array<long>>")
