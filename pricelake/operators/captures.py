@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.layouts import PROFILES, ListingProfile, retailers_with
 from pricelake.functions.text import WS
 from pricelake.operators.extract import (PAGE_KEY, explode_products, listing_url, page_count, product_rows,
                                          readable_pages, voids_page)
+from pricelake.sinks.versions import VersionedTable
 
 # Facet labels that are dietary filters or a misspelt brand, and the brand
 # name that replaces the misspelling.
@@ -102,6 +103,11 @@ def failed_pages(counted: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
+def rejects_table(spark: SparkSession, root: str) -> VersionedTable:
+    """Pages without products, kept beside the products under ``root``."""
+    return VersionedTable(spark, f"{root}/_rejects", ("page_id",), ("page_id",))
+
+
 def recapture_queue(counted: DataFrame,
                     profiles: Iterable[ListingProfile] = PROFILES) -> DataFrame:
     """Pages to fetch again: those of 1..n never captured or without products.

@@ -2,9 +2,9 @@
 
 The observation store keeps one row per product and date (a later merge of
 the same date replaces it).  Derived tables, price validity intervals and
-the product dimension, are rebuilt only for the buckets a merge touched, so
-a late date splits or joins intervals correctly and a replayed batch changes
-nothing.
+the product dimension, are worked out anew for the products a merge brought,
+so a late date splits or joins intervals correctly and a replayed batch changes
+nothing.  A merge writes only the rows of its own products.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.merge import bucket_of, read_buckets, replace_buckets, upsert
 from pricelake.operators.prices import PRODUCT
+from pricelake.sinks.versions import DEFAULT_BUCKETS, VersionedTable
 
 OBS_KEY = [*PRODUCT, "snapshot_date"]
-DEFAULT_BUCKETS = 64
 
 
 def price_intervals(daily: DataFrame) -> DataFrame:
@@ -49,27 +48,29 @@ def product_dimension(daily: DataFrame) -> DataFrame:
 DERIVED = {"price_history": price_intervals, "product_dimension": product_dimension}
 
 
+def table(spark: SparkSession, root: str, name: str, buckets: int = DEFAULT_BUCKETS) -> VersionedTable:
+    """The stored table ``name`` of the history under ``root``."""
+    entity = tuple(OBS_KEY) if name == "observations" else PRODUCT
+    return VersionedTable(spark, f"{root}/{name}", entity, PRODUCT, buckets)
+
+
 def merge_daily(spark: SparkSession, root: str, daily: DataFrame,
                 buckets: int = DEFAULT_BUCKETS,
-                build: tuple[str, ...] = ("price_history", "product_dimension")) -> list[int]:
-    """Merge daily prices into the store and rebuild the derived tables.
+                build: tuple[str, ...] = ("price_history", "product_dimension")) -> int:
+    """Merge daily prices into the store and renew the derived tables.
 
-    ``root`` holds ``observations`` and the derived tables named in
-    ``build`` (``price_history``, ``product_dimension``), each partitioned
-    by the product bucket.
+    ``root`` holds ``observations`` and the derived tables named in ``build``
+    (``price_history``, ``product_dimension``).  Returns the new version.
     """
-    obs_path = f"{root}/observations"
-    touched = upsert(spark, obs_path,
-                     daily.select(*OBS_KEY, "category", "price"), OBS_KEY, list(PRODUCT),
-                     buckets)
-    if not touched:
-        return touched
-    obs = read_buckets(spark, obs_path, touched).drop("bucket")
+    observed = table(spark, root, "observations", buckets)
+    version = observed.write(daily.select(*OBS_KEY, "category", "price"))
+    products = observed.version(version).select(*PRODUCT).distinct()
+    touched = [r[0] for r in products.select(observed.bucket()).distinct().collect()]
+    past = observed.read(touched).join(products, list(PRODUCT), "left_semi")
     for name in build:
-        table = DERIVED[name](obs).withColumn("bucket", bucket_of(list(PRODUCT), buckets))
-        replace_buckets(table, f"{root}/{name}")
-    return touched
+        table(spark, root, name, buckets).write(DERIVED[name](past), version=version)
+    return version
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}").drop("bucket")
+    return table(spark, root, name).read()

@@ -113,6 +113,20 @@ def price_change_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
                                       "category", "change_pct")
 
 
+def price_alert_digest(alerts: DataFrame) -> DataFrame:
+    """One row per alert rule and day that sums up the changes which tripped it.
+
+    ``top_name`` is the product with the largest change in either direction,
+    compared after rounding to 6 decimals; of equal ones the smallest name.
+    """
+    pct = F.col("change_pct")
+    largest = F.min(F.struct((-F.abs(F.round(pct, 6))).alias("size"), "name"))
+    return alerts.groupBy("rule_id", "snapshot_date").agg(
+        F.count("*").alias("alerts"), F.count_if(pct > 0).alias("rises"), F.count_if(pct < 0).alias("cuts"),
+        F.max(F.when(pct > 0, pct)).alias("max_rise_pct"), F.min(F.when(pct < 0, pct)).alias("max_cut_pct"),
+        largest["name"].alias("top_name"))
+
+
 def month_of(col: str = "snapshot_date") -> Column:
     return F.trunc(F.col(col), "month")
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import listings, prices
+from pricelake.session import new_work_dir
+from pricelake.sinks.versions import VersionedTable
 from pricelake.sources import tables
 
 
@@ -24,12 +26,41 @@ def price_changes(spark: SparkSession, base: str) -> DataFrame:
     return prices.price_changes(_daily(spark, base))
 
 
-def price_change_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Price changes that trip an active alert rule."""
+def _alerts(spark: SparkSession, base: str) -> DataFrame:
     changes = prices.price_changes(_daily(spark, base), keep_category=True)
     return prices.price_change_alerts(changes, tables.alert_rules(spark, base))
 
 
+def alert_sink(spark: SparkSession, root: str) -> VersionedTable:
+    """Delivered alerts, keyed by rule and change."""
+    key = ("rule_id", *prices.PRODUCT, "snapshot_date")
+    return VersionedTable(spark, f"{root}/alerts", key, key)
+
+
+def digest_sink(spark: SparkSession, root: str) -> VersionedTable:
+    """Delivered notifications, keyed by rule and day."""
+    key = ("rule_id", "snapshot_date")
+    return VersionedTable(spark, f"{root}/digests", key, key)
+
+
+def price_change_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Price changes that trip an active alert rule, delivered to a keyed sink.
+
+    A run with the ``root`` of an earlier one delivers only alerts that are new
+    or changed; returned is all that the sink holds.
+    """
+    sink = alert_sink(spark, root or new_work_dir(spark, "alerts"))
+    sink.deliver(_alerts(spark, base))
+    return sink.read()
+
+
+def price_alert_digest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One notification per alert rule and day, each delivered once."""
+    sink = digest_sink(spark, root or new_work_dir(spark, "digests"))
+    sink.deliver(prices.price_alert_digest(_alerts(spark, base)))
+    return sink.read()
+
+
 def inflation_index(spark: SparkSession, base: str) -> DataFrame:
     """Chained monthly price index per retailer."""
     return prices.inflation_index(_daily(spark, base))

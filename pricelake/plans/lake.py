@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import brands
-from pricelake.operators import extract, listings, refresh
+from pricelake.operators import captures, extract, listings, refresh
 from pricelake.operators.runs import snapshot_path
 from pricelake.session import new_work_dir
 from pricelake.sinks import lake, snapshots
@@ -165,6 +165,8 @@ def _refresh(spark: SparkSession, base: str, pages: DataFrame, path: str):
     # now yields no rows.
     written = lake.write_partitions(rows, path)
     lake.empty_partitions(counted, rows, path)
+    captures.rejects_table(spark, path).deliver(
+        captures.failed_pages(counted), covered=counted.select("retailer", "snapshot_date"))
     return counted, rows, written
 
 

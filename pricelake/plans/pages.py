@@ -67,9 +67,15 @@ def category_coverage(spark: SparkSession, base: str) -> DataFrame:
     return captures.category_coverage(_counted(tables.page_snapshots(spark, base)))
 
 
-def failed_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Rejects: latest page captures that give no product rows, with reason."""
-    return captures.failed_pages(_counted(tables.page_snapshots(spark, base)))
+def failed_pages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Latest page captures without product rows, kept as a rejects table.
+
+    A run with the ``root`` of an earlier one adds new rejects and takes out
+    pages that have been captured again.
+    """
+    sink = captures.rejects_table(spark, root or new_work_dir(spark, "rejects"))
+    sink.deliver(captures.failed_pages(_counted(tables.page_snapshots(spark, base))))
+    return sink.read()
 
 
 def misaligned_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -16,14 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from pricelake.functions.cleaning import clean_columns
 from pricelake.operators import extract, prices
-from pricelake.operators.merge import bucket_of, read_if_exists, replace_buckets
 from pricelake.operators.refresh import clean_page_products
 from pricelake.sinks import lake
-
-DEFAULT_BUCKETS = 64
+from pricelake.sinks.versions import DEFAULT_BUCKETS, VersionedTable
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -45,6 +44,13 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Replace the given partitions of ``path`` with the rows of ``df``.
 
@@ -86,41 +92,39 @@ def price_changes_stream(spark: SparkSession, listing_stream: DataFrame, runs: D
     """Keep ``root/changes`` equal to the batch price changes of all rows seen.
 
     Each batch is reduced to one row per product, date and run (lowest
-    price, smallest category) and stored under its batch id; the products'
-    buckets it touched are recomputed from the store: daily prices with the
-    latest-run rule, then changes, replacing those buckets of the sink.
+    price, smallest category) and stored as a version of its own.  Only the
+    products it brought are worked out again, from all their observations:
+    daily prices with the latest-run rule, then changes.
     """
-    obs_path, sink = f"{root}/observations", f"{root}/changes"
+    product = prices.PRODUCT
+    observed = VersionedTable(spark, f"{root}/observations", (*product, "snapshot_date", "run_id"),
+                              product, buckets)
+    sink = VersionedTable(spark, f"{root}/changes", product, product, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_run = (prices.priced_rows(batch, runs)
-                   .groupBy(*prices.PRODUCT, "snapshot_date", "run_id", "started_at")
-                   .agg(F.min("price").alias("price"), F.min("category").alias("category"))
-                   .withColumn("bucket", bucket_of(list(prices.PRODUCT), buckets))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        _write_batch(per_run, obs_path, ["bucket", "batch_id"])
-        touched = sorted(r[0] for r in per_run.select("bucket").distinct().collect())
-        if not touched:
-            return
-        stored = spark.read.parquet(obs_path).where(F.col("bucket").isin(touched))
-        daily = (stored.groupBy(*prices.PRODUCT, "snapshot_date")
+                   .groupBy(*product, "snapshot_date", "run_id", "started_at")
+                   .agg(F.min("price").alias("price"), F.min("category").alias("category")))
+        observed.write(per_run, version=batch_id)
+        products = observed.version(batch_id).select(*product).distinct()
+        touched = [r[0] for r in products.select(observed.bucket()).distinct().collect()]
+        # A run's rows may come in several batches, so all versions count.
+        daily = (observed.all_versions(touched).join(products, list(product), "left_semi")
+                 .groupBy(*product, "snapshot_date")
                  .agg(F.min(prices.latest_run_first(F.col("price"))).alias("p"),
                       F.min(prices.latest_run_first(F.col("category"))).alias("c"))
-                 .select(*prices.PRODUCT, "snapshot_date", F.col("c.v").alias("category"),
+                 .select(*product, "snapshot_date", F.col("c.v").alias("category"),
                          F.col("p.v").alias("price")))
-        changes = prices.price_changes(daily).withColumn(
-            "bucket", bucket_of(list(prices.PRODUCT), buckets))
-        # One empty marker row per touched bucket, so a bucket whose changes
-        # all disappeared is still replaced; readers drop the markers.
-        markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        replace_buckets(changes.unionByName(markers, allowMissingColumns=True), sink)
+        changes = prices.price_changes(daily)
+        unchanged = products.join(changes.select(*product).distinct(), list(product), "left_anti")
+        sink.write(changes, gone=unchanged, version=batch_id)
 
     run_to_end(listing_stream, handle, f"{root}/_checkpoint")
-    out = read_if_exists(spark, sink)
+    out = sink.read()
     if out is None:
         nothing = spark.createDataFrame([], listing_stream.schema)
         return prices.price_changes(prices.daily_prices(nothing, runs))
-    return out.where(F.col("retailer").isNotNull()).drop("bucket")
+    return out
 
 
 # -- cleaned listing rows into the lake -------------------------------------
