@@ -62,8 +62,8 @@ def export_run_snapshots(spark: SparkSession, base: str, runs: DataFrame,
                          root: str) -> DataFrame:
     """Write the dated snapshot of every given run; return the rows written.
 
-    All runs' pages are parsed in one job; each path's file is then written
-    from the persisted rows.  Of runs sharing a path only the latest (by
+    All runs' pages are parsed in one job and all files of a format are written
+    in one more.  Of runs sharing a path only the latest (by
     started_at, then run_id) is written, as a later run replaces an earlier
     one's file.  An unsupported format anywhere fails before anything is
     written.
@@ -75,7 +75,7 @@ def export_run_snapshots(spark: SparkSession, base: str, runs: DataFrame,
     latest = with_path.groupBy("path").agg(
         F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
     resolved = with_path.join(latest, ["path", "run_id"], "left_semi")
-    plan = resolved.select("run_id", "path", "file_format").orderBy("path").collect()
+    formats = {r["path"]: r["file_format"] for r in resolved.select("path", "file_format").collect()}
     requested = resolved.select("run_id", "path", "retailer", "snapshot_date",
                                 F.explode(F.array_distinct("categories")).alias("category"))
     pages = tables.page_snapshots(spark, base).join(
@@ -84,11 +84,8 @@ def export_run_snapshots(spark: SparkSession, base: str, runs: DataFrame,
     rows = (requested.join(extract.extract_products(pages),
                            ["retailer", "snapshot_date", "category"])
             .persist(StorageLevel.MEMORY_AND_DISK))
-    for run in plan:
-        one = (rows.where(F.col("run_id") == run["run_id"])
-               .orderBy("category", "page", "position")
-               .select("product_name", "price", "weight", "category"))
-        snapshots.write_snapshot(one, f"{root.rstrip('/')}/{run['path']}", run["file_format"])
+    snapshots.write_files(rows.withColumnRenamed("path", "_path"), formats, root.rstrip("/"),
+                          order=["category", "page", "position"])
     return rows.select("run_id", "path", "category", "page", "position", "product_name",
                        "price", "weight")
 

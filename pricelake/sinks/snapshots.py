@@ -1,15 +1,15 @@
 """Dated snapshot files: ``[folder/]prefix_YYYYMMDD.csv|parquet``.
 
-A snapshot is written as a folder of that name holding Spark part files, so
-many tasks write it in parallel; rewriting the same path replaces it.  CSV
-is written so that pound signs, commas, quotes, newlines and leading or
+A snapshot is one file of exactly that name; many snapshots are written in
+parallel, and rewriting the same path replaces it.  CSV is written so that pound signs, commas, quotes, newlines and leading or
 trailing blanks read back unchanged.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from pricelake import schemas
 from pricelake.operators.extract import ship_package
+from pricelake.sinks.hadoop_files import HadoopFiles
 
 CSV_WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
@@ -44,16 +45,44 @@ def check_format(file_format: str) -> str:
 
 
 def write_snapshot(df: DataFrame, path: str, file_format: str) -> str:
-    """Write ``df`` at ``path`` in the given format, replacing what is there."""
-    fmt = check_format(file_format)
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
+    """Write ``df`` in its order as one file at ``path``, replacing what is there."""
+    root, _, name = path.rstrip("/").rpartition("/")
+    numbered = df.withColumns({"_path": F.lit(name), "_row": F.monotonically_increasing_id()})
+    write_files(numbered, {name: file_format}, root, order=["_row"], fields=df.columns)
     return path
 
 
+def write_files(rows: DataFrame, formats: dict[str, str], root: str, order: list[str],
+                fields: Iterable[str] = schemas.RAW_PRODUCT_FIELDS) -> None:
+    """Write each ``_path`` of ``rows`` as one file under ``root``.
+
+    ``formats`` names the format of every path; one without rows gets a file
+    without rows.  All files of a format are written by one job, each by one
+    task, into a staging folder; then each is moved to its exact name, which
+    replaces an older file in one step.
+    """
+    spark, fields = rows.sparkSession, list(fields)
+    formats = {path: check_format(kind) for path, kind in formats.items()}
+    stage, files = f"{root}/_staging-{uuid.uuid4().hex}", HadoopFiles(spark, root)
+    try:
+        for kind in sorted(set(formats.values())):
+            paths = sorted(path for path, k in formats.items() if k == kind)
+            numbers = spark.createDataFrame(list(enumerate(paths)), "_file long, _path string")
+            chosen = rows.join(F.broadcast(numbers), "_path")
+            options = CSV_WRITE_OPTIONS if kind == "csv" else {}
+            (chosen.repartition("_file").sortWithinPartitions("_file", *order).select("_file", *fields)
+             .write.options(**options).partitionBy("_file").format(kind).save(f"{stage}/{kind}"))
+            written = {int(folder.partition("=")[2]) for folder in files.names(f"{stage}/{kind}", "_file=")}
+            for number, path in enumerate(paths):
+                folder = f"{stage}/{kind}/_file={number}"
+                if number not in written:
+                    rows.select(*fields).limit(0).coalesce(1).write.options(**options).format(kind).save(folder)
+                (part,) = files.names(folder, "part-")
+                files.move(f"{folder}/{part}", f"{root}/{path}")
+    finally:
+        files.remove(stage)
+
+
 def _footer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The row count in each Parquet footer, null if it cannot be read."""
     def count(footer: bytes | None) -> int | None:

@@ -5,7 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from pricelake.functions.brands import brand_pattern, brand_pattern_frame, matched_brand
+from pricelake.functions.brands import (brand_pattern, brand_pattern_frame, matched_brand,
+                                        nested_pattern)
 from pricelake.functions.cleaning import remove_pattern
 
 BRANDS = ["Halden\\E (Trade)", "Halden", "Halden Finest", "Q.E.D. Foods", "Fold+Co",
@@ -68,3 +69,16 @@ def test_python_and_java_escape_agree_on_metacharacters(spark):
     pattern = brand_pattern(_brand_frame(spark, ["Q.E.D. Foods"]))
     assert re.fullmatch(pattern, "Q.E.D. Foods")
     assert not re.fullmatch(pattern, "QxExDx Foods")
+
+
+def test_prefix_tree_equals_the_flat_alternation(spark):
+    pick = random.Random(4)
+    brands = {"".join(pick.choice("ab.-[]é 😀") for _ in range(pick.randrange(1, 7))) for _ in range(1500)}
+    names = ["".join(pick.choice("ab.-[]é 😀x") for _ in range(25)) for _ in range(300)]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    flat = brand_pattern_frame(_brand_frame(spark, sorted(brands))).first()["pattern"]
+    nested = nested_pattern(brands)
+    got = rows.select("name", remove_pattern(F.col("name"), nested).alias("left"), matched_brand(F.col("name"), nested),
+                      remove_pattern(F.col("name"), flat), matched_brand(F.col("name"), flat)).collect()
+    assert all(r[1:3] == r[3:5] for r in got)
+    assert got[0]["left"] == _brute_delete(names[0], brands)

@@ -119,7 +119,7 @@ def test_refreshed_brand_list_serves_name_cleaning(spark, base, scratch):
                    ("aldi", "Old", True, False, None, None), ("aldi", "Zest", False, True, NEXT, NEXT),
                    ("tesco", "Zest", True, False, None, None)]
     stored = tables.brand_list(spark, scratch)
-    assert brands.brand_pattern(stored) == "Gianni's|Acme|Zest|Old"
+    assert brands.brand_pattern_frame(stored).first()["pattern"] == "Gianni's|Acme|Zest|Old"
     again = captures.refresh_brand_list(extract.parse_pages(tables.page_snapshots(spark, base)
                                                             .where("retailer = 'aldi' and page = 1")), stored)
     assert again.where("not listed").count() == 0

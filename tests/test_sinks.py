@@ -91,6 +91,7 @@ def test_snapshot_round_trip(spark, scratch, fmt):
     name = f"aldi/raw/aldi_20250131.{fmt.lower()}"
     snapshots.write_snapshot(df, f"{root}/{name}", fmt)
     snapshots.write_snapshot(df, f"{root}/{name}", fmt)
+    assert os.path.isfile(f"{root}/{name}") and not [n for n in os.listdir(root) if n.startswith("_staging")]
     rows, bad = snapshots.read_snapshot_files(spark, root)
     got = sorted(tuple(r) for r in rows.collect())
     assert bad.collect() == []
