@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import listings, prices
+from pricelake.operators import listings, prices, summaries
 from pricelake.session import new_work_dir
 from pricelake.sinks.versions import VersionedTable
 from pricelake.sources import tables
@@ -202,3 +204,16 @@ def basket_cost(spark: SparkSession, base: str,
 def basket_cost_default(spark: SparkSession, base: str) -> DataFrame:
     """Cost of the hand-kept staples basket at each retailer and date."""
     return prices.basket_cost(_daily(spark, base), prices.basket_keys(tables.staples_basket(spark, base)))
+
+
+def period_figures(spark: SparkSession, base: str,
+                   periods: list[tuple[dt.date, dt.date]] | None = None,
+                   root: str | None = None) -> DataFrame:
+    """Distinct products and price quantiles of any period, from daily summaries.
+
+    The summaries under ``root`` are first brought up to date; only dates whose
+    prices changed are summed up again.
+    """
+    table = summaries.summary_table(spark, root or new_work_dir(spark, "summaries"))
+    summaries.renew_summaries(table, _daily(spark, base))
+    return summaries.period_figures(table.read(), periods)

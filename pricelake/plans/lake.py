@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions import brands
+from pricelake.functions import brands, cleaning
 from pricelake.operators import captures, extract, listings, refresh
 from pricelake.operators.runs import snapshot_path
 from pricelake.session import new_work_dir
@@ -19,6 +19,10 @@ from pricelake.sinks import lake, snapshots
 from pricelake.sources import tables
 
 
+LAKE_COLUMNS = ("retailer", "snapshot_date", "run_id", "category", "page", "position", "product_name",
+                "price", "weight", "unit", "price_per_unit", "loaded_at")
+
+
 def _pattern(spark: SparkSession, base: str) -> str:
     return brands.brand_pattern(tables.brand_list(spark, base))
 
@@ -37,9 +41,24 @@ def query_lake(spark: SparkSession, base: str, retailer: str = "aldi",
     if path is None:
         path = new_work_dir(spark, "lake")
         write_partitioned_lake(spark, base, path)
-    return lake.query_lake(spark, path, retailer, date_from, date_to).select(
-        "retailer", "snapshot_date", "run_id", "category", "page", "position",
-        "product_name", "price", "weight", "unit", "price_per_unit", "loaded_at")
+    return lake.query_lake(spark, path, retailer, date_from, date_to).select(*LAKE_COLUMNS)
+
+
+def product_lookup(spark: SparkSession, base: str, names: list[str] | None = None,
+                   path: str | None = None) -> DataFrame:
+    """All lake rows of a few named products, without reading the whole lake.
+
+    Names are cleaned like product names and compared without letter case; by
+    default they are those of the staples basket.
+    """
+    if path is None:
+        path = new_work_dir(spark, "lake")
+        write_partitioned_lake(spark, base, path)
+    wanted = (tables.staples_basket(spark, base).select("product_name") if names is None
+              else spark.createDataFrame([(n,) for n in names], "product_name string"))
+    keys = wanted.select(F.lower(cleaning.clean_name(F.col("product_name"), _pattern(spark, base))).alias("key"))
+    found = sorted(r["key"] for r in keys.where("key != ''").distinct().collect())
+    return lake.product_lookup(spark, path, found).select(*LAKE_COLUMNS)
 
 
 def compact_lake(spark: SparkSession, base: str, path: str | None = None,

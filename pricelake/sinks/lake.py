@@ -8,6 +8,8 @@ partition pruning (only matching folders are listed and read).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark import StorageLevel
@@ -20,25 +22,40 @@ from pricelake.session import new_work_dir
 PARTITIONS = ("retailer", "snapshot_date")
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
+# Lower-cased product name.  Files are sorted by it and carry a Bloom filter and
+# small pages, so looking a product up skips most files and most of the others.
+LOOKUP_KEY = "name_key"
+LOOKUP_OPTIONS = {
+    f"parquet.bloom.filter.enabled#{LOOKUP_KEY}": "true",
+    f"parquet.bloom.filter.expected.ndv#{LOOKUP_KEY}": "10000",
+    "parquet.page.row.count.limit": "500",
+}
+
 
 def partition_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*PARTITIONS).agg(F.count("*").alias("row_count"))
 
 
+def _sorted_for_lookup(writer_input: DataFrame) -> DataFrame:
+    """Rows in partition order and, where they have a ``name_key``, sorted by it."""
+    names = [LOOKUP_KEY] if LOOKUP_KEY in writer_input.columns else []
+    return writer_input.sortWithinPartitions(*PARTITIONS, *names)
+
+
 def write_partitions(df: DataFrame, path: str) -> DataFrame:
     """Replace the lake partitions present in ``df``; return their row counts.
 
     The counts are read back from the lake after the write (Parquet footers
-    carry row counts), limited to the partitions this input touched.
+    carry row counts), from the partitions this input touched and no others.
     """
     # Rebalancing on the partition columns lets adaptive execution merge
     # small partitions and split large ones, so each lake partition gets a
     # few well-sized files instead of one small file per writing task.
-    (df.hint("rebalance", *PARTITIONS).write.mode("overwrite")
+    (_sorted_for_lookup(df.hint("rebalance", *PARTITIONS)).write.mode("overwrite").options(**LOOKUP_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
-    touched = df.select(*PARTITIONS).distinct()
-    return partition_counts(read_lake(df.sparkSession, path, df.schema)).join(
-        touched, list(PARTITIONS), "left_semi")
+    touched = [f"{r[0]}|{r[1]}" for r in df.select(*PARTITIONS).distinct().collect()]
+    folder = F.concat_ws("|", "retailer", F.col("snapshot_date").cast("string"))
+    return partition_counts(read_lake(df.sparkSession, path, df.schema).where(folder.isin(touched)))
 
 
 def read_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -88,7 +105,17 @@ def write_listing_lake(clean: DataFrame, runs: DataFrame, path: str) -> DataFram
     """
     rows, rejects = listing_lake_rows(clean, runs)
     rejects.write.mode("overwrite").parquet(f"{path}/_rejects")
-    return write_partitions(rows, path)
+    return write_partitions(rows.withColumn(LOOKUP_KEY, F.lower("product_name")), path)
+
+
+def product_lookup(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Lake rows of the products with these lower-cased names, at any retailer and date.
+
+    The names are compared one by one, not as a list, so that Parquet can ask
+    each file's Bloom filter and page index for them.
+    """
+    same = reduce(or_, (F.col(LOOKUP_KEY) == name for name in names), F.lit(False))
+    return read_lake(spark, path).where(same).drop(LOOKUP_KEY)
 
 
 def query_lake(spark: SparkSession, path: str, retailer: str, date_from: str,
@@ -138,8 +165,8 @@ def compact_lake(spark: SparkSession, path: str,
     if changed:
         raise RuntimeError(f"compaction stopped before replacing anything: counts differ in {changed}")
     # Reading splits large files, so rows go back to their slots.
-    (staged.repartition(total, "_slot").drop("_slot")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_sorted_for_lookup(staged.repartition(total, "_slot").drop("_slot"))
+     .write.mode("overwrite").options(**LOOKUP_OPTIONS).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
     _remove_tree(spark, stage)
     return partition_counts(read_lake(spark, path))
