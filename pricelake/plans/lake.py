@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions import brands, cleaning
-from pricelake.operators import captures, extract, listings, refresh
+from pricelake.operators import captures, extract, history, listings, prices, refresh
 from pricelake.operators.runs import snapshot_path
 from pricelake.session import new_work_dir
 from pricelake.sinks import lake, snapshots
+from pricelake.sinks.versions import VersionedTable
 from pricelake.sources import tables
 
 
@@ -70,6 +71,49 @@ def compact_lake(spark: SparkSession, base: str, path: str | None = None,
     return lake.compact_lake(spark, path, target_bytes)
 
 
+def withdraw_runs(spark: SparkSession, base: str, run_ids: list[int] | None = None,
+                  root: str | None = None) -> DataFrame:
+    """Take faulty scraper runs back and report every daily price that changes.
+
+    ``root`` holds the lake, the stored daily prices and the runs withdrawn so
+    far; what is missing is built first.  Afterwards lake and prices are as if
+    the runs had written nothing, whether they are withdrawn together or one by
+    one.  By default runs that crashed or were started by hand are withdrawn.
+    """
+    root = root or new_work_dir(spark, "withdraw")
+    listing, runs = tables.listing_rows(spark, base), tables.scrape_runs(spark, base)
+    observed = history.table(spark, root, "observations")
+    withdrawn = VersionedTable(spark, f"{root}/withdrawn", ("run_id",), ("run_id",))
+    if observed.read() is None:
+        write_partitioned_lake(spark, base, f"{root}/lake")
+        observed.write(prices.daily_prices(listing, runs).select(*history.OBS_KEY, "category", "price"))
+        withdrawn.write(runs.select("run_id").limit(0))
+    faulty = (F.col("finished_at").isNull() | (F.col("launched_by") == "manual") if run_ids is None
+              else F.col("run_id").isin(run_ids))
+    earlier = withdrawn.read()
+    new = withdrawn.version(withdrawn.write(
+        runs.where(faulty).select("run_id").distinct().join(earlier, "run_id", "left_anti")))
+
+    day = ["retailer", "snapshot_date"]
+    days = runs.join(new, "run_id", "left_semi").select(*day).distinct()
+    remaining = runs.join(days, day, "left_semi").join(withdrawn.read(), "run_id", "left_anti")
+    before = observed.read().join(days, day, "left_semi").withColumnsRenamed(
+        {"price": "old_price", "category": "old_category"})
+    after = prices.daily_prices(listing, remaining).withColumnsRenamed(
+        {"price": "new_price", "category": "new_category"})
+    same = F.col("old_price").eqNullSafe(F.col("new_price")) & F.col("old_category").eqNullSafe(F.col("new_category"))
+    path = new_work_dir(spark, "changed-prices")
+    (before.join(after, history.OBS_KEY, "full").where(~same)
+     .select(*history.OBS_KEY, "old_price", "new_price", "old_category", "new_category")
+     .write.mode("overwrite").parquet(path))
+    changed = spark.read.parquet(path)
+    observed.write(changed.where("new_price is not null").select(
+        *history.OBS_KEY, F.col("new_category").alias("category"), F.col("new_price").alias("price")),
+        gone=changed.where("new_price is null"))
+    lake.remove_runs(spark, f"{root}/lake", new)
+    return changed
+
+
 def load_raw_listings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Append valid raw rows by retailer and date; quarantine the rest."""
     root = root or new_work_dir(spark, "raw")

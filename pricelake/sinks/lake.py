@@ -118,6 +118,24 @@ def product_lookup(spark: SparkSession, path: str, names: list[str]) -> DataFram
     return read_lake(spark, path).where(same).drop(LOOKUP_KEY)
 
 
+def remove_runs(spark: SparkSession, path: str, runs: DataFrame) -> None:
+    """Take the rows of some runs (``run_id``) out of the lake.
+
+    Only partitions that hold such rows are rewritten, from a copy of the rows
+    that stay; one that keeps none reads as empty.
+    """
+    on, rows = list(PARTITIONS), read_lake(spark, path)
+    hit = rows.join(runs.select("run_id"), "run_id", "left_semi").select(*on).distinct()
+    stage = new_work_dir(spark, "lake-rows")
+    (rows.join(hit, on, "left_semi").join(runs.select("run_id"), "run_id", "left_anti").select(*rows.columns)
+     .write.mode("overwrite").parquet(f"{stage}/kept"))
+    hit.write.mode("overwrite").parquet(f"{stage}/hit")
+    kept = spark.read.parquet(f"{stage}/kept")
+    write_partitions(kept, path)
+    empty_partitions(spark.read.parquet(f"{stage}/hit"), kept, path)
+    _remove_tree(spark, stage)
+
+
 def query_lake(spark: SparkSession, path: str, retailer: str, date_from: str,
                date_to: str, view: str = "snapshot_lake") -> DataFrame:
     """Rows of one retailer between two dates (inclusive), through SQL."""
