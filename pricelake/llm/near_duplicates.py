@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pricelake.llm import corpus
 from pricelake.llm.id_filter import IdFilter
 from pricelake.llm.packed import dealt, dealt_schema, gathered
+from pricelake.llm.worker_memory import give_back
 from pricelake.llm.words import mix, text_blocks
 from pricelake.operators.components import connected_components
 
@@ -45,7 +46,7 @@ GROUP_MEMBERS = 64
 MIN_SHARED = 4
 FREQUENT = 1 << 18
 ENTRIES_PER_TASK = 1 << 20
-SAMPLE_SHINGLES = 1 << 22
+SAMPLE_SHINGLES = 1 << 21
 
 
 def shingle_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
@@ -126,8 +127,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             if held > SAMPLE_SHINGLES:
                 yield frequent()
                 seen, held = {}, 0
+                give_back()
         if seen:
             yield frequent()
+        seen.clear()
+        give_back()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         describe, "doc_id long, n_shingles long, set_id long, columns binary, "
@@ -174,6 +178,7 @@ def meetings(docs: DataFrame, frequent: np.ndarray, n_tasks: int) -> DataFrame:
                               [len(x) for x in taken.values()])
             place = np.concatenate([np.arange(len(x), dtype=np.int32) for x in taken.values()])
             yield dealt(mix(shingles), n_tasks, shingles, owner, place)
+        give_back()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, owners, places = gathered(batches, "u8", "i8", "i4")
@@ -285,6 +290,7 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                 ["set_id", "shingles"])
+        give_back()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pricelake.llm import boosted_trees, corpus
 from pricelake.llm.text_stats import COUNTS, block_counts, text_stats
 from pricelake.llm.words import text_blocks
+from pricelake.llm.worker_memory import give_back
 
 # Features and the direction in which each may move the score.
 FEATURES = {
@@ -92,6 +93,7 @@ def good_documents(docs: DataFrame, model: boosted_trees.BoostedTrees,
                             & (model.probability(features(counts)) >= threshold))
             if kept:
                 yield batch.filter(pa.array(np.concatenate(kept)))
+        give_back()
 
     return docs.mapInArrow(keep, docs.schema)
 

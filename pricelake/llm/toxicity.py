@@ -245,6 +245,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7)
             scores = [model.score(b) for b in text_blocks(batch.column("text"), lower=True)]
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+        give_back()
 
     return docs.mapInArrow(keep, docs.schema)
 
