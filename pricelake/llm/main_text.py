@@ -38,18 +38,29 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text is never part of an article.
 NEVER = frozenset("button head label menu nav option select".split())
 # Elements that are page furniture unless they hold most of the page's text.
-BESIDE = frozenset("aside dialog footer form".split())
+BESIDE = frozenset("aside dialog form".split())
 # Elements that are never page furniture, whatever their class says.
 CONTENT = frozenset("html body main article".split())
 # Elements that hold articles; a header is part of one inside these only.
 ARTICLE = frozenset(("article", "main"))
-# Names in class, id and role that mark page furniture: all their words do, so
-# that cookie-notice is furniture, but no-sidebar and comments-open are not.
-_words = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-          r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|"
-          r"popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|"
-          r"subscribe|toolbar|widget)")
-FURNITURE = re.compile(rf"(?<!\S){_words}(?:[_-]+{_words})*(?!\S)", re.IGNORECASE)
+# Names in class, id and role that mark page furniture.  Each of their words is
+# one of these or says no more than which part it is, so that cookie-notice and
+# site-footer are furniture, but no-sidebar and comments-open are not.
+_others = (r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|login|masthead|menu|modal|nav|navbar|"
+           r"navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|search|share|sharing|"
+           r"sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget")
+# These never hold an article, however long they are.
+_always = r"comments?|disqus|replies|footer"
+_before = r"(?:(?:site|page|post|article|main|global|top|bottom|left|right|reader|user)[_-]+)*"
+_after = r"(?:list|area|section|wrap|wrapper|container|block|box|thread|form|inner|links|items?|body)"
+
+
+def _named(words: str, any_word: str) -> re.Pattern:
+    return re.compile(rf"(?<!\S){_before}(?:{words})(?:[_-]+(?:{any_word}|{_after}))*(?!\S)", re.IGNORECASE)
+
+
+FURNITURE = _named(f"{_others}|{_always}", f"{_others}|{_always}")
+NEVER_NAMED = _named(_always, f"{_others}|{_always}")
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -70,7 +81,8 @@ class Path:
         self.parent, self.tag = parent, tag
         self.article = tag in ARTICLE or parent is not None and parent.article
         role = " ".join(a or b or c for a, b, c in _role.findall(rest)) if rest else ""
-        self.never = parent is not None and parent.never or tag in NEVER
+        self.never = (parent is not None and parent.never or tag in NEVER or tag == "footer"
+                      or tag not in CONTENT and bool(NEVER_NAMED.search(role)))
         self.beside = tag not in CONTENT and (
             tag in BESIDE or tag == "header" and not self.article or bool(FURNITURE.search(role))
             or bool(rest and _hidden.search(rest)))
@@ -143,15 +155,19 @@ def _running_text(paths: list[Path], ratio: dict[Path, float]) -> dict[Path, flo
 
     Elements hold the running text directly below them, articles all inside.
     """
-    texts = [p for p in paths if p.chars and not p.furniture and 2 * p.linked <= p.chars]
+    texts = {p for p in paths if p.chars and not p.furniture and 2 * p.linked <= p.chars}
     least = RUNNING_SHARE * max((ratio[p] for p in texts), default=0.0)
     held: dict[Path, float] = {}
-    for p in texts:
-        holder = p.parent if ratio[p] >= least else None
-        while holder is not None:
-            if holder is p.parent or holder.tag in ARTICLE:
-                held[holder] = max(held.get(holder, 0.0), ratio[p])
-            holder = holder.parent
+    inside: dict[Path, float] = {}
+    for p in reversed(paths):  # parents come first, so all below an element is known by its turn
+        own = ratio[p] if p in texts and ratio[p] >= least else 0.0
+        best = max(own, inside.get(p, 0.0))
+        if p.tag in ARTICLE and inside.get(p, 0.0):
+            held[p] = inside[p]
+        if p.parent is not None and best:
+            inside[p.parent] = max(inside.get(p.parent, 0.0), best)
+            if own:
+                held[p.parent] = max(held.get(p.parent, 0.0), own)
     return held
 
 
@@ -172,24 +188,23 @@ def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
     ratio = {p: log1p(p.chars / max(p.pieces, 1)) * (1 + log1p(p.marks / max(p.pieces, 1)))
              for p in paths}
     around: dict[Path | None, list[float]] = defaultdict(lambda: [0.0, 0.0])
-    for p in paths:  # all text inside an element, weighted by its length
-        holder = p if p.chars else None
-        while holder is not None:
-            around[holder][0] += ratio[p] * p.chars
-            around[holder][1] += p.chars
-            holder = holder.parent
+    for p in reversed(paths):  # all text inside an element, weighted by its length
+        around[p][0] += ratio[p] * p.chars
+        around[p][1] += p.chars
+        if p.parent is not None:
+            around[p.parent][0] += around[p][0]
+            around[p.parent][1] += around[p][1]
     has_article = any(p.article and p.chars and not p.furniture for p in paths)
     running = _running_text(paths, ratio)
-    score, lifted = {}, {}
+    score, lifted, nearest = {}, {}, {None: None}
     for p in paths:
         total, chars = around[p.parent]
         own = (ratio[p] + (total / chars if chars else 0.0)) / 2
         role = not p.furniture and (p.article or not has_article)
         role *= 1 - p.linked / p.chars if p.chars and not p.article else 1
         score[p] = own * role
-        holder = p.parent
-        while holder is not None and holder not in running:
-            holder = holder.parent
+        holder = nearest[p.parent]
+        nearest[p] = p if p in running else holder
         lifted[p] = max(own, (ratio[p] + running.get(holder, 0.0)) / 2) * role
     least = min_share * max(score.values())
     blocks: dict[int, list[str]] = {}

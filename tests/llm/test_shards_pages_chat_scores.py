@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -74,6 +75,21 @@ def test_page_layout_names_and_wrappers_are_no_furniture():
         assert main_text(f'{start}<p>{text}</p><div class="cookie-notice"><p>Yes, ok.</p></div>') == text
 
 
+def test_comments_and_footers_go_however_long_they_are():
+    text, long = "One, two and three. Four, five and six.", "Nice one, thank you. " * 40
+    for start, end in (('<div class="comments">', "</div>"), ('<ol class="comment-list"><li>', "</ol>"),
+                       ('<section id="article-comments">', "</section>"), ("<footer>", "</footer>"),
+                       ('<div class="site-footer">', "</div>")):
+        assert main_text(f"<article><p>{text}</p></article>{start}<p>{long}</p>{end}") == text
+
+
+def test_deeply_nested_text_takes_linear_time():
+    words = "".join(f"<div><span>Word, {k}.</span>" for k in range(20_000))
+    began = time.process_time()
+    assert main_text(words).count("Word") == 20_000
+    assert time.process_time() - began < 10
+
+
 def test_lists_and_tables_stay_with_their_paragraphs():
     long = "Some words, and more words. " * 18
     cells = ["salt", "two eggs", "flour", "100 g"]
