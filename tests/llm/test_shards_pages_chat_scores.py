@@ -141,27 +141,49 @@ def test_large_chat_records_keep_their_turns(spark, scratch):
         assert tuple(row) == want
 
 
-def test_scores_equal_plain_counting(spark):
-    texts = [*ODD_TEXTS, *(prose(200, k % 7) for k in range(20))]
-    words = {k: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-             for k, t in enumerate(texts)}
-    single = Counter(w for x in words.values() for w in x)
-    pairs = Counter(p for x in words.values() for p in zip(x, x[1:], strict=False))
-    total = sum(single.values())
+def plain_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def plain_score(own, others, backoff=0.4):
+    """Log score of the words ``own`` under n-grams counted one by one in ``others``."""
+    single = Counter(w for x in others for w in x)
+    pairs = Counter(p for x in others for p in zip(x, x[1:], strict=False))
+    total, score = sum(single.values()), 0.0
+    for k, w in enumerate(own):
+        if k and pairs[own[k - 1], w]:
+            score += math.log(pairs[own[k - 1], w] / single[own[k - 1]])
+        else:
+            score += math.log((backoff if k else 1) * max(single[w], backoff) / (total + 1))
+    return score
+
+
+def test_scores_equal_plain_counting_in_all_other_texts(spark):
+    texts = [*ODD_TEXTS, *(prose(200, k % 7) for k in range(9)), *(prose(150, k) for k in range(50, 60))]
+    words = [plain_words(t) for t in texts]
     rows = language_model_scores(documents(spark, texts), part_words=5000, chunk_words=3000).collect()
-    assert len(rows) == len(texts)
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
     for r in rows:
-        own, want = words[r["doc_id"]], 0.0
-        for k, w in enumerate(own):
-            want += math.log(pairs[own[k - 1], w] / single[own[k - 1]] if k else single[w] / total)
-        assert r["n_words"] == len(own) and math.isclose(r["log_score"], want, abs_tol=1e-6)
+        k = r["doc_id"]
+        want = plain_score(words[k], words[:k] + words[k + 1:])
+        assert r["n_words"] == len(words[k]) and math.isclose(r["log_score"], want, abs_tol=1e-6)
+        assert (r["mean_log_score"] is None) == (not words[k])
     assert language_model_scores(documents(spark, [])).count() == 0
 
 
-def test_rare_words_and_single_pairs_are_counted(spark):
+def test_texts_outside_the_counted_corpus_are_scored(spark):
+    known, new = [prose(300, 1), None, "a b c a b"], ["a b", "a c b", "z", "", None, prose(90, 1), "z z z"]
+    rows = language_model_scores(documents(spark, new), documents(spark, known), chunk_words=50).collect()
+    assert len(rows) == len(new)
+    for r in rows:
+        want = plain_score(plain_words(new[r["doc_id"]]), [plain_words(t) for t in known])
+        assert math.isclose(r["log_score"], want, abs_tol=1e-9)
+
+
+def test_unique_words_are_unlikely_and_copies_likely(spark):
     # More invented words than any fixed vocabulary of 16-bit numbers holds, each of them once.
-    texts = [" ".join(f"w{k}" for k in range(70_000)), "w1 w2", None]
+    texts = [" ".join(f"w{k}" for k in range(70_000)), prose(500, 3), prose(500, 3), None]
     rows = documents(spark, texts).withColumn("doc_id", F.expr("nullif(doc_id, 0)"))
-    scores = {r["doc_id"]: r["log_score"] for r in language_model_scores(rows).collect()}
-    assert scores.keys() == {1, 2} and scores[2] == 0
-    assert math.isclose(scores[1], math.log(2 / 70_002) + math.log(2 / 2))
+    means = {r["doc_id"]: r["mean_log_score"] for r in language_model_scores(rows).collect()}
+    assert means.keys() == {None, 1, 2, 3} and means[3] is None
+    assert means[None] < -7 and means[1] == means[2] > -1
