@@ -8,7 +8,8 @@ nowhere is split, and then fills up one shard after another.
 All other documents start in shards by a hash of their id.  In each round every
 group of linked documents looks at where its members are and asks to move to
 the shard that holds most of them.  A shard accepts only as many as its quota
-still allows and the others ask again, for shards with room.  In the end
+still allows and the others ask again, for shards with room, until a round moves
+nothing.  In the end
 documents without links fill every shard to exactly its quota.
 
 Everything is DataFrame operations; the driver sees one number per shard and
@@ -17,7 +18,7 @@ the sizes of the large groups.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from pricelake.llm import corpus
 from pricelake.llm.numbering import numbered
 
 SHARDS = 16
-ROUNDS = 8
 # A group of at least this fraction of a shard is large.
 LARGE_PER_SHARD = 64
 
@@ -42,7 +42,7 @@ def _per_shard(rows: DataFrame, shard: str, n_shards: int, size: Column) -> list
     return [held.get(s, 0) for s in range(n_shards)]
 
 
-def propagate(linked: DataFrame, quota: list[int], rounds: int = ROUNDS) -> DataFrame:
+def propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
     """Move the rows of each ``part`` into one shard while quotas allow.
 
     ``linked`` has ``part`` and ``shard``, and whatever else a row holds;
@@ -50,12 +50,18 @@ def propagate(linked: DataFrame, quota: list[int], rounds: int = ROUNDS) -> Data
     """
     n_shards = len(quota)
     state = corpus.stored(linked.withColumn("settled", F.lit(False)), "shard-labels")
-    for turn in range(rounds):
+    before = -1
+    for turn in count():
         taken = _per_shard(state.where("settled"), "shard", n_shards, F.count("*"))
+        if sum(taken) == before:
+            break
+        before = sum(taken)
         free = [max(q - t, 0) for q, t in zip(quota, taken, strict=True)]
         votes = state.where("not settled").groupBy("part", "shard").agg(F.count("*").alias("n"))
         own = F.when(_pick(free, "shard") > 0, F.struct("n", F.xxhash64("part", "shard")))
-        away = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(n_shards)).cast("int")
+        # A group whose shards are all full asks elsewhere, more often where there is more room.
+        room = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(max(sum(free), 1)))
+        away = sum(((room >= end).cast("int") for end in list(accumulate(free))[:-1]), F.lit(0))
         wishes = (votes.groupBy("part").agg(F.sum("n").alias("members"),
                                             F.max_by("shard", own).alias("wish"))
                   .withColumn("wish", F.coalesce("wish", away)))
@@ -91,7 +97,7 @@ def place_whole(groups: list[tuple], quota: list[int]) -> tuple[list[tuple], lis
     return places, free
 
 
-def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(rows: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with a ``doc_id`` and a ``link``.
 
     Columns named ``part``, ``members``, ``settled`` or ``number`` are not
@@ -110,7 +116,7 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUND
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_shards)).cast("int")
     grouped = rows.join(members, "link", "left")
     linked = propagate(grouped.where(F.col("members").between(2, large - 1)).select(
-        *rows.columns, F.xxhash64("link").alias("part"), start.alias("shard")), free, rounds)
+        *rows.columns, F.xxhash64("link").alias("part"), start.alias("shard")), free)
 
     place = F.broadcast(rows.sparkSession.createDataFrame(places, T.StructType([
         T.StructField("_link", rows.schema["link"].dataType), T.StructField("_first", T.LongType()),
@@ -121,14 +127,15 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUND
                    & (F.col("number") < F.col("_end")))
              .select(*rows.columns, "shard", (F.col("number") - F.col("_first") + F.col("_slot")).alias("slot")))
 
-    ranked = corpus.stored(numbered(linked, "shard", ["part", "doc_id"], "slot", total), "linked")
+    ranked = corpus.stored(numbered(linked, "shard", ["part", "doc_id"], "slot", total, ["part"]), "linked")
     stays = F.col("slot") < _pick(free, "shard")
     held = _per_shard(ranked.where(stays), "shard", n_shards, F.count("*"))
-    loose = (grouped.where("members is null").select(*rows.columns)
-             .unionByName(ranked.where(~stays).select(*rows.columns)).withColumn("part", F.lit(0)))
+    loose = (grouped.where("members is null").select(*rows.columns, F.xxhash64("doc_id").alias("_group"))
+             .unionByName(ranked.where(~stays).select(*rows.columns, F.col("part").alias("_group")))
+             .withColumn("part", F.lit(0)))
     first = [0, *accumulate(f - h for f, h in zip(free, held, strict=True))]
     shard = sum(((F.col("number") >= f).cast("int") for f in first[1:-1]), F.lit(0))
-    filled = (numbered(loose, "part", ["doc_id"], "number", total).withColumn("shard", shard)
+    filled = (numbered(loose, "part", ["_group", "doc_id"], "number", total, ["_group"]).withColumn("shard", shard)
               .select(*rows.columns, "shard", (F.col("number") - _pick(first[:-1], "shard")
                                           + _pick(held, "shard") + _pick(used, "shard")).alias("slot")))
     settled = ranked.where(stays).select(*rows.columns, "shard",

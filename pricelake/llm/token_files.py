@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +26,17 @@ SEGMENT_TOKENS = 1 << 21
 # Stored arrays of a segment and their little-endian types.
 ARRAYS = {"symbols": "<u2", "frequencies": "<u4", "states": "<u8", "offsets": "<i8",
           "checksums": "<i8", "words": "<u4"}
-SCHEMA = ("first_doc long, n_tokens long, steps int, doc_ids binary, doc_tokens binary, "
+SCHEMA = ("segment long, first_doc long, n_tokens long, steps int, doc_ids binary, doc_tokens binary, "
           + ", ".join(f"{name} binary" for name in ARRAYS))
 
 
-def _segment_row(doc_ids: list[int], lists: list[np.ndarray]) -> pa.RecordBatch:
+def _segment_row(number: int, doc_ids: list[int], lists: list[np.ndarray]) -> pa.RecordBatch:
     coded = range_coder.encode(np.concatenate(lists))
-    row = {"first_doc": doc_ids[0], "n_tokens": coded.size, "steps": coded.steps,
+    row = {"segment": number, "first_doc": doc_ids[0], "n_tokens": coded.size, "steps": coded.steps,
            "doc_ids": np.array(doc_ids, "<i8").tobytes(),
            "doc_tokens": np.array([len(x) for x in lists], "<u4").tobytes()}
     row |= {name: getattr(coded, name).astype(kind).tobytes() for name, kind in ARRAYS.items()}
-    types = [pa.int64(), pa.int64(), pa.int32()] + [pa.binary()] * (len(row) - 3)
+    types = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * (len(row) - 4)
     return pa.RecordBatch.from_arrays(
         [pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], list(row))
 
@@ -49,6 +50,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     rows without one could not be found again and are left out.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks have ranges of ids in order, so these numbers are unique and in order too.
+        number = TaskContext.get().partitionId() << 32
         doc_ids, lists, size = [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
@@ -58,10 +61,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
                 lists.append(ids)
                 size += len(ids)
                 if size >= segment_tokens:
-                    yield _segment_row(doc_ids, lists)
+                    yield _segment_row(number, doc_ids, lists)
+                    number += 1
                     doc_ids, lists, size = [], [], 0
         if doc_ids:
-            yield _segment_row(doc_ids, lists)
+            yield _segment_row(number, doc_ids, lists)
 
     (docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
      .repartitionByRange("doc_id")
@@ -96,13 +100,9 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
 
     names = ["doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
     # One small row per segment is numbered here; the segments themselves stay apart.
-    sizes = files.select("first_doc", F.xxhash64("doc_ids", "checksums").alias("segment"),
-                         "n_tokens")
-    before = sizes.select("segment", (F.sum("n_tokens").over(
-        Window.orderBy("first_doc", "segment").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("before"))
-    placed = (files.withColumn("segment", F.xxhash64("doc_ids", "checksums"))
-              .join(before, "segment").withColumn("before", F.coalesce("before", F.lit(0))))
+    before = files.select("segment", (F.sum("n_tokens").over(
+        Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1))).alias("before"))
+    placed = files.join(before, "segment").withColumn("before", F.coalesce("before", F.lit(0)))
     return placed.mapInArrow(documents, ", ".join(
         f"{n} {'array<int>' if n == 'ids' else 'long'}" for n in names))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from pricelake.llm import chat
+from pricelake.llm import chat, numbering
 from pricelake.llm.language_model import language_model_scores
 from pricelake.llm.main_text import extract_main_text, main_text
 from pricelake.llm.sharding import balanced_shards
@@ -57,6 +57,14 @@ def test_groups_that_fit_into_a_shard_stay_whole(spark):
         assert len(homes[1]) <= 2
 
 
+def test_few_pairs_are_split_however_many_parts_are_numbered(spark, monkeypatch):
+    rows = spark.range(16_000).select(F.col("id").alias("doc_id"), F.expr("id div 2").alias("link"))
+    for part_rows in (1 << 17, 500):
+        monkeypatch.setattr(numbering, "PART_ROWS", part_rows)
+        homes = balanced_shards(rows).groupBy("link").agg(F.countDistinct("shard").alias("n"))
+        assert homes.where("n > 1").count() <= 16
+
+
 def test_no_rows_to_shard(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, link long")).count() == 0
 

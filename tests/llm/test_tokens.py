@@ -52,6 +52,14 @@ def test_token_files_round_trip(spark, scratch):
         start += len(ids)
 
 
+def test_repeated_documents_come_back_once_each(spark, scratch):
+    rows = documents(spark, ["a b"]).selectExpr("explode(array(1L, 1L, 2L)) doc_id", "text")
+    token_files.write_tokens(rows, tokenizer_path(), f"{scratch}/t", segment_tokens=1)
+    found = sorted((r["doc_id"], r["start"]) for r in token_files.read_tokens(spark, f"{scratch}/t").collect())
+    size = len(plain("a b")) + 1
+    assert found == [(1, 0), (1, size), (2, 2 * size)]
+
+
 def test_packing_keeps_every_token_and_fills_sequences(spark):
     texts = TEXTS + [prose(n, n) for n in range(20, 420, 10)]
     rows = packing.pack_documents(documents(spark, texts), tokenizer_path(), with_ids=True).collect()
