@@ -235,3 +235,23 @@ def capture_gaps(pages: DataFrame, tracked: DataFrame) -> DataFrame:
                     F.date_add("prev", 1).alias("gap_start"),
                     F.date_sub("snapshot_date", 1).alias("gap_end"),
                     (F.datediff("snapshot_date", "prev") - 1).cast("int").alias("days")))
+
+
+def extraction_drops(counted: DataFrame, share: float = 0.5) -> DataFrame:
+    """Captures of a category with under ``share`` of its usual product rows.
+
+    Usual is the median of the up to five capture dates before; a category's
+    first date has none.  ``empty_pages`` counts pages whose latest capture
+    gives no row, also because it failed or lies beyond the last page.
+    """
+    read = F.col("error").isNull() & F.col("page").between(1, F.col("last_page"))
+    pages = (counted.where("is_latest")
+             .withColumn("rows", F.when(read, product_rows()).otherwise(0)))
+    before = Window.partitionBy("retailer", "category").orderBy("snapshot_date").rowsBetween(-5, -1)
+    return (pages.groupBy("retailer", "category", "snapshot_date")
+            .agg(F.sum("rows").alias("extracted"), F.count("page").cast("int").alias("pages"),
+                 F.count_if(F.col("page").isNotNull() & (F.col("rows") == 0)).cast("int")
+                 .alias("empty_pages"))
+            .withColumn("usual", F.percentile("extracted", F.lit(0.5)).over(before))
+            .where(F.col("extracted") < share * F.col("usual"))
+            .select("retailer", "category", "snapshot_date", "extracted", "usual", "pages", "empty_pages"))

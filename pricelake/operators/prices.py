@@ -219,17 +219,38 @@ def top_price_increases(daily: DataFrame, k: int = 20) -> DataFrame:
                          "rise_pct")
 
 
+def is_unpriced(price: Column) -> Column:
+    """Whether a listed price is missing or says that there is none."""
+    return price.isNull() | F.lower(strip_ws(price)).isin(*SENTINEL_PRICES)
+
+
 def out_of_stock_rate(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """Share of listed rows shown without a price, per category and date."""
-    text = F.lower(strip_ws(F.col("price")))
-    unpriced = F.col("price").isNull() | text.isin(*SENTINEL_PRICES)
     return (with_runs(listing, runs)
             .groupBy("retailer", "category", "snapshot_date")
             .agg(F.count("*").alias("row_count"),
-                 F.count_if(unpriced).alias("unpriced"))
+                 F.count_if(is_unpriced(F.col("price"))).alias("unpriced"))
             .withColumn("rate", F.col("unpriced") / F.col("row_count")))
 
 
+def stockout_spells(listing: DataFrame, runs: DataFrame) -> DataFrame:
+    """Unbroken spells in which a product is listed, but never with a price.
+
+    Dates on which no run lists the product neither break nor lengthen a spell.
+    """
+    rows = product_key_columns(with_runs(listing, runs)).where(~is_blank_name(F.col("product_name")))
+    observed = (rows.groupBy(*PRODUCT, "snapshot_date")
+                .agg(F.bool_and(is_unpriced(F.col("price"))).alias("out")))
+    w = _product_window()
+    # All dates of a spell have as many priced dates before them.
+    return (observed.withColumns({"next_date": F.lead("snapshot_date").over(w),
+                                  "spell": F.count_if(~F.col("out")).over(w)})
+            .where("out").groupBy(*PRODUCT, "spell")
+            .agg(F.min("snapshot_date").alias("first_out"), F.max("snapshot_date").alias("last_out"),
+                 F.count("*").alias("days_out"), F.max_by("next_date", "snapshot_date").alias("back_on"))
+            .drop("spell"))
+
+
 def new_and_delisted(daily: DataFrame) -> DataFrame:
     """Products appearing in or leaving a category between observed dates."""
     present = daily.select("retailer", "category", "snapshot_date", "name", "pack").distinct()

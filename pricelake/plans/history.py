@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import listings, prices, summaries
+from pricelake.operators import listings, prices, rivals, summaries
 from pricelake.session import new_work_dir
 from pricelake.sinks.versions import VersionedTable
 from pricelake.sources import tables
@@ -217,3 +217,8 @@ def period_figures(spark: SparkSession, base: str,
     table = summaries.summary_table(spark, root or new_work_dir(spark, "summaries"))
     summaries.renew_summaries(table, _daily(spark, base))
     return summaries.period_figures(table.read(), periods)
+
+
+def price_followers(spark: SparkSession, base: str) -> DataFrame:
+    """Which retailer moves prices first, and how soon others follow."""
+    return rivals.price_followers(_daily(spark, base))

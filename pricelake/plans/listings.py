@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.functions import brands
-from pricelake.operators import listings, prices, runs
+from pricelake.operators import listings, prices, rivals, runs
 from pricelake.sources import tables
 
 
@@ -100,3 +100,14 @@ def untracked_categories(spark: SparkSession, base: str) -> DataFrame:
     return runs.untracked_categories(
         tables.tracked_categories(spark, base), tables.scrape_runs(spark, base),
         tables.listing_rows(spark, base), tables.page_snapshots(spark, base))
+
+
+def stockout_spells(spark: SparkSession, base: str) -> DataFrame:
+    """How long each product stayed out of stock, and when it came back."""
+    return prices.stockout_spells(tables.listing_rows(spark, base), tables.scrape_runs(spark, base))
+
+
+def cheaper_equivalents(spark: SparkSession, base: str) -> DataFrame:
+    """The cheapest equivalent of each product per kilogram, litre or item."""
+    return rivals.cheaper_equivalents(tables.listing_rows(spark, base),
+                                      tables.scrape_runs(spark, base), _pattern(spark, base))

@@ -153,3 +153,8 @@ def complete_price_history(spark: SparkSession, base: str) -> DataFrame:
     daily = prices.daily_prices(tables.listing_rows(spark, base), tables.scrape_runs(spark, base))
     return parity.complete_price_history(
         daily, extract.extract_products(tables.page_snapshots(spark, base)))
+
+
+def extraction_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Category captures that suddenly yield far fewer products than usual."""
+    return captures.extraction_drops(_counted(tables.page_snapshots(spark, base)))

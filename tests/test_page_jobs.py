@@ -171,3 +171,14 @@ def test_scraper_parity_and_completed_history(spark, base):
     products = extract.extract_products(tables.page_snapshots(spark, base))
     again = parity.scraper_parity(doubled, tables.scrape_runs(spark, base), products.unionByName(products))
     assert {tuple(r[:3]): tuple(r[3:]) for r in again.collect()} == got
+
+
+def test_extraction_drops(spark):
+    days = [DAY + dt.timedelta(days=k) for k in range(5)]
+    html = [aldi("abcd"), aldi("abcdef"), aldi("ab"), aldi("ab"), None]
+    rows = [capture(k, "aldi", "frozen", 1, h, day) for k, (day, h) in enumerate(zip(days, html, strict=True))]
+    rows += [capture(9, "aldi", "frozen", 1, html[2], days[2]), capture(10, "aldi", "frozen", 2, None, days[4])]
+    counted = extract.with_latest_and_count(extract.parse_pages(
+        spark.createDataFrame(rows, schemas.TABLES["page_snapshots"])))
+    got = rows_of(captures.extraction_drops(counted), "snapshot_date", "extracted", "usual", "pages", "empty_pages")
+    assert got == [(days[2], 2, 5.0, 1, 0), (days[4], 0, 3.0, 2, 2)]
