@@ -1,7 +1,7 @@
 """Incremental jobs over the table folders, run until the input is consumed.
 
-``listing_rows`` and ``page_snapshots`` are read as file streams (every
-Parquet file of that name in the folder); the small lookup tables are static.
+``listing_rows`` and ``page_snapshots`` are read as file streams (all Parquet
+files of the table); the small lookup tables are static.
 Each call writes under a fresh folder of the shared root and returns the
 final state of its sink.
 """
@@ -18,16 +18,20 @@ from pricelake.sources import tables
 from pricelake.streaming import jobs
 
 
+def _table_stream(spark: SparkSession, base: str, name: str, source: str | None) -> DataFrame:
+    """Table ``name`` of ``base``, one file or a folder of files, or the files in ``source``.
+
+    A file stream takes a single file only by a pattern, so the name is given as one.
+    """
+    return jobs.file_stream(spark, source or tables.table_path(base, f"{{{name}}}"), schemas.TABLES[name])
+
+
 def _listing_stream(spark: SparkSession, base: str, source: str | None) -> DataFrame:
-    if source:
-        return jobs.file_stream(spark, source, schemas.LISTING_ROWS)
-    return jobs.file_stream(spark, base, schemas.LISTING_ROWS, "listing_rows.parquet")
+    return _table_stream(spark, base, "listing_rows", source)
 
 
 def _page_stream(spark: SparkSession, base: str, source: str | None) -> DataFrame:
-    if source:
-        return jobs.file_stream(spark, source, schemas.PAGE_SNAPSHOTS)
-    return jobs.file_stream(spark, base, schemas.PAGE_SNAPSHOTS, "page_snapshots.parquet")
+    return _table_stream(spark, base, "page_snapshots", source)
 
 
 def streaming_price_changes(spark: SparkSession, base: str, source: str | None = None,

@@ -26,11 +26,9 @@ from pricelake.sinks.versions import DEFAULT_BUCKETS, VersionedTable
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType,
-                name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` (optionally by file name)."""
+                max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in ``folder``, which may be a glob pattern."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -51,6 +49,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored rows with the columns of ``schema``; none if no batch has written any."""
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.to(spark.createDataFrame([], schema).schema)
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Replace the given partitions of ``path`` with the rows of ``df``.
 
@@ -231,9 +237,8 @@ def capture_monitor_stream(spark: SparkSession, page_stream: DataFrame, root: st
         _write_batch(counts, sink, ["retailer", "month"])
 
     run_to_end(page_stream, handle, f"{root}/_checkpoint")
-    return (spark.read.parquet(sink)
-            .select("retailer", "snapshot_date", "captures", "pages", "failed", "late",
-                    "last_fetched"))
+    return _read_sink(spark, sink, "retailer string, snapshot_date date, captures long, pages long, "
+                                   "failed long, late long, last_fetched timestamp")
 
 
 # -- windowed counts with a watermark -------------------------------------------

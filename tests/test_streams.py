@@ -178,3 +178,23 @@ def test_streams_without_input_give_empty_tables(spark, sf_mid, scratch):
         got = job(spark, sf_mid, source=inbox, root=os.path.join(scratch, job.__name__))
         assert got.count() == 0
         assert batch is None or got.columns == batch(spark, sf_mid).columns
+
+
+def _as_folder(spark, base, scratch, name, parts):
+    """A tables folder where ``name`` is a folder of files, as large tables are stored."""
+    path = tables.table_path(scratch, name)
+    tables.read_table(spark, base, name).repartition(parts).write.parquet(path)
+    return scratch
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_capture_monitor_reads_a_table_stored_as_a_folder(spark, sf_small, scratch, parts):
+    base = _as_folder(spark, sf_small, scratch, "page_snapshots", parts)
+    monitor = streams.streaming_capture_monitor(spark, base)
+    assert monitor.count() > 0
+    _same(streams.streaming_capture_monitor(spark, sf_small), monitor)
+
+
+def test_capture_monitor_without_pages_is_empty(spark, sf_small, scratch):
+    out = streams.streaming_capture_monitor(spark, sf_small, source=scratch)
+    assert out.columns[:3] == ["retailer", "snapshot_date", "captures"] and out.count() == 0
