@@ -265,7 +265,7 @@ def category_counts_stream(spark: SparkSession, listing_stream: DataFrame, root:
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    updates = spark.read.parquet(sink)
+    updates = _read_sink(spark, sink, "window_start timestamp, category string, row_count long, batch_id long")
     latest = F.max_by(F.col("row_count"), F.col("batch_id"))
     return (updates.groupBy("window_start", "category").agg(latest.alias("row_count"))
             .select("window_start", "category", F.col("row_count").cast("bigint")))

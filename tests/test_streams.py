@@ -198,3 +198,15 @@ def test_capture_monitor_reads_a_table_stored_as_a_folder(spark, sf_small, scrat
 def test_capture_monitor_without_pages_is_empty(spark, sf_small, scratch):
     out = streams.streaming_capture_monitor(spark, sf_small, source=scratch)
     assert out.columns[:3] == ["retailer", "snapshot_date", "captures"] and out.count() == 0
+
+
+def test_category_counts_read_a_table_stored_as_a_folder(spark, sf_small, scratch):
+    base = _as_folder(spark, sf_small, scratch, "listing_rows", 3)
+    counts = streams.streaming_category_counts(spark, base)
+    total = counts.agg(F.sum("row_count")).first()[0]
+    assert total == tables.listing_rows(spark, sf_small).where("loaded_at is not null").count()
+
+
+def test_category_counts_without_rows_are_empty(spark, sf_small, scratch):
+    out = streams.streaming_category_counts(spark, sf_small, source=scratch)
+    assert out.columns == ["window_start", "category", "row_count"] and out.count() == 0
