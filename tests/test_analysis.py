@@ -192,3 +192,15 @@ def test_promo_calendar_counts_overlapping_weeks(spark):
     # a: Jan 3..9 -> weeks of Jan 1 and Jan 8; b: Jan 8; c: Jan 14 -> week of Jan 8
     assert got == {(dt.date(2024, 1, 1), 1, 0.5),
                    (dt.date(2024, 1, 8), 3, round((0.5 + 0.25 + 0.5) / 3, 6))}
+
+
+def test_similar_pairs_are_scored_where_they_meet(spark):
+    """Pairs grow with the square of the items, so no later join or grouping may move them."""
+    items = spark.createDataFrame(
+        [(i, "g", [f"w{j}" for j in range(i % 2, 10)]) for i in range(6)], "id int, grp string, words array<string>")
+    pairs = similarity.similar_pairs(items, ["id"], "words", ["grp"], 0.8)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1 and "Aggregate" not in plan
+    found = {(r.id_1.id, r.id_2.id): r.jaccard for r in pairs.collect()}
+    assert pairs.count() == len(found) == 15
+    assert all(j == (1.0 if (a - b) % 2 == 0 else 0.9) for (a, b), j in found.items())
