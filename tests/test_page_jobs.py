@@ -182,3 +182,18 @@ def test_extraction_drops(spark):
         spark.createDataFrame(rows, schemas.TABLES["page_snapshots"])))
     got = rows_of(captures.extraction_drops(counted), "snapshot_date", "extracted", "usual", "pages", "empty_pages")
     assert got == [(days[2], 2, 5.0, 1, 0), (days[4], 0, 3.0, 2, 2)]
+
+
+def test_pages_go_to_python_in_batches_of_bounded_size(spark):
+    pages = spark.range(24, numPartitions=1).selectExpr(
+        "id page_id", "'aldi' retailer", "'c' category", "1 page", "date'2024-01-01' snapshot_date",
+        "timestamp'2024-01-01 06:00:00' fetched_at", "repeat('<p>text</p>', 100000) html")
+    extract.parse_pages(pages)
+
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r[0] for r in pages.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 24_000_000 and max(found) < 6_000_000
