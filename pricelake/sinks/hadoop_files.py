@@ -10,9 +10,9 @@ class HadoopFiles:
 
     def __init__(self, spark: SparkSession, root: str):
         self.hadoop, self.gateway = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._gateway
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.files = self.hadoop.fs.Path(root).getFileSystem(conf)
-        self.context = self.hadoop.fs.FileContext.getFileContext(self.files.getUri(), conf)
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.files = self.hadoop.fs.Path(root).getFileSystem(self.conf)
+        self.context = self.hadoop.fs.FileContext.getFileContext(self.files.getUri(), self.conf)
 
     def names(self, folder: str, start: str) -> list[str]:
         """Names in ``folder`` that begin with ``start``; none if it doesn't exist."""
@@ -29,6 +29,11 @@ class HadoopFiles:
         options[0] = rename.OVERWRITE
         self.context.rename(self.hadoop.fs.Path(source), target, options)
 
+    def copy(self, source: str, target: str) -> None:
+        """Write a second file with the content of ``source``."""
+        self.hadoop.fs.FileUtil.copy(self.files, self.hadoop.fs.Path(source),
+                                     self.files, self.hadoop.fs.Path(target), False, self.conf)
+
     def remove(self, folder: str) -> None:
         """Delete a folder that the caller made in this run."""
         self.files.delete(self.hadoop.fs.Path(folder), True)

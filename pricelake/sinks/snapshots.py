@@ -57,9 +57,10 @@ def write_files(rows: DataFrame, formats: dict[str, str], root: str, order: list
     """Write each ``_path`` of ``rows`` as one file under ``root``.
 
     ``formats`` names the format of every path; one without rows gets a file
-    without rows.  All files of a format are written by one job, each by one
-    task, into a staging folder; then each is moved to its exact name, which
-    replaces an older file in one step.
+    without rows, a copy of one that is written once.  All other files of a
+    format are written by one job, each by one task, into a staging folder;
+    then each is moved to its exact name, which replaces an older file in one
+    step.
     """
     spark, fields = rows.sparkSession, list(fields)
     formats = {path: check_format(kind) for path, kind in formats.items()}
@@ -73,10 +74,15 @@ def write_files(rows: DataFrame, formats: dict[str, str], root: str, order: list
             (chosen.repartition("_file").sortWithinPartitions("_file", *order).select("_file", *fields)
              .write.options(**options).partitionBy("_file").format(kind).save(f"{stage}/{kind}"))
             written = {int(folder.partition("=")[2]) for folder in files.names(f"{stage}/{kind}", "_file=")}
+            if len(written) < len(paths):
+                empty = f"{stage}/{kind}-empty"
+                rows.select(*fields).limit(0).coalesce(1).write.options(**options).format(kind).save(empty)
+                (part,) = files.names(empty, "part-")
+                empty = f"{empty}/{part}"
             for number, path in enumerate(paths):
                 folder = f"{stage}/{kind}/_file={number}"
                 if number not in written:
-                    rows.select(*fields).limit(0).coalesce(1).write.options(**options).format(kind).save(folder)
+                    files.copy(empty, f"{folder}/part-empty")
                 (part,) = files.names(folder, "part-")
                 files.move(f"{folder}/{part}", f"{root}/{path}")
     finally:

@@ -210,3 +210,19 @@ def test_refreshed_lake_holds_only_product_rows(spark, scratch):
     captured([capture(1, day, TESCO_PAGE), capture(2, next_day, None)])
     lake_jobs.backfill_snapshots(spark, base, path=path)
     assert [r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()] == [day]
+
+
+def test_files_without_rows_take_no_job_each(spark, scratch):
+    rows = spark.createDataFrame([("a_20240101.csv", "Beans", 1)], "_path string, product_name string, n int")
+
+    def jobs(count):
+        formats = {"a_20240101.csv": "csv"} | {f"b{i}_20240101.csv": "csv" for i in range(count)}
+        root, group = f"{scratch}/{count}", f"empty-files-{count}"
+        spark.sparkContext.setJobGroup(group, group)
+        snapshots.write_files(rows, formats, root, order=["n"], fields=["product_name"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert all(open(f"{root}/b{i}_20240101.csv").read() == "product_name\n" for i in range(count))
+        assert open(f"{root}/a_20240101.csv").read() == "product_name\nBeans\n"
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(2) == jobs(9)
